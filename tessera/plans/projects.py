@@ -460,3 +460,155 @@ UNION ALL SELECT project_id, 'goal_not_positive' FROM projects WHERE goal <= 0
 UNION ALL SELECT project_id, 'deadline_before_launch' FROM projects WHERE deadline < launched
 UNION ALL SELECT project_id, 'country_missing' FROM projects WHERE country IS NULL
 """
+
+
+# ---------------------------------------------------------------- feature selection and models
+
+FEATURES = ["goal", "hour", "day", "month", "year", "category", "currency", "country"]
+
+
+def _train_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    table, _ = model_table_frame(projects(spark, base_dir))
+    return table.where(F.col("split") == "train")
+
+
+def kbest_features(spark: SparkSession, base_dir: str, k: int = 6) -> DataFrame:
+    """ANOVA F of each model-table feature against the outcome on train rows, and the k best."""
+    from tessera.operators.modeling import anova_f_scores, select_k_best
+
+    return select_k_best(anova_f_scores(_train_rows(spark, base_dir), FEATURES, LABEL), k)
+
+
+def kbest_masked(spark: SparkSession, base_dir: str, k: int = 6) -> DataFrame:
+    """Train rows with the k best features kept (as double) and the others set to 0.0."""
+    from tessera.operators.modeling import anova_f_scores, mask_unselected, select_k_best
+
+    train = _train_rows(spark, base_dir)
+    chosen = [r["feature"] for r in select_k_best(anova_f_scores(train, FEATURES, LABEL), k).where("selected").collect()]
+    return mask_unselected(train, FEATURES, chosen, [KEY])
+
+
+def nonconstant_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sample variance of each model-table feature over train rows, and whether it varies."""
+    from tessera.operators.modeling import nonconstant_columns
+
+    return nonconstant_columns(_train_rows(spark, base_dir), FEATURES)
+
+
+def l1_features(spark: SparkSession, base_dir: str, C: float = 1e-5, threshold: float = 1e-5) -> DataFrame:
+    """L1-penalised logistic regression on train rows (intercept penalised too); keep |coef| >= threshold."""
+    from tessera.operators.modeling import fit_l1_logistic
+
+    fit = fit_l1_logistic(_train_rows(spark, base_dir), FEATURES, LABEL, C)
+    rows = [(f, c, abs(c) >= threshold) for f, c in zip(fit["features"], fit["coefficients"])]
+    return spark.createDataFrame(rows, "feature string, coefficient double, selected boolean")
+
+
+def _fit_outcome_model(table: DataFrame, features: list[str], max_rounds: int = 1000):
+    from tessera.operators.modeling import train_boosted_trees
+
+    train = table.where(F.col("split") == "train")
+    valid = table.where(F.col("split") == "valid")
+    return train_boosted_trees(train, valid, features, LABEL, max_rounds=max_rounds, patience=10)
+
+
+def _score_test(model, table: DataFrame, features: list[str]) -> DataFrame:
+    from tessera.operators.modeling import predict_probability
+
+    test = table.where(F.col("split") == "test")
+    return predict_probability(model, test, features, [KEY, LABEL])
+
+
+def _report_auc(spark: SparkSession, scored: DataFrame, name: str) -> DataFrame:
+    auc = roc_auc(scored, LABEL, "probability")
+    auc.write.mode("overwrite").parquet(output_path(spark, f"{name}_test_auc"))
+    return auc
+
+
+def outcome_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Boosted trees on goal, launch date parts and label codes, early-stopped on valid AUC.
+
+    Saves the model and the code lookups, writes the test AUC, and returns one
+    probability per test project.
+    """
+    table, codes = model_table_frame(projects(spark, base_dir))
+    table = table.persist()
+    model, best_round, curve = _fit_outcome_model(table, FEATURES)
+    model.write().overwrite().save(output_path(spark, "project_outcome_model"))
+    codes.save(output_path(spark, "project_label_codes"))
+    spark.createDataFrame(
+        [(r, a, r == best_round) for r, a in curve], "round int, valid_auc double, kept boolean"
+    ).write.mode("overwrite").parquet(output_path(spark, "project_outcome_model_curve"))
+    path = output_path(spark, "project_outcome_scores")
+    _score_test(model, table, FEATURES).write.mode("overwrite").parquet(path)
+    table.unpersist()
+    scored = spark.read.parquet(path)
+    _report_auc(spark, scored, "project_outcome_model")
+    return scored
+
+
+def boosting_validation_curve(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Validation AUC after each boosting round of the outcome model, and the round kept."""
+    table, _ = model_table_frame(projects(spark, base_dir))
+    table = table.persist()
+    _, best_round, curve = _fit_outcome_model(table, FEATURES)
+    table.unpersist()
+    return spark.createDataFrame(
+        [(r, a, r == best_round) for r, a in curve], "round int, valid_auc double, kept boolean"
+    )
+
+
+FULL_EXTRA = [f"{c}_{kind}" for kind in ("count", "target", "cb") for c in CATEGORICAL] + [
+    "count_7_days",
+    "hours_since_prev",
+    "interaction",
+]
+
+
+def full_feature_table(df: DataFrame) -> DataFrame:
+    """Model table plus train-fitted encodings, launch activity and the label-coded interaction."""
+    table, _ = model_table_frame(df)
+    raw = split_projects(df.select(KEY, "state", "launched", *CATEGORICAL))
+    encoded, _ = encoded_splits_frame(raw)
+    activity = launch_activity_frame(raw.select(KEY, "state", "launched", "category", "country", LABEL))
+    inter_codes = LabelCodes.fit(activity, ["interaction"], null_value="last")
+    activity = inter_codes.transform(activity.select(KEY, "count_7_days", "hours_since_prev", "interaction"), ["interaction"])
+    enc_cols = [c for c in FULL_EXTRA if c.endswith(("_count", "_target", "_cb"))]
+    return table.join(encoded.select(KEY, *enc_cols), KEY).join(activity, KEY)
+
+
+def full_feature_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The boosted-tree outcome model on base features plus encodings, launch activity and interaction codes."""
+    path = output_path(spark, "project_full_feature_table")
+    full_feature_table(projects(spark, base_dir)).write.mode("overwrite").parquet(path)
+    table = spark.read.parquet(path)
+    features = FEATURES + FULL_EXTRA
+    model, _, _ = _fit_outcome_model(table, features)
+    out = output_path(spark, "project_full_feature_scores")
+    _score_test(model, table, features).write.mode("overwrite").parquet(out)
+    scored = spark.read.parquet(out)
+    _report_auc(spark, scored, "project_full_feature_model")
+    return scored
+
+
+def score_live(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Score live projects with the saved outcome model and code lookups (unseen values coded -1)."""
+    import os
+
+    from pyspark.ml.classification import GBTClassificationModel
+
+    from tessera.operators.modeling import predict_probability
+
+    model_path = output_path(spark, "project_outcome_model")
+    codes_path = output_path(spark, "project_label_codes")
+    if not (os.path.exists(model_path) and os.path.exists(codes_path)):
+        outcome_model(spark, base_dir)
+    model = GBTClassificationModel.load(model_path)
+    codes = LabelCodes.load(spark, codes_path)
+    live = projects(spark, base_dir).where(F.col("state") == "live").select(KEY, "goal", "launched", *CATEGORICAL)
+    feats = codes.transform(live, CATEGORICAL, unseen=-1).select(
+        KEY, "goal", *[v.alias(k) for k, v in datetime_parts("launched").items()], *CATEGORICAL
+    )
+    path = output_path(spark, "project_live_scores")
+    predict_probability(model, feats, FEATURES, [KEY]).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
