@@ -247,7 +247,7 @@ def joint_density(df: DataFrame, x: str, y: str, grid: int = 50, cells_per_sigma
         (F.sum(F.col("w") * F.exp(F.lit(-0.5) * quad)) * F.lit(norm)).alias("density")
     )
     marg = []
-    for axis_col, idx, grid_df in (("__x", "i", gx), ("__y", "j", gy)):
+    for axis_col, idx, grid_df in (("__x", "i", gx), ("__y", "j", gy.withColumnRenamed("y", "x"))):
         stats = kde_grid_stats(pts, axis_col, (), grid)
         points = grid_df.crossJoin(F.broadcast(stats.select("__n", "bandwidth")))
         marg.append(kde_on_points(pts, axis_col, points, (), name="m").select(idx, "m"))
