@@ -512,11 +512,11 @@ def _fit_outcome_model(table: DataFrame, features: list[str], max_rounds: int =
     return train_boosted_trees(train, valid, features, LABEL, max_rounds=max_rounds, patience=10)
 
 
-def _score_test(model, table: DataFrame, features: list[str]) -> DataFrame:
+def _score_test(model, rounds: int, table: DataFrame, features: list[str]) -> DataFrame:
     from tessera.operators.modeling import predict_probability
 
     test = table.where(F.col("split") == "test")
-    return predict_probability(model, test, features, [KEY, LABEL])
+    return predict_probability(model, test, features, [KEY, LABEL], rounds)
 
 
 def _report_auc(spark: SparkSession, scored: DataFrame, name: str) -> DataFrame:
@@ -535,12 +535,15 @@ def outcome_model(spark: SparkSession, base_dir: str) -> DataFrame:
     table = table.persist()
     model, best_round, curve = _fit_outcome_model(table, FEATURES)
     model.write().overwrite().save(output_path(spark, "project_outcome_model"))
+    spark.createDataFrame([(best_round,)], "kept_rounds int").write.mode("overwrite").parquet(
+        output_path(spark, "project_outcome_model_rounds")
+    )
     codes.save(output_path(spark, "project_label_codes"))
     spark.createDataFrame(
         [(r, a, r == best_round) for r, a in curve], "round int, valid_auc double, kept boolean"
     ).write.mode("overwrite").parquet(output_path(spark, "project_outcome_model_curve"))
     path = output_path(spark, "project_outcome_scores")
-    _score_test(model, table, FEATURES).write.mode("overwrite").parquet(path)
+    _score_test(model, best_round, table, FEATURES).write.mode("overwrite").parquet(path)
     table.unpersist()
     scored = spark.read.parquet(path)
     _report_auc(spark, scored, "project_outcome_model")
@@ -583,9 +586,9 @@ def full_feature_model(spark: SparkSession, base_dir: str) -> DataFrame:
     full_feature_table(projects(spark, base_dir)).write.mode("overwrite").parquet(path)
     table = spark.read.parquet(path)
     features = FEATURES + FULL_EXTRA
-    model, _, _ = _fit_outcome_model(table, features)
+    model, best_round, _ = _fit_outcome_model(table, features)
     out = output_path(spark, "project_full_feature_scores")
-    _score_test(model, table, features).write.mode("overwrite").parquet(out)
+    _score_test(model, best_round, table, features).write.mode("overwrite").parquet(out)
     scored = spark.read.parquet(out)
     _report_auc(spark, scored, "project_full_feature_model")
     return scored
@@ -600,15 +603,17 @@ def score_live(spark: SparkSession, base_dir: str) -> DataFrame:
     from tessera.operators.modeling import predict_probability
 
     model_path = output_path(spark, "project_outcome_model")
+    rounds_path = output_path(spark, "project_outcome_model_rounds")
     codes_path = output_path(spark, "project_label_codes")
-    if not (os.path.exists(model_path) and os.path.exists(codes_path)):
+    if not all(os.path.exists(p) for p in (model_path, rounds_path, codes_path)):
         outcome_model(spark, base_dir)
     model = GBTClassificationModel.load(model_path)
+    rounds = spark.read.parquet(rounds_path).collect()[0]["kept_rounds"]
     codes = LabelCodes.load(spark, codes_path)
     live = projects(spark, base_dir).where(F.col("state") == "live").select(KEY, "goal", "launched", *CATEGORICAL)
     feats = codes.transform(live, CATEGORICAL, unseen=-1).select(
         KEY, "goal", *[v.alias(k) for k, v in datetime_parts("launched").items()], *CATEGORICAL
     )
     path = output_path(spark, "project_live_scores")
-    predict_probability(model, feats, FEATURES, [KEY]).write.mode("overwrite").parquet(path)
+    predict_probability(model, feats, FEATURES, [KEY], rounds).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
