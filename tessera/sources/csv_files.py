@@ -130,10 +130,11 @@ def csv_lines(spark: SparkSession, path: str) -> DataFrame:
     return raw.select("file_name", F.row_number().over(w).cast("bigint").alias("line_no"), "line")
 
 
-# A field: a quoted run (doubled quotes inside) or an unquoted run, after the
-# start of the record or a comma.  Possessive quantifiers keep long fields
-# from backtracking.
-_FIELD = '(?:^|,)("(?:[^"]++|"")*+"|[^,]*+)'
+# A field: a quoted run (doubled quotes inside) or an unquoted run, starting
+# at the start of the record or just after a comma.  The comma is matched by
+# a lookbehind so that an empty field never swallows the next delimiter;
+# possessive quantifiers keep long fields from backtracking.
+_FIELD = '(?:^|(?<=,))("(?:[^"]++|"")*+"|[^,]*+)'
 
 
 def records_from_lines(lines: DataFrame) -> DataFrame:
