@@ -206,32 +206,41 @@ def previous_values(
 def values_at_ranks(df: DataFrame, key: str, ranks: Sequence[int], n_rows: int | None = None) -> list:
     """Values of a unique, non-missing numeric key at 0-based ranks of its ascending order.
 
-    Only per-bucket counts reach the driver; each requested rank is resolved
-    by ranking the single bucket that holds it.
+    Only per-bucket counts reach the driver; the buckets holding the requested
+    ranks are then ranked in one job (each bucket in its own task).
     """
     keyed = df.select(key)
-    bucketed, n_buckets = with_order_buckets(keyed, [key], n_rows)
-    counts = sorted((r[_BUCKET], r["n"]) for r in bucketed.groupBy(_BUCKET).agg(F.count(F.lit(1)).alias("n")).collect())
-    out = []
+    n = keyed.count() if n_rows is None else n_rows
+    bucketed, n_buckets = with_order_buckets(keyed, [key], n)
+    if n_buckets == 1:
+        counts = [(0.0, n)]
+    else:
+        counts = sorted(
+            (r[_BUCKET], r["n"]) for r in bucketed.groupBy(_BUCKET).agg(F.count(F.lit(1)).alias("n")).collect()
+        )
+    wanted = []
     for rank in ranks:
         offset = 0
-        for bucket, n in counts:
-            if rank < offset + n:
-                local = rank - offset
-                w = Window.partitionBy(_BUCKET).orderBy(key)
-                row = (
-                    bucketed.where(F.col(_BUCKET) == bucket)
-                    .withColumn("__rn", F.row_number().over(w))
-                    .where(F.col("__rn") == local + 1)
-                    .select(key)
-                    .collect()
-                )
-                out.append(row[0][0])
+        for bucket, size in counts:
+            if rank < offset + size:
+                wanted.append((bucket, rank - offset + 1))
                 break
-            offset += n
+            offset += size
         else:
             raise IndexError(f"rank {rank} is outside the {offset} rows")
-    return out
+    w = Window.partitionBy(_BUCKET).orderBy(key)
+    hit = F.lit(False)
+    for bucket, local in wanted:
+        hit = hit | ((F.col(_BUCKET) == F.lit(bucket)) & (F.col("__rn") == F.lit(local)))
+    found = (
+        bucketed.where(F.col(_BUCKET).isin(sorted({b for b, _ in wanted})))
+        .withColumn("__rn", F.row_number().over(w))
+        .where(hit)
+        .select(_BUCKET, "__rn", key)
+        .collect()
+    )
+    by_pos = {(r[_BUCKET], r["__rn"]): r[key] for r in found}
+    return [by_pos[(bucket, local)] for bucket, local in wanted]
 
 
 def ordered_split(

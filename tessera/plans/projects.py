@@ -28,7 +28,7 @@ from tessera.operators.encoding import CategoryStats, LabelCodes, ordered_target
 from tessera.operators.ordering import ordered_index, ordered_split
 from tessera.operators.modeling import roc_auc
 from tessera.operators.windows import time_since_previous, trailing_count
-from tessera.session import output_path
+from tessera.session import output_path, run_path
 from tessera.sources.tables import load_table
 
 KEY = "project_id"
@@ -85,14 +85,17 @@ POSITIONS_SQL = "SELECT project_id, row_number() OVER (ORDER BY project_id) - 1
 # ---------------------------------------------------------------- model table and codes
 
 
-def model_table_frame(df: DataFrame) -> tuple[DataFrame, LabelCodes]:
+def model_table_frame(df: DataFrame, codes_path: str | None = None) -> tuple[DataFrame, LabelCodes]:
     """Goal, launch date parts, label-coded categories, outcome and split per decided project.
 
     Codes are fitted on all decided rows: distinct non-missing values in
-    code-point order get 0..k-1 and a missing value gets k.
+    code-point order get 0..k-1 and a missing value gets k.  With
+    ``codes_path`` the lookup is saved there and the saved copy is applied.
     """
     split = split_projects(df.select(KEY, "goal", "launched", "state", *CATEGORICAL))
     codes = LabelCodes.fit(split, CATEGORICAL, null_value="last")
+    if codes_path:
+        codes = codes.save(codes_path)
     coded = codes.transform(split, CATEGORICAL)
     table = coded.select(
         KEY,
@@ -107,8 +110,7 @@ def model_table_frame(df: DataFrame) -> tuple[DataFrame, LabelCodes]:
 
 def model_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the model-ready table and each column's code lookup; return the written table."""
-    table, codes = model_table_frame(projects(spark, base_dir))
-    codes.save(output_path(spark, "project_label_codes"))
+    table, _ = model_table_frame(projects(spark, base_dir), output_path(spark, "project_label_codes"))
     path = output_path(spark, "project_model_table")
     table.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
@@ -142,7 +144,7 @@ def label_encode(spark: SparkSession, base_dir: str) -> DataFrame:
     """Codes fitted on train rows only (missing counted as a value, sorted last); unseen values get -1."""
     split = split_projects(projects(spark, base_dir).select(KEY, "state", *CATEGORICAL))
     codes = LabelCodes.fit(split.where(F.col("split") == "train"), CATEGORICAL, null_value="observed")
-    codes.save(output_path(spark, "project_train_label_codes"))
+    codes = codes.save(output_path(spark, "project_train_label_codes"))
     return codes.transform(split, CATEGORICAL, unseen=-1).select(KEY, "split", *CATEGORICAL)
 
 
@@ -172,16 +174,20 @@ FROM s LEFT JOIN category_codes a ON s.category IS NOT DISTINCT FROM a.v
 )
 
 
-def encoded_splits_frame(split: DataFrame) -> tuple[DataFrame, CategoryStats]:
-    """Count, target and CatBoost encodings fitted on the train split, applied to every split."""
+def encoded_splits_frame(split: DataFrame, stats_path: str | None = None) -> tuple[DataFrame, CategoryStats]:
+    """Count, target and CatBoost encodings fitted on the train split, applied to every split.
+
+    With ``stats_path`` the fitted statistics are saved there and the saved copy is applied.
+    """
     stats = CategoryStats.fit(split.where(F.col("split") == "train"), CATEGORICAL, LABEL)
+    if stats_path:
+        stats = stats.save(stats_path)
     return stats.transform(split, CATEGORICAL), stats
 
 
 def encoded_splits(spark: SparkSession, base_dir: str) -> DataFrame:
     split = split_projects(projects(spark, base_dir).select(KEY, "state", *CATEGORICAL))
-    encoded, stats = encoded_splits_frame(split)
-    stats.save(output_path(spark, "project_category_stats"))
+    encoded, _ = encoded_splits_frame(split, output_path(spark, "project_category_stats"))
     cols = [f"{c}_{kind}" for kind in ("count", "target", "cb") for c in CATEGORICAL]
     return encoded.select(KEY, "split", *cols)
 
@@ -468,7 +474,7 @@ FEATURES = ["goal", "hour", "day", "month", "year", "category", "currency", "cou
 
 
 def _train_rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    table, _ = model_table_frame(projects(spark, base_dir))
+    table, _ = model_table_frame(projects(spark, base_dir), run_path(spark, "label_codes"))
     return table.where(F.col("split") == "train")
 
 
@@ -531,14 +537,13 @@ def outcome_model(spark: SparkSession, base_dir: str) -> DataFrame:
     Saves the model and the code lookups, writes the test AUC, and returns one
     probability per test project.
     """
-    table, codes = model_table_frame(projects(spark, base_dir))
+    table, _ = model_table_frame(projects(spark, base_dir), output_path(spark, "project_label_codes"))
     table = table.persist()
     model, best_round, curve = _fit_outcome_model(table, FEATURES)
     model.write().overwrite().save(output_path(spark, "project_outcome_model"))
     spark.createDataFrame([(best_round,)], "kept_rounds int").write.mode("overwrite").parquet(
         output_path(spark, "project_outcome_model_rounds")
     )
-    codes.save(output_path(spark, "project_label_codes"))
     spark.createDataFrame(
         [(r, a, r == best_round) for r, a in curve], "round int, valid_auc double, kept boolean"
     ).write.mode("overwrite").parquet(output_path(spark, "project_outcome_model_curve"))
@@ -552,7 +557,7 @@ def outcome_model(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def boosting_validation_curve(spark: SparkSession, base_dir: str) -> DataFrame:
     """Validation AUC after each boosting round of the outcome model, and the round kept."""
-    table, _ = model_table_frame(projects(spark, base_dir))
+    table, _ = model_table_frame(projects(spark, base_dir), run_path(spark, "label_codes"))
     table = table.persist()
     _, best_round, curve = _fit_outcome_model(table, FEATURES)
     table.unpersist()
@@ -568,14 +573,21 @@ FULL_EXTRA = [f"{c}_{kind}" for kind in ("count", "target", "cb") for c in CATEG
 ]
 
 
-def full_feature_table(df: DataFrame) -> DataFrame:
-    """Model table plus train-fitted encodings, launch activity and the label-coded interaction."""
-    table, _ = model_table_frame(df)
+def full_feature_table(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """Model table plus train-fitted encodings, launch activity and the label-coded interaction.
+
+    Fitted lookups and the launch-activity features are written once to a
+    work folder and read back, so no fitted state is recomputed per column.
+    """
+    work = run_path(spark, "full_features")
+    table, _ = model_table_frame(df, f"{work}/label_codes")
     raw = split_projects(df.select(KEY, "state", "launched", *CATEGORICAL))
-    encoded, _ = encoded_splits_frame(raw)
+    encoded, _ = encoded_splits_frame(raw, f"{work}/category_stats")
     activity = launch_activity_frame(raw.select(KEY, "state", "launched", "category", "country", LABEL))
-    inter_codes = LabelCodes.fit(activity, ["interaction"], null_value="last")
-    activity = inter_codes.transform(activity.select(KEY, "count_7_days", "hours_since_prev", "interaction"), ["interaction"])
+    activity.select(KEY, "count_7_days", "hours_since_prev", "interaction").write.parquet(f"{work}/activity")
+    activity = spark.read.parquet(f"{work}/activity")
+    inter_codes = LabelCodes.fit(activity, ["interaction"], null_value="last").save(f"{work}/interaction_codes")
+    activity = inter_codes.transform(activity, ["interaction"])
     enc_cols = [c for c in FULL_EXTRA if c.endswith(("_count", "_target", "_cb"))]
     return table.join(encoded.select(KEY, *enc_cols), KEY).join(activity, KEY)
 
@@ -583,7 +595,7 @@ def full_feature_table(df: DataFrame) -> DataFrame:
 def full_feature_model(spark: SparkSession, base_dir: str) -> DataFrame:
     """The boosted-tree outcome model on base features plus encodings, launch activity and interaction codes."""
     path = output_path(spark, "project_full_feature_table")
-    full_feature_table(projects(spark, base_dir)).write.mode("overwrite").parquet(path)
+    full_feature_table(spark, projects(spark, base_dir)).write.mode("overwrite").parquet(path)
     table = spark.read.parquet(path)
     features = FEATURES + FULL_EXTRA
     model, best_round, _ = _fit_outcome_model(table, features)
