@@ -87,13 +87,16 @@ def auto_histogram(df: DataFrame, value: str, by: Sequence[str] = (), max_bins:
     """
     x = F.col(value).cast("double")
     vals = df.select(*by, x.alias("__x")).where(F.col("__x").isNotNull())
+    from tessera.operators.quantiles import exact_percentiles
+
+    quart = exact_percentiles(vals, "__x", [0.25, 0.75], by).groupBy(*by).agg(
+        F.max(F.when(F.col("p") == 0.25, F.col("value"))).alias("__q1"),
+        F.max(F.when(F.col("p") == 0.75, F.col("value"))).alias("__q3"),
+    )
     stats = vals.groupBy(*by).agg(
-        F.count(F.lit(1)).alias("__n"),
-        F.min("__x").alias("__mn"),
-        F.max("__x").alias("__mx"),
-        F.percentile("__x", 0.25).alias("__q1"),
-        F.percentile("__x", 0.75).alias("__q3"),
+        F.count(F.lit(1)).alias("__n"), F.min("__x").alias("__mn"), F.max("__x").alias("__mx")
     )
+    stats = null_safe_join(stats, quart, list(by), "inner") if by else stats.crossJoin(F.broadcast(quart))
     iqr = F.col("__q3") - F.col("__q1")
     h = F.lit(2.0) * iqr * F.pow(F.col("__n").cast("double"), F.lit(-1.0 / 3.0))
     fd = F.ceil((F.col("__mx") - F.col("__mn")) / h)

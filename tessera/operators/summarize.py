@@ -37,20 +37,22 @@ def describe_numeric(df: DataFrame, cols: Sequence[str], exact: bool = True, acc
     ``exact`` quartiles interpolate between order statistics; otherwise they
     come from the bounded-memory quantile sketch (rank error about 1/accuracy).
     """
+    from tessera.operators.quantiles import exact_percentiles
+
     long = df.select(*[F.col(c).cast("double").alias(c) for c in cols]).unpivot([], list(cols), "column", "x")
     x = F.col("x")
-    if exact:
-        qs = [F.percentile(x, p).alias(n) for p, n in ((0.25, "q25"), (0.5, "q50"), (0.75, "q75"))]
-    else:
-        qs = [F.percentile_approx(x, p, accuracy).cast("double").alias(n) for p, n in ((0.25, "q25"), (0.5, "q50"), (0.75, "q75"))]
-    return long.where(x.isNotNull()).groupBy("column").agg(
-        F.count(F.lit(1)).alias("count"),
-        F.avg(x).alias("mean"),
-        F.stddev_samp(x).alias("std"),
-        F.min(x).alias("min"),
-        *qs,
-        F.max(x).alias("max"),
+    names = (("q25", 0.25), ("q50", 0.5), ("q75", 0.75))
+    moments = long.where(x.isNotNull()).groupBy("column").agg(
+        F.count(F.lit(1)).alias("count"), F.avg(x).alias("mean"), F.stddev_samp(x).alias("std"),
+        F.min(x).alias("min"), F.max(x).alias("max"),
+        *([] if exact else [F.percentile_approx(x, p, accuracy).cast("double").alias(n) for n, p in names]),
     )
+    if exact:
+        quart = exact_percentiles(long, "x", [p for _, p in names], ["column"]).groupBy("column").agg(
+            *[F.max(F.when(F.col("p") == p, F.col("value"))).alias(n) for n, p in names]
+        )
+        moments = moments.join(quart, "column")
+    return moments.select("column", "count", "mean", "std", "min", "q25", "q50", "q75", "max")
 
 
 def column_means(df: DataFrame, cols: Sequence[str], names: Sequence[str] | None = None) -> DataFrame:

@@ -114,12 +114,14 @@ def replace_values(df: DataFrame, col: str, mapping: Mapping[object, object]) ->
 
 def impute_median(df: DataFrame, col: str, by: Sequence[str] = (), name: str | None = None) -> DataFrame:
     """Fill missing values with the exact median (per group when ``by`` is given, falling back to global)."""
+    from tessera.operators.windows import median_of
+
     name = name or col
-    global_median = df.agg(F.percentile(F.col(col), 0.5).alias("__gm"))
+    global_median = median_of(df, col).withColumnRenamed("median", "__gm")
     out = df.crossJoin(F.broadcast(global_median))
     fill = [F.col("__gm")]
     if by:
-        group_medians = df.groupBy(*by).agg(F.percentile(F.col(col), 0.5).alias("__grm"))
+        group_medians = median_of(df, col, by).withColumnRenamed("median", "__grm")
         out = null_safe_join(out, group_medians, list(by), "left")
         fill = [F.col("__grm"), F.col("__gm")]
     return out.withColumn(name, F.coalesce(F.col(col), *fill)).drop("__gm", "__grm")

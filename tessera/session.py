@@ -18,6 +18,16 @@ DEFAULT_ROWS_PER_BUCKET = 1_000_000
 MAX_BUCKETS = 20_000
 
 
+# Largest group whose exact percentiles may be computed in one aggregation
+# buffer; larger groups use order-statistic selection.
+PERCENTILE_GROUP_CONF = "spark.tessera.percentile.maxGroupRows"
+DEFAULT_PERCENTILE_GROUP_ROWS = 1_000_000
+
+
+def percentile_group_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(PERCENTILE_GROUP_CONF, str(DEFAULT_PERCENTILE_GROUP_ROWS)))
+
+
 def rows_per_bucket(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_BUCKET_CONF, str(DEFAULT_ROWS_PER_BUCKET)))
 

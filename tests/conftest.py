@@ -45,6 +45,8 @@ def spark():
         .config("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
         # Small ordering buckets so that tests exercise the multi-bucket paths.
         .config("spark.tessera.order.rowsPerBucket", "150")
+        # Small groups for exact percentiles, to exercise order-statistic selection.
+        .config("spark.tessera.percentile.maxGroupRows", "100")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
