@@ -15,6 +15,7 @@ a date or a timestamp so that it can be bucketed.
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.ml.feature import Bucketizer
@@ -71,12 +72,18 @@ def bucket_count(spark, n_rows: int) -> int:
     return max(1, min(MAX_BUCKETS, math.ceil(n_rows / max(1, rows_per_bucket(spark)))))
 
 
-def with_order_buckets(df: DataFrame, order: Sequence, n_rows: int | None = None) -> tuple[DataFrame, int]:
-    """Add ``__bucket``, a range bucket of the leading order key.
+def with_order_buckets(
+    df: DataFrame, order: Sequence, n_rows: int | None = None, split_by: str | Column | None = None
+) -> tuple[DataFrame, int]:
+    """Add ``__bucket``, a range bucket of the order, numbered in order.
 
-    Rows of bucket b precede all rows of bucket b + 1 under the order.  The
-    edges are approximate quantiles, so buckets hold about the configured
-    number of rows; missing leading values form the last bucket.
+    Rows of a bucket precede all rows of any later bucket.  The edges are
+    approximate quantiles of the leading key, so buckets hold about the
+    configured number of rows; missing leading values form the last bucket.
+    A leading value that fills several quantile steps (a hot tie) gets
+    buckets of its own, cut by ``split_by`` (default: the second order key),
+    which must be numeric and non-decreasing in the order among rows that tie
+    on the leading key.
     """
     spark = df.sparkSession
     if n_rows is None:
@@ -84,15 +91,54 @@ def with_order_buckets(df: DataFrame, order: Sequence, n_rows: int | None = None
     n_buckets = bucket_count(spark, n_rows)
     if n_buckets <= 1:
         return df.withColumn(_BUCKET, F.lit(0.0)), 1
-    lead, desc = _parse(order)[0]
+    parsed = _parse(order)
+    lead, desc = parsed[0]
     with_proxy = df.withColumn(_PROXY, numeric_proxy(df, lead, desc))
     probs = [i / n_buckets for i in range(1, n_buckets)]
-    edges = with_proxy.approxQuantile(_PROXY, probs, 1.0 / (4 * n_buckets))
-    splits = [-math.inf] + sorted(set(e for e in edges if e is not None and not math.isnan(e))) + [math.inf]
-    bucketed = Bucketizer(splits=splits, inputCol=_PROXY, outputCol=_BUCKET, handleInvalid="keep").transform(
-        with_proxy
+    edges = [e for e in with_proxy.approxQuantile(_PROXY, probs, 1.0 / (4 * n_buckets)) if e is not None and not math.isnan(e)]
+    repeats = Counter(edges)
+    hot = sorted(v for v, c in repeats.items() if c >= 2)
+    second = None
+    if hot:
+        if split_by is not None:
+            second = F.col(split_by) if isinstance(split_by, str) else split_by
+        elif len(parsed) > 1 and isinstance(df.schema[parsed[1][0]].dataType, (T.NumericType, T.DateType, T.TimestampNTZType)):
+            second = numeric_proxy(df, parsed[1][0], parsed[1][1])
+    if not hot or second is None:
+        splits = [-math.inf] + sorted(set(edges)) + [math.inf]
+        bucketed = Bucketizer(splits=splits, inputCol=_PROXY, outputCol=_BUCKET, handleInvalid="keep").transform(
+            with_proxy
+        )
+        return bucketed.drop(_PROXY), len(splits)
+    # Hot values get a bucket holding exactly that value: edges at v and just above v.
+    splits = sorted(set(edges) | {math.nextafter(v, math.inf) for v in hot})
+    splits = [-math.inf] + splits + [math.inf]
+    with_proxy = with_proxy.withColumn("__proxy2", second.cast("double"))
+    sub_cols, sub_splits = [], []
+    for j, v in enumerate(hot):
+        ties = with_proxy.where(F.col(_PROXY) == F.lit(v))
+        parts = repeats[v] + 1
+        cuts = ties.approxQuantile("__proxy2", [i / parts for i in range(1, parts)], 1.0 / (4 * parts))
+        cuts = sorted(set(c for c in cuts if c is not None and not math.isnan(c)))
+        sub_cols.append(f"__sub{j}")
+        sub_splits.append([-math.inf] + cuts + [math.inf])
+    with_proxy = with_proxy.withColumns(
+        {f"__in{j}": F.when(F.col(_PROXY) == F.lit(v), F.col("__proxy2")) for j, v in enumerate(hot)}
+    )
+    bucketizer = Bucketizer(
+        splitsArray=[splits, *sub_splits],
+        inputCols=[_PROXY, *[f"__in{j}" for j in range(len(hot))]],
+        outputCols=["__b1", *sub_cols],
+        handleInvalid="keep",
     )
-    return bucketed.drop(_PROXY), len(splits)
+    out = bucketizer.transform(with_proxy)
+    scale = max(len(sp) for sp in sub_splits) + 1
+    sub = F.lit(0.0)
+    for j, v in reversed(list(enumerate(hot))):
+        sub = F.when(F.col(_PROXY) == F.lit(v), F.col(sub_cols[j])).otherwise(sub)
+    out = out.withColumn(_BUCKET, F.col("__b1") * F.lit(float(scale)) + sub)
+    drop = [_PROXY, "__proxy2", "__b1", *sub_cols, *[f"__in{j}" for j in range(len(hot))]]
+    return out.drop(*drop), (len(splits) + 1) * scale
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -113,13 +159,18 @@ def _bucket_offsets(bucketed: DataFrame, by: Sequence[str], agg: Column, n_bucke
 
 
 def ordered_index(
-    df: DataFrame, order: Sequence, by: Sequence[str] = (), name: str = "pos", n_rows: int | None = None
+    df: DataFrame,
+    order: Sequence,
+    by: Sequence[str] = (),
+    name: str = "pos",
+    n_rows: int | None = None,
+    split_by: str | None = None,
 ) -> DataFrame:
     """Dense 0-based position of each row under ``order`` (within ``by`` groups).
 
     ``order`` must be a total order within each group.
     """
-    bucketed, n_buckets = with_order_buckets(df, order, n_rows)
+    bucketed, n_buckets = with_order_buckets(df, order, n_rows, split_by)
     within = Window.partitionBy(*by, _BUCKET).orderBy(*sort_columns(order))
     if n_buckets == 1:
         return bucketed.withColumn(name, F.row_number().over(within) - 1).drop(_BUCKET)
@@ -135,13 +186,14 @@ def running_sums(
     by: Sequence[str] = (),
     inclusive: bool = True,
     n_rows: int | None = None,
+    split_by: str | None = None,
 ) -> DataFrame:
     """Sums of each value over the earlier rows of the order (and the row itself if ``inclusive``).
 
     ``values`` maps output names to value columns; all sums share one ordering pass.
     """
     tmp = {f"__v{i}": (F.col(v) if isinstance(v, str) else v) for i, v in enumerate(values.values())}
-    bucketed, n_buckets = with_order_buckets(df.withColumns(tmp), order, n_rows)
+    bucketed, n_buckets = with_order_buckets(df.withColumns(tmp), order, n_rows, split_by)
     end = Window.currentRow if inclusive else -1
     within = Window.partitionBy(*by, _BUCKET).orderBy(*sort_columns(order)).rowsBetween(Window.unboundedPreceding, end)
     local = {name: F.coalesce(F.sum(t).over(within), F.lit(0)) for name, t in zip(values, tmp)}

@@ -184,3 +184,41 @@ def test_drop_missing_column_is_an_error(reviews):
     with pytest.raises(KeyError):
         W.drop_columns(reviews, ["nope"])
     assert math.isclose(1.0, 1.0)
+
+
+def test_hot_leading_value_is_split_and_exact(spark):
+    from pyspark.sql import Window
+
+    from tessera.operators.ordering import with_order_buckets
+
+    # A third of the rows share one leading value.
+    df = spark.range(0, 3000).select(
+        F.when(F.col("id") % 3 == 0, F.lit(500)).otherwise(F.col("id")).alias("k"),
+        F.col("id").alias("k2"),
+        (F.col("id") % 7).alias("v"),
+    )
+    bucketed, _ = with_order_buckets(df, ["k", "k2"])
+    largest = max(r["count"] for r in bucketed.groupBy("__bucket").count().collect())
+    assert largest < 1000
+    ours = running_sum(ordered_index(df, ["k", "k2"], name="pos"), ["k", "k2"], "v", name="run")
+    w = Window.orderBy("k", "k2")
+    plain = df.select(
+        "k", "k2", (F.row_number().over(w) - 1).alias("pos"),
+        F.sum("v").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("run"),
+    )
+    assert sorted(tuple(r) for r in ours.select("k", "k2", "pos", "run").collect()) == sorted(
+        tuple(r) for r in plain.collect()
+    )
+
+
+def test_trailing_count_with_a_crowded_instant(spark):
+    # A third of the made-up launches share one timestamp.
+    base = dt.datetime(2024, 1, 1)
+    rows = [(i, dt.datetime(2024, 1, 10) if i % 3 == 0 else base + dt.timedelta(minutes=17 * i)) for i in range(900)]
+    df = spark.createDataFrame(rows, "id bigint, launched timestamp_ntz")
+    got = {r.id: r.c for r in trailing_count(df, "launched", "id", name="c").collect()}
+    week = dt.timedelta(days=7)
+    ordered = sorted(rows, key=lambda r: (r[1], r[0]))
+    for pos, (i, t) in enumerate(ordered):
+        expected = sum(1 for j, s in ordered[:pos] if s > t - week)
+        assert got[i] == expected
