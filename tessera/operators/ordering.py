@@ -9,7 +9,7 @@ last rows) carries the order across buckets.
 
 Order keys are given as column names or ``(name, "asc" | "desc")`` pairs;
 missing values sort last in both directions.  The leading key must be numeric,
-a date or a timestamp so that it can be bucketed.
+a date, a timestamp or text (bucketed on a prefix of its bytes).
 """
 
 from __future__ import annotations
@@ -63,6 +63,12 @@ def numeric_proxy(df: DataFrame, name: str, descending: bool = False) -> Column:
         proxy = F.unix_date(col).cast("double")
     elif isinstance(dtype, T.NumericType):
         proxy = col.cast("double")
+    elif isinstance(dtype, T.StringType):
+        # The first 13 hex digits (52 bits) of the UTF-8 bytes, right-padded
+        # with zeros: never decreasing in Spark's byte-wise string order, and
+        # exact as a double.  Strings sharing that prefix tie.
+        prefix = F.rpad(F.substring(F.hex(F.encode(col, "UTF-8")), 1, 13), 13, "0")
+        proxy = F.when(col.isNotNull(), F.conv(prefix, 16, 10).cast("double"))
     else:
         raise TypeError(f"cannot bucket the order of {name} ({dtype.simpleString()})")
     return -proxy if descending else proxy
@@ -102,7 +108,9 @@ def with_order_buckets(
     if hot:
         if split_by is not None:
             second = F.col(split_by) if isinstance(split_by, str) else split_by
-        elif len(parsed) > 1 and isinstance(df.schema[parsed[1][0]].dataType, (T.NumericType, T.DateType, T.TimestampNTZType)):
+        elif len(parsed) > 1 and isinstance(
+            df.schema[parsed[1][0]].dataType, (T.NumericType, T.DateType, T.TimestampNTZType, T.StringType)
+        ):
             second = numeric_proxy(df, parsed[1][0], parsed[1][1])
     if not hot or second is None:
         splits = [-math.inf] + sorted(set(edges)) + [math.inf]

@@ -289,15 +289,7 @@ def reviews_per_province(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _position_by_country(sizes: DataFrame) -> DataFrame:
-    # The grouped table is one row per (country, province); its leading sort
-    # key is text, so positions come from per-country counts plus a rank.
-    from pyspark.sql import Window
-
-    per_country = sizes.groupBy("country").agg(F.count(F.lit(1)).alias("__k"))
-    w = Window.orderBy("country").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_country.select("country", F.coalesce(F.sum("__k").over(w), F.lit(0)).alias("__off"))
-    within = Window.partitionBy("country").orderBy("n_reviews", "province")
-    ranked = sizes.join(offsets, "country").withColumn("pos", F.col("__off") + F.row_number().over(within) - 1)
+    ranked = ordered_index(sizes, ["country", "n_reviews", "province"], name="pos")
     return ranked.select("pos", "country", "province", "n_reviews")
 
 

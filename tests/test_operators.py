@@ -222,3 +222,18 @@ def test_trailing_count_with_a_crowded_instant(spark):
     for pos, (i, t) in enumerate(ordered):
         expected = sum(1 for j, s in ordered[:pos] if s > t - week)
         assert got[i] == expected
+
+
+def test_text_order_matches_code_point_order(spark):
+    # Made-up strings with shared prefixes, accents, emoji and a missing value.
+    words = ["b", "a", "ab", "aé", "Z", "é", "😀", "abcdefghij1", "abcdefghij0", "", None, "a b"]
+    df = spark.createDataFrame([(w,) for w in words] * 40, "w string").distinct()
+    got = [r.w for r in ordered_index(df, ["w"], name="pos").orderBy("pos").collect()]
+    present = sorted((w for w in words if w is not None), key=lambda w: w.encode("utf-8"))
+    assert got == present + [None]
+    # Many distinct values, so that several buckets are ranked.
+    many = [f"{chr(0x61 + i % 26)}{chr(0xe9 + i % 7)}{i * 7919 % 1000:03d}" for i in range(2000)] + ["😀x", None]
+    df = spark.createDataFrame([(w,) for w in many], "w string")
+    got = [r.w for r in ordered_index(df, ["w"], name="pos").orderBy("pos").collect()]
+    present = sorted((w for w in many if w is not None), key=lambda w: w.encode("utf-8"))
+    assert got == present + [None]
