@@ -117,7 +117,9 @@ def with_order_buckets(
         bucketed = Bucketizer(splits=splits, inputCol=_PROXY, outputCol=_BUCKET, handleInvalid="keep").transform(
             with_proxy
         )
-        return bucketed.drop(_PROXY), len(splits)
+        # The bucketizer leaves a missing value's bucket missing; missing values sort last.
+        last = F.lit(float(len(splits)))
+        return bucketed.withColumn(_BUCKET, F.coalesce(F.col(_BUCKET), last)).drop(_PROXY), len(splits) + 1
     # Hot values get a bucket holding exactly that value: edges at v and just above v.
     splits = sorted(set(edges) | {math.nextafter(v, math.inf) for v in hot})
     splits = [-math.inf] + splits + [math.inf]
@@ -143,8 +145,11 @@ def with_order_buckets(
     scale = max(len(sp) for sp in sub_splits) + 1
     sub = F.lit(0.0)
     for j, v in reversed(list(enumerate(hot))):
-        sub = F.when(F.col(_PROXY) == F.lit(v), F.col(sub_cols[j])).otherwise(sub)
-    out = out.withColumn(_BUCKET, F.col("__b1") * F.lit(float(scale)) + sub)
+        # A missing tie key sorts last within its hot value.
+        sub_j = F.coalesce(F.col(sub_cols[j]), F.lit(float(len(sub_splits[j]))))
+        sub = F.when(F.col(_PROXY) == F.lit(v), sub_j).otherwise(sub)
+    first = F.coalesce(F.col("__b1"), F.lit(float(len(splits))))
+    out = out.withColumn(_BUCKET, first * F.lit(float(scale)) + sub)
     drop = [_PROXY, "__proxy2", "__b1", *sub_cols, *[f"__in{j}" for j in range(len(hot))]]
     return out.drop(*drop), (len(splits) + 1) * scale
 
