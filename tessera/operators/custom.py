@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.operators.ordering import _BUCKET, null_safe_join, with_order_buckets
+from tessera.operators.ordering import _BUCKET, with_order_buckets
 
 
 def map_values(df: DataFrame, col: str, fn: Callable, return_type: str, name: str) -> DataFrame:
@@ -49,8 +49,7 @@ def _with_context(bucketed: DataFrame, by: Sequence[str], order: Sequence[str])
     cols = [c for c in bucketed.columns if c != _BUCKET]
     row = F.struct(*[F.col(c) for c in cols])
     last = bucketed.groupBy(*by, _BUCKET).agg(F.max_by(row, F.struct(*[F.col(c) for c in order])).alias("__last"))
-    prev = last.select(*[F.col(c).alias(f"__g_{c}") for c in by], _BUCKET,
-                       F.lag("__last").over(Window.partitionBy(*by).orderBy(_BUCKET)).alias("__ctx_row"))
+    prev = last.select(_BUCKET, F.lag("__last").over(Window.partitionBy(*by).orderBy(_BUCKET)).alias("__ctx_row"))
     ctx = prev.where(F.col("__ctx_row").isNotNull()).select(
         *[F.col(f"__ctx_row.{c}").alias(c) for c in cols], _BUCKET, F.lit(True).alias("__ctx")
     )
@@ -127,5 +126,3 @@ def apply_groups(
 
     return partial.groupBy(*by).applyInPandas(run_combine, schema)
 
-
-__all__ = ["map_values", "map_rows", "map_columns", "transform_groups", "apply_groups", "null_safe_join"]

@@ -629,3 +629,38 @@ def score_live(spark: SparkSession, base_dir: str) -> DataFrame:
     path = output_path(spark, "project_live_scores")
     predict_probability(model, feats, FEATURES, [KEY], rounds).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+def success_by_goal_decile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Success rate of decided projects per decile of goal.
+
+    Decile edges e1..e9 are the exact interpolated 10%..90% percentiles of
+    goal; decile d holds goals in (e(d-1), e(d)], with e0 = -inf and
+    e10 = +inf.  Per decile: projects, successes, rate and the goal range.
+    """
+    from tessera.operators.quantiles import exact_percentiles
+
+    kept = decided(projects(spark, base_dir).select(KEY, "state", "goal")).where(F.col("goal").isNotNull())
+    probs = [i / 10 for i in range(1, 10)]
+    # Nine edge values: a bounded result.
+    edges = sorted(r["value"] for r in exact_percentiles(kept, "goal", probs).collect())
+    decile = F.lit(1)
+    for e in edges:
+        decile = decile + (F.col("goal") > F.lit(float(e))).cast("int")
+    return kept.groupBy(decile.alias("decile")).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum(LABEL).cast("bigint").alias("n_success"),
+        F.avg(F.col(LABEL).cast("double")).alias("rate"),
+        F.min("goal").alias("min_goal"),
+        F.max("goal").alias("max_goal"),
+    )
+
+
+SUCCESS_BY_GOAL_DECILE_SQL = """
+WITH k AS (SELECT goal, CAST(coalesce(state = 'successful', false) AS INT) AS y
+           FROM projects WHERE state IS DISTINCT FROM 'live' AND goal IS NOT NULL),
+e AS (SELECT unnest(quantile_cont(goal, [0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9])) AS edge FROM k),
+b AS (SELECT k.goal, k.y, CAST(1 + (SELECT count(*) FROM e WHERE k.goal > e.edge) AS INT) AS decile FROM k)
+SELECT decile, count(*) AS n, CAST(sum(y) AS BIGINT) AS n_success, avg(y) AS rate, min(goal) AS min_goal, max(goal) AS max_goal
+FROM b GROUP BY decile
+"""

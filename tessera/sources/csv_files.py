@@ -172,11 +172,6 @@ def split_fields(record: Column) -> Column:
     )
 
 
-def _quoted_flags(record: Column) -> Column:
-    raw = F.regexp_extract_all(record, F.lit(_FIELD), 1)
-    return F.transform(raw, lambda f: f.startswith('"'))
-
-
 def parse_csv_lines(lines: DataFrame, drop_blank_records: bool = True) -> DataFrame:
     """CSV records of every file with the header's names: (file_name, record_no, header, fields).
 

@@ -23,6 +23,7 @@ CASES = [
     (projects.launch_heatmap, projects.LAUNCH_HEATMAP_SQL),
     (projects.outcome_auc_by_main_category, projects.OUTCOME_AUC_SQL),
     (projects.intake_validation, projects.INTAKE_VALIDATION_SQL),
+    (projects.success_by_goal_decile, projects.SUCCESS_BY_GOAL_DECILE_SQL),
     (reviews.select_columns, reviews.SELECT_COLUMNS_SQL),
     (reviews.select_by_ordinal, reviews.SELECT_BY_ORDINAL_SQL),
     (reviews.drop_description, reviews.DROP_COLUMNS_SQL),
@@ -83,6 +84,7 @@ def test_matches_reference_sql(spark, small_dir, query, sql):
 
 
 MEDIUM = [
+    (projects.success_by_goal_decile, projects.SUCCESS_BY_GOAL_DECILE_SQL),
     (projects.launch_activity, projects.LAUNCH_ACTIVITY_SQL),
     (projects.encoded_splits, projects.ENCODED_SPLITS_SQL),
     (projects.outcome_auc_by_main_category, projects.OUTCOME_AUC_SQL),
