@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators.inference import moments, normal_qq
 from tessera.sources.synthetic import synthetic_columns
+from tessera.session import materialize
 from tessera.sources.tables import load_table
 
 SEED = 20240601
@@ -41,7 +42,8 @@ def moment_check(spark: SparkSession, base_dir: str, seed: int = SEED) -> DataFr
 
 def normal_qq_check(spark: SparkSession, base_dir: str, seed: int = SEED) -> DataFrame:
     """Probability-plot slope, intercept and correlation of t3, t25, mixture and z."""
-    table = synthetic_table(spark, base_dir, seed)
+    # The hashed draws are computed once and read by every ranking pass.
+    table = materialize(synthetic_table(spark, base_dir, seed), "synthetic_table")
     cols = ["t3", "t25", "mixture", "z"]
     long = table.select("project_id", *cols).unpivot(["project_id"], cols, "column", "value")
     _, line = normal_qq(long, "value", "project_id", ["column"])

@@ -58,3 +58,15 @@ def output_path(spark: SparkSession, *parts: str) -> str:
 def run_path(spark: SparkSession, *parts: str) -> str:
     """A location unique to this call, for intermediate tables."""
     return os.path.join(shared_dir(spark), "tessera", "runs", uuid.uuid4().hex, *parts)
+
+
+def materialize(df, name: str):
+    """Write an intermediate table to the shared folder and read it back.
+
+    Later passes (counts, quantiles, windows) then read the written columns
+    instead of recomputing the plan, and the lineage is cut, so a lost
+    executor does not force the upstream work to be redone.
+    """
+    path = run_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
