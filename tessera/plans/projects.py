@@ -608,8 +608,6 @@ def full_feature_model(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def score_live(spark: SparkSession, base_dir: str) -> DataFrame:
     """Score live projects with the saved outcome model and code lookups (unseen values coded -1)."""
-    import os
-
     from pyspark.ml.classification import GBTClassificationModel
 
     from tessera.operators.modeling import predict_probability
@@ -617,11 +615,18 @@ def score_live(spark: SparkSession, base_dir: str) -> DataFrame:
     model_path = output_path(spark, "project_outcome_model")
     rounds_path = output_path(spark, "project_outcome_model_rounds")
     codes_path = output_path(spark, "project_label_codes")
-    if not all(os.path.exists(p) for p in (model_path, rounds_path, codes_path)):
+
+    def load():
+        model = GBTClassificationModel.load(model_path)
+        rounds = spark.read.parquet(rounds_path).collect()[0]["kept_rounds"]
+        return model, rounds, LabelCodes.load(spark, codes_path)
+
+    try:
+        model, rounds, codes = load()
+    except Exception:
+        # No saved model yet (on any file system): train and save it first.
         outcome_model(spark, base_dir)
-    model = GBTClassificationModel.load(model_path)
-    rounds = spark.read.parquet(rounds_path).collect()[0]["kept_rounds"]
-    codes = LabelCodes.load(spark, codes_path)
+        model, rounds, codes = load()
     live = projects(spark, base_dir).where(F.col("state") == "live").select(KEY, "goal", "launched", *CATEGORICAL)
     feats = codes.transform(live, CATEGORICAL, unseen=-1).select(
         KEY, "goal", *[v.alias(k) for k, v in datetime_parts("launched").items()], *CATEGORICAL

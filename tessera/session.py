@@ -35,13 +35,16 @@ def rows_per_bucket(spark: SparkSession) -> int:
 def shared_dir(spark: SparkSession) -> str:
     """Folder shared by the cluster for written tables and checkpoints.
 
-    It is the session's ``spark.checkpoint.dir``.  Only when that is unset (as
-    in a local test session) is a fresh temporary folder created and set.
+    It is the session's ``spark.checkpoint.dir``.  A local-mode session
+    without one gets a fresh temporary folder; on a cluster the setting is
+    required, since a machine-local folder is not visible to the executors.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
     if not path:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
         path = tempfile.mkdtemp(prefix="tessera-")
         spark.conf.set("spark.checkpoint.dir", path)
     sc = spark.sparkContext
