@@ -10,11 +10,11 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.distributions import t_quantile_col
-from tessera.operators.ordering import null_safe_join
+from tessera.operators.ordering import null_safe_join, top_k_per_group
 from tessera.functions.scalars import spread_hash
 
 _SQRT_2PI = math.sqrt(2.0 * math.pi)
@@ -263,14 +263,14 @@ def joint_density(df: DataFrame, x: str, y: str, grid: int = 50, cells_per_sigma
 def scatter_points(df: DataFrame, key: str, cols: Sequence[str], hue: str | None = None, max_points: int = 5000) -> DataFrame:
     """Up to ``max_points`` rows per hue, those with the smallest spread hash of the key.
 
-    A row_number filter over the hash lets Spark keep only the top rows of
-    each hue in every task before the shuffle (a window group limit).
+    The hash is a bijection of the key, so the choice is exact and
+    reproducible; the per-hue top-k is ranked in order buckets, so a hue
+    holding most rows is neither sorted nor collected in one task.
     """
-    h = spread_hash(key)
     parts = [hue] if hue else []
-    w = Window.partitionBy(*parts).orderBy(h)
-    ranked = df.withColumn("__rn", F.row_number().over(w))
-    return ranked.where(F.col("__rn") <= max_points).select(key, *([hue] if hue else []), *cols)
+    hashed = df.select(key, *parts, *cols, spread_hash(key).alias("__h"))
+    top = top_k_per_group(hashed, ["__h"], parts, max_points)
+    return top.select(key, *parts, *cols)
 
 
 def regression_band(

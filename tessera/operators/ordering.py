@@ -371,3 +371,28 @@ def sort_rows(df: DataFrame, order: Sequence, name: str | None = "pos") -> DataF
     if name is None:
         return df.orderBy(*sort_columns(order))
     return ordered_index(df, order, name=name)
+
+
+def top_k_per_group(df: DataFrame, order: Sequence, by: Sequence[str], k: int, name: str | None = None) -> DataFrame:
+    """The first ``k`` rows of each group under ``order`` (a total order within groups).
+
+    Rows are cut into order buckets; per-(group, bucket) counts show which
+    leading buckets can hold a group's first k rows, and only those rows are
+    ranked, bucket by bucket.  A hot group is ranked in many tasks and most of
+    its rows are dropped before any sort.
+    """
+    by = list(by)
+    bucketed, n_buckets = with_order_buckets(df, order)
+    within = Window.partitionBy(*by, _BUCKET).orderBy(*sort_columns(order))
+    if n_buckets == 1:
+        ranked = bucketed.withColumn("__pos", F.row_number().over(within) - 1)
+    else:
+        totals = bucketed.groupBy(*by, _BUCKET).agg(F.count(F.lit(1)).alias("__t"))
+        w = Window.partitionBy(*by).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+        offsets = totals.select(*by, _BUCKET, F.coalesce(F.sum("__t").over(w), F.lit(0)).alias("__off"))
+        # Only buckets that start before the k-th row are needed.
+        needed = offsets.where(F.col("__off") < k)
+        kept = null_safe_join(bucketed, needed, [*by, _BUCKET], "inner")
+        ranked = kept.withColumn("__pos", F.col("__off") + F.row_number().over(within) - 1).drop("__off")
+    out = ranked.where(F.col("__pos") < k).drop(_BUCKET)
+    return out.withColumnRenamed("__pos", name) if name else out.drop("__pos")

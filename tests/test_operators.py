@@ -237,3 +237,20 @@ def test_text_order_matches_code_point_order(spark):
     got = [r.w for r in ordered_index(df, ["w"], name="pos").orderBy("pos").collect()]
     present = sorted((w for w in many if w is not None), key=lambda w: w.encode("utf-8"))
     assert got == present + [None]
+
+
+def test_top_k_per_group_with_a_hot_group(spark):
+    from pyspark.sql import Window
+
+    from tessera.operators.ordering import top_k_per_group
+
+    # Group 0 holds most rows; keys are scattered so buckets interleave.
+    df = spark.range(0, 4000).select(
+        F.when(F.col("id") % 10 < 8, F.lit(0)).otherwise(F.col("id") % 10).alias("g"),
+        (F.col("id") * 7919 % 4003).alias("h"),
+        F.col("id"),
+    )
+    got = sorted(r.id for r in top_k_per_group(df, ["h"], ["g"], 50).collect())
+    w = Window.partitionBy("g").orderBy("h")
+    want = sorted(r.id for r in df.withColumn("rn", F.row_number().over(w)).where("rn <= 50").collect())
+    assert got == want
