@@ -17,10 +17,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tessera.operators.ordering import ordered_index, running_sums
+
 # The missing-value tokens recognised by default, as in common data-frame
 # CSV readers (matched against the whole field, exact and case-sensitive).
 DEFAULT_NA_VALUES = [
@@ -118,7 +120,8 @@ def csv_lines(spark: SparkSession, path: str) -> DataFrame:
 
     Lines come from the text source; within a file, splits are ordered by
     their start offset and rows within a split by their read order, which
-    gives the 1-based line number without reading a file in one task.
+    gives the 1-based line number.  Positions are ranked in order buckets, so
+    a large file is numbered in many tasks.
     """
     raw = spark.read.option("lineSep", "\n").text(path).select(
         F.col("_metadata.file_name").alias("file_name"),
@@ -126,8 +129,8 @@ def csv_lines(spark: SparkSession, path: str) -> DataFrame:
         F.monotonically_increasing_id().alias("__seq"),
         F.regexp_replace("value", "\r$", "").alias("line"),
     )
-    w = Window.partitionBy("file_name").orderBy("__start", "__seq")
-    return raw.select("file_name", F.row_number().over(w).cast("bigint").alias("line_no"), "line")
+    numbered = ordered_index(raw, ["__start", "__seq"], by=["file_name"], name="__pos")
+    return numbered.select("file_name", (F.col("__pos") + 1).cast("bigint").alias("line_no"), "line")
 
 
 # A field: a quoted run (doubled quotes inside) or an unquoted run, starting
@@ -141,18 +144,15 @@ def records_from_lines(lines: DataFrame) -> DataFrame:
     """Group physical lines into CSV records: (file_name, record_index, record).
 
     A record ends at a line where the running count of quote characters in
-    the file is even; record_index 0 is the header.
+    the file is even; record_index 0 is the header.  Both running counts are
+    computed in order buckets per file, so a large file is not one task.
     """
     quotes = F.length("line") - F.length(F.regexp_replace("line", '"', ""))
-    w = Window.partitionBy("file_name").orderBy("line_no")
-    marked = lines.withColumn("__q", quotes).withColumn(
-        "__open", F.sum("__q").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)) % 2
-    )
-    ends = (F.col("__open") == 0).cast("int")
-    marked = marked.withColumn(
-        "record_index",
-        F.coalesce(F.sum(ends).over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).cast("bigint"),
-    )
+    marked = running_sums(lines.withColumn("__q", quotes), ["line_no"], {"__quotes": "__q"}, by=["file_name"])
+    ends = ((F.col("__quotes") % 2) == 0).cast("int")
+    marked = running_sums(
+        marked.withColumn("__end", ends), ["line_no"], {"record_index": "__end"}, by=["file_name"], inclusive=False
+    ).withColumn("record_index", F.col("record_index").cast("bigint"))
     grouped = marked.groupBy("file_name", "record_index").agg(
         F.array_sort(F.collect_list(F.struct("line_no", "line"))).alias("__parts")
     )
