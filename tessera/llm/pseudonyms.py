@@ -182,7 +182,7 @@ _ACCOUNT = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?
 _NUMBER_START = re.compile(r"(?<![\w+])(?:\+|\()?[0-9]")
 # Tried in turn where a number starts; the first that matches and is valid counts.
 NUMBERS = [
-    ("address", address, re.compile(r"[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?!\w|\.[0-9])")),
+    ("address", address, re.compile(r"(?<![0-9]\.)[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?!\w|\.[0-9])")),
     ("date", date, re.compile(r"(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{1,2}([./])[0-9]{1,2}\1[0-9]{4})(?![\w-])")),
     ("security", security_number, re.compile(r"[0-9]{3}-[0-9]{2}-[0-9]{4}(?![\w-])")),
     ("card", card, re.compile(r"[0-9](?:[ -]?[0-9]){12,18}(?!\w)")),
