@@ -168,17 +168,18 @@ def kde_on_points(
     """Gaussian kernel density of ``value`` at each row of ``points`` (with ``x``, ``bandwidth``, ``__n``).
 
     Rows are first reduced to counts per distinct value, so the kernel sum
-    costs distinct values times points, and the result is exact.
+    costs distinct values times points, and the result is exact.  A group of
+    equal values has no bandwidth and so no density.
     """
     x = F.col(value).cast("double")
     values = df.where(x.isNotNull()).groupBy(*by, x.alias("__v")).agg(F.count(F.lit(1)).alias("__c"))
     joined = _join_groups(values, points, by) if by else values.crossJoin(F.broadcast(points))
-    u = (F.col("x") - F.col("__v")) / F.col("bandwidth")
+    u = F.try_divide(F.col("x") - F.col("__v"), F.col("bandwidth"))
     kernel = F.col("__c") * F.exp(F.lit(-0.5) * u * u)
     keys = [c for c in points.columns]
     summed = joined.groupBy(*keys).agg(F.sum(kernel).alias("__s"))
-    dens = F.col("__s") / (F.col("__n") * F.col("bandwidth") * F.lit(_SQRT_2PI))
-    return summed.withColumn(name, F.when(F.col("bandwidth") > 0, dens))
+    dens = F.try_divide(F.col("__s"), F.col("__n") * F.col("bandwidth") * F.lit(_SQRT_2PI))
+    return summed.withColumn(name, dens)
 
 
 def density(df: DataFrame, value: str, by: Sequence[str] = (), grid: int = 100, min_rows: int = 1) -> DataFrame:
@@ -192,7 +193,7 @@ def density(df: DataFrame, value: str, by: Sequence[str] = (), grid: int = 100,
     return dens.select(*by, "k", "x", "density", "bandwidth")
 
 
-def joint_density(df: DataFrame, x: str, y: str, grid: int = 50, cells_per_sigma: float = 4.0, max_cells: int = 1024) -> DataFrame:
+def joint_density(df: DataFrame, x: str, y: str, grid: int = 50, cells_per_sigma: float = 4.0) -> DataFrame:
     """2-D Gaussian kernel density on a ``grid`` x ``grid`` mesh, with both 1-D marginals.
 
     Kernel covariance H = S n^(-1/3) (S the sample covariance).  Rows are
@@ -227,9 +228,9 @@ def joint_density(df: DataFrame, x: str, y: str, grid: int = 50, cells_per_sigma
     sx, sy = math.sqrt(hxx), math.sqrt(hyy)
     x0, x1 = st["mnx"] - 3 * sx, st["mxx"] + 3 * sx
     y0, y1 = st["mny"] - 3 * sy, st["mxy"] + 3 * sy
-    # Pre-binning mesh: fine relative to the kernel width.
-    nx = max(1, min(max_cells, math.ceil((st["mxx"] - st["mnx"]) / (sx / cells_per_sigma)) + 1))
-    ny = max(1, min(max_cells, math.ceil((st["mxy"] - st["mny"]) / (sy / cells_per_sigma)) + 1))
+    # Pre-binning mesh: fine relative to the kernel width.  Far outliers only add empty cells, which cost nothing.
+    nx = math.ceil((st["mxx"] - st["mnx"]) / (sx / cells_per_sigma)) + 1
+    ny = math.ceil((st["mxy"] - st["mny"]) / (sy / cells_per_sigma)) + 1
     wx = (st["mxx"] - st["mnx"]) / nx or 1.0
     wy = (st["mxy"] - st["mny"]) / ny or 1.0
     cells = pts.groupBy(
@@ -292,10 +293,10 @@ def regression_band(
         F.min("__x").alias("xmin"),
         F.max("__x").alias("xmax"),
     ).where(F.col("n") >= min_rows)
-    b = F.col("sxy") / F.col("sxx")
-    stats = stats.withColumn("b", F.when(F.col("sxx") > 0, b)).withColumn("a", F.col("my") - F.col("b") * F.col("mx"))
+    # A group whose x is constant has no line: its fitted values and band are missing.
+    stats = stats.withColumn("b", F.try_divide("sxy", "sxx")).withColumn("a", F.col("my") - F.col("b") * F.col("mx"))
     ssr = F.greatest(F.col("syy") - F.col("b") * F.col("sxy"), F.lit(0.0))
-    stats = stats.withColumn("s", F.sqrt(ssr / (F.col("n") - 2))).withColumn(
+    stats = stats.withColumn("s", F.sqrt(F.try_divide(ssr, F.col("n") - 2))).withColumn(
         "q", t_quantile_col(F.lit(level), (F.col("n") - 2).cast("double"))
     )
     step = (F.col("xmax") - F.col("xmin")) / F.lit(float(grid - 1))
@@ -304,7 +305,7 @@ def regression_band(
     )
     fitted = F.col("a") + F.col("b") * F.col("x")
     half = F.col("q") * F.col("s") * F.sqrt(
-        F.lit(1.0) / F.col("n") + (F.col("x") - F.col("mx")) ** 2 / F.col("sxx")
+        F.lit(1.0) / F.col("n") + F.try_divide((F.col("x") - F.col("mx")) ** 2, F.col("sxx"))
     )
     return g.select(
         *by, F.col("k").cast("int").alias("k"), "x", fitted.alias("fitted"), (fitted - half).alias("lower"), (fitted + half).alias("upper")

@@ -2,37 +2,28 @@
 
 A plain ``Window.orderBy(...)`` without ``partitionBy`` runs in one task, and a
 window partitioned by a hot key runs that key in one task.  The operators here
-split the order into range buckets of the leading order column instead: the
-bucket edges are approximate quantiles frozen as literals, each bucket is
-ranked in its own task, and a small per-bucket table of counts (or sums, or
-last rows) carries the order across buckets.
+split the order into range buckets instead: Spark deals the rows out by range
+over all order keys, each bucket is ranked in its own task, and a small
+per-bucket table of counts (or sums, or last rows) carries the order across
+buckets.
 
 Order keys are given as column names or ``(name, "asc" | "desc")`` pairs;
-missing values sort last in both directions.  The leading key must be numeric,
-a date, a timestamp or text (bucketed on a prefix of its bytes).
+missing values sort last in both directions.
 """
 
 from __future__ import annotations
 
 import math
-from collections import Counter
 from collections.abc import Sequence
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from tessera.session import MAX_BUCKETS, rows_per_bucket
+from tessera.session import materialize, rows_per_bucket
 
 OrderKey = "str | tuple[str, str]"
 
 _BUCKET = "__bucket"
-_PROXY = "__order_proxy"
-
-
-def _ntz_epoch() -> Column:
-    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def _parse(order: Sequence) -> list[tuple[str, bool]]:
@@ -51,107 +42,24 @@ def sort_columns(order: Sequence) -> list[Column]:
     return [F.col(n).desc_nulls_last() if desc else F.col(n).asc_nulls_last() for n, desc in _parse(order)]
 
 
-def numeric_proxy(df: DataFrame, name: str, descending: bool = False) -> Column:
-    """A double column that is monotone in ``name``'s order (negated if descending)."""
-    dtype = df.schema[name].dataType
-    col = F.col(name)
-    if isinstance(dtype, (T.TimestampNTZType,)):
-        proxy = F.timestamp_diff("MICROSECOND", _ntz_epoch(), col).cast("double")
-    elif isinstance(dtype, T.TimestampType):
-        proxy = F.unix_micros(col).cast("double")
-    elif isinstance(dtype, T.DateType):
-        proxy = F.unix_date(col).cast("double")
-    elif isinstance(dtype, T.NumericType):
-        proxy = col.cast("double")
-    elif isinstance(dtype, T.StringType):
-        # The first 13 hex digits (52 bits) of the UTF-8 bytes, right-padded
-        # with zeros: never decreasing in Spark's byte-wise string order, and
-        # exact as a double.  Strings sharing that prefix tie.
-        prefix = F.rpad(F.substring(F.hex(F.encode(col, "UTF-8")), 1, 13), 13, "0")
-        proxy = F.when(col.isNotNull(), F.conv(prefix, 16, 10).cast("double"))
-    else:
-        raise TypeError(f"cannot bucket the order of {name} ({dtype.simpleString()})")
-    return -proxy if descending else proxy
-
-
 def bucket_count(spark, n_rows: int) -> int:
-    return max(1, min(MAX_BUCKETS, math.ceil(n_rows / max(1, rows_per_bucket(spark)))))
+    return max(1, math.ceil(n_rows / max(1, rows_per_bucket(spark))))
 
 
-def with_order_buckets(
-    df: DataFrame, order: Sequence, n_rows: int | None = None, split_by: str | Column | None = None
-) -> tuple[DataFrame, int]:
+def with_order_buckets(df: DataFrame, order: Sequence, n_rows: int | None = None) -> tuple[DataFrame, int]:
     """Add ``__bucket``, a range bucket of the order, numbered in order.
 
-    Rows of a bucket precede all rows of any later bucket.  The edges are
-    approximate quantiles of the leading key, so buckets hold about the
-    configured number of rows; missing leading values form the last bucket.
-    A leading value that fills several quantile steps (a hot tie) gets
-    buckets of its own, cut by ``split_by`` (default: the second order key),
-    which must be numeric and non-decreasing in the order among rows that tie
-    on the leading key.
+    Rows of a bucket precede all rows of any later bucket, and buckets hold
+    about the configured number of rows.  The ranges cover all order keys, so
+    only rows that tie on every key must share a bucket.  The bucketed rows are
+    written once: Spark samples the ranges anew for every run of a plan, while
+    the passes over the buckets must agree on them.
     """
-    spark = df.sparkSession
-    if n_rows is None:
-        n_rows = df.count()
-    n_buckets = bucket_count(spark, n_rows)
+    n_buckets = bucket_count(df.sparkSession, df.count() if n_rows is None else n_rows)
     if n_buckets <= 1:
         return df.withColumn(_BUCKET, F.lit(0.0)), 1
-    parsed = _parse(order)
-    lead, desc = parsed[0]
-    with_proxy = df.withColumn(_PROXY, numeric_proxy(df, lead, desc))
-    probs = [i / n_buckets for i in range(1, n_buckets)]
-    edges = [e for e in with_proxy.approxQuantile(_PROXY, probs, 1.0 / (4 * n_buckets)) if e is not None and not math.isnan(e)]
-    repeats = Counter(edges)
-    hot = sorted(v for v, c in repeats.items() if c >= 2)
-    second = None
-    if hot:
-        if split_by is not None:
-            second = F.col(split_by) if isinstance(split_by, str) else split_by
-        elif len(parsed) > 1 and isinstance(
-            df.schema[parsed[1][0]].dataType, (T.NumericType, T.DateType, T.TimestampNTZType, T.StringType)
-        ):
-            second = numeric_proxy(df, parsed[1][0], parsed[1][1])
-    if not hot or second is None:
-        splits = [-math.inf] + sorted(set(edges)) + [math.inf]
-        bucketed = Bucketizer(splits=splits, inputCol=_PROXY, outputCol=_BUCKET, handleInvalid="keep").transform(
-            with_proxy
-        )
-        # The bucketizer leaves a missing value's bucket missing; missing values sort last.
-        last = F.lit(float(len(splits)))
-        return bucketed.withColumn(_BUCKET, F.coalesce(F.col(_BUCKET), last)).drop(_PROXY), len(splits) + 1
-    # Hot values get a bucket holding exactly that value: edges at v and just above v.
-    splits = sorted(set(edges) | {math.nextafter(v, math.inf) for v in hot})
-    splits = [-math.inf] + splits + [math.inf]
-    with_proxy = with_proxy.withColumn("__proxy2", second.cast("double"))
-    sub_cols, sub_splits = [], []
-    for j, v in enumerate(hot):
-        ties = with_proxy.where(F.col(_PROXY) == F.lit(v))
-        parts = repeats[v] + 1
-        cuts = ties.approxQuantile("__proxy2", [i / parts for i in range(1, parts)], 1.0 / (4 * parts))
-        cuts = sorted(set(c for c in cuts if c is not None and not math.isnan(c)))
-        sub_cols.append(f"__sub{j}")
-        sub_splits.append([-math.inf] + cuts + [math.inf])
-    with_proxy = with_proxy.withColumns(
-        {f"__in{j}": F.when(F.col(_PROXY) == F.lit(v), F.col("__proxy2")) for j, v in enumerate(hot)}
-    )
-    bucketizer = Bucketizer(
-        splitsArray=[splits, *sub_splits],
-        inputCols=[_PROXY, *[f"__in{j}" for j in range(len(hot))]],
-        outputCols=["__b1", *sub_cols],
-        handleInvalid="keep",
-    )
-    out = bucketizer.transform(with_proxy)
-    scale = max(len(sp) for sp in sub_splits) + 1
-    sub = F.lit(0.0)
-    for j, v in reversed(list(enumerate(hot))):
-        # A missing tie key sorts last within its hot value.
-        sub_j = F.coalesce(F.col(sub_cols[j]), F.lit(float(len(sub_splits[j]))))
-        sub = F.when(F.col(_PROXY) == F.lit(v), sub_j).otherwise(sub)
-    first = F.coalesce(F.col("__b1"), F.lit(float(len(splits))))
-    out = out.withColumn(_BUCKET, first * F.lit(float(scale)) + sub)
-    drop = [_PROXY, "__proxy2", "__b1", *sub_cols, *[f"__in{j}" for j in range(len(hot))]]
-    return out.drop(*drop), (len(splits) + 1) * scale
+    dealt = df.repartitionByRange(n_buckets, *sort_columns(order))
+    return materialize(dealt.withColumn(_BUCKET, F.spark_partition_id().cast("double")), "order_buckets"), n_buckets
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -162,13 +70,11 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return joined.drop(*[f"__r_{k}" for k in keys])
 
 
-def _bucket_offsets(bucketed: DataFrame, by: Sequence[str], agg: Column, n_buckets: int) -> DataFrame:
+def _bucket_offsets(bucketed: DataFrame, by: Sequence[str], agg: Column) -> DataFrame:
     """Per (group, bucket): the sum of ``agg`` over all earlier buckets of the group."""
     totals = bucketed.groupBy(*by, _BUCKET).agg(agg.alias("__t"))
     w = Window.partitionBy(*by).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(*by, _BUCKET, F.coalesce(F.sum("__t").over(w), F.lit(0)).alias("__off"))
-    # Without groups the table has one row per bucket, so its size is bounded.
-    return F.broadcast(offsets) if not by else offsets
+    return totals.select(*by, _BUCKET, F.coalesce(F.sum("__t").over(w), F.lit(0)).alias("__off"))
 
 
 def ordered_index(
@@ -177,17 +83,16 @@ def ordered_index(
     by: Sequence[str] = (),
     name: str = "pos",
     n_rows: int | None = None,
-    split_by: str | None = None,
 ) -> DataFrame:
     """Dense 0-based position of each row under ``order`` (within ``by`` groups).
 
     ``order`` must be a total order within each group.
     """
-    bucketed, n_buckets = with_order_buckets(df, order, n_rows, split_by)
+    bucketed, n_buckets = with_order_buckets(df, order, n_rows)
     within = Window.partitionBy(*by, _BUCKET).orderBy(*sort_columns(order))
     if n_buckets == 1:
-        return bucketed.withColumn(name, F.row_number().over(within) - 1).drop(_BUCKET)
-    offsets = _bucket_offsets(bucketed, by, F.count(F.lit(1)), n_buckets)
+        return bucketed.withColumn(name, (F.row_number().over(within) - 1).cast("bigint")).drop(_BUCKET)
+    offsets = _bucket_offsets(bucketed, by, F.count(F.lit(1)))
     joined = null_safe_join(bucketed, offsets, [*by, _BUCKET])
     return joined.withColumn(name, F.col("__off") + F.row_number().over(within) - 1).drop("__off", _BUCKET)
 
@@ -199,14 +104,13 @@ def running_sums(
     by: Sequence[str] = (),
     inclusive: bool = True,
     n_rows: int | None = None,
-    split_by: str | None = None,
 ) -> DataFrame:
     """Sums of each value over the earlier rows of the order (and the row itself if ``inclusive``).
 
     ``values`` maps output names to value columns; all sums share one ordering pass.
     """
     tmp = {f"__v{i}": (F.col(v) if isinstance(v, str) else v) for i, v in enumerate(values.values())}
-    bucketed, n_buckets = with_order_buckets(df.withColumns(tmp), order, n_rows, split_by)
+    bucketed, n_buckets = with_order_buckets(df.withColumns(tmp), order, n_rows)
     end = Window.currentRow if inclusive else -1
     within = Window.partitionBy(*by, _BUCKET).orderBy(*sort_columns(order)).rowsBetween(Window.unboundedPreceding, end)
     local = {name: F.coalesce(F.sum(t).over(within), F.lit(0)) for name, t in zip(values, tmp)}
@@ -217,7 +121,7 @@ def running_sums(
     offsets = totals.select(
         *by, _BUCKET, *[F.coalesce(F.sum(f"__t{t}").over(w), F.lit(0)).alias(f"__o{t}") for t in tmp]
     )
-    joined = null_safe_join(bucketed, F.broadcast(offsets) if not by else offsets, [*by, _BUCKET])
+    joined = null_safe_join(bucketed, offsets, [*by, _BUCKET])
     out = joined.withColumns({name: F.col(f"__o{t}") + local[name] for name, t in zip(values, tmp)})
     return out.drop(*tmp, *[f"__o{t}" for t in tmp], _BUCKET)
 
@@ -252,16 +156,16 @@ def previous_values(
     order = list(order)
     bucketed, n_buckets = with_order_buckets(df, order, n_rows)
     payload = F.struct(*[F.col(c).alias(c) for c in cols])
-    within = Window.partitionBy(*by, _BUCKET).orderBy(*[F.col(c).asc() for c in order])
+    within = Window.partitionBy(*by, _BUCKET).orderBy(*sort_columns(order))
     prev = F.lag(payload).over(within)
     if n_buckets > 1:
         last = bucketed.groupBy(*by, _BUCKET).agg(
-            F.max_by(payload, F.struct(*[F.col(c) for c in order])).alias("__last")
+            F.max_by(payload, F.struct(*[x for c in order for x in (F.col(c).isNull(), F.col(c))])).alias("__last")
         )
         carry = last.select(
             *by, _BUCKET, F.lag("__last").over(Window.partitionBy(*by).orderBy(_BUCKET)).alias("__carry")
         )
-        bucketed = null_safe_join(bucketed, F.broadcast(carry) if not by else carry, [*by, _BUCKET])
+        bucketed = null_safe_join(bucketed, carry, [*by, _BUCKET])
         prev = F.coalesce(prev, F.col("__carry"))
     out = bucketed.withColumn("__prev", prev)
     out = out.withColumns({f"{prefix}{c}": F.col(f"__prev.{c}") for c in cols})
@@ -335,12 +239,13 @@ def ordered_split(
 def head(df: DataFrame, order: Sequence, n: int = 5, name: str = "pos") -> DataFrame:
     """The first ``n`` rows under ``order``, with their positions (planned as a top-k)."""
     top = df.orderBy(*sort_columns(order)).limit(n)
-    return top.withColumn(name, F.row_number().over(Window.orderBy(*sort_columns(order))) - 1)
+    return top.withColumn(name, (F.row_number().over(Window.orderBy(*sort_columns(order))) - 1).cast("bigint"))
 
 
 def slice_by_position(df: DataFrame, order: Sequence, start: int, stop: int | None = None, name: str = "pos") -> DataFrame:
     """Rows at positions ``start <= p < stop`` (half-open); negative bounds count from the end."""
-    if start >= 0 and stop is not None and stop >= 0:
+    in_one_task = rows_per_bucket(df.sparkSession)
+    if start >= 0 and stop is not None and 0 <= stop <= in_one_task:
         # A short prefix is a top-k; no global ranking needed.
         top = df.orderBy(*sort_columns(order)).limit(max(0, stop))
         ranked = top.withColumn(name, (F.row_number().over(Window.orderBy(*sort_columns(order))) - 1).cast("bigint"))
@@ -351,7 +256,7 @@ def slice_by_position(df: DataFrame, order: Sequence, start: int, stop: int | No
     lo, hi = max(lo, 0), min(hi, n)
     if hi - lo <= 0:
         return ordered_index(df.limit(0), order, name=name, n_rows=0)
-    if n - lo <= hi:
+    if n - lo <= min(hi, in_one_task):
         # A suffix: take the top of the reversed order.
         reverse = [(c, "asc" if d else "desc") for c, d in _parse(order)]
         tail = df.orderBy(*sort_columns(reverse)).limit(n - lo)
@@ -385,7 +290,7 @@ def top_k_per_group(df: DataFrame, order: Sequence, by: Sequence[str], k: int, n
     bucketed, n_buckets = with_order_buckets(df, order)
     within = Window.partitionBy(*by, _BUCKET).orderBy(*sort_columns(order))
     if n_buckets == 1:
-        ranked = bucketed.withColumn("__pos", F.row_number().over(within) - 1)
+        ranked = bucketed.withColumn("__pos", (F.row_number().over(within) - 1).cast("bigint"))
     else:
         totals = bucketed.groupBy(*by, _BUCKET).agg(F.count(F.lit(1)).alias("__t"))
         w = Window.partitionBy(*by).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)

@@ -9,6 +9,8 @@ in test (v = floor(0.1 N)).
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,7 +30,7 @@ from tessera.operators.encoding import CategoryStats, LabelCodes, ordered_target
 from tessera.operators.ordering import ordered_index, ordered_split
 from tessera.operators.modeling import roc_auc
 from tessera.operators.windows import time_since_previous, trailing_count
-from tessera.session import output_path, run_path
+from tessera.session import run_path, saved_path
 from tessera.sources.tables import load_table
 
 KEY = "project_id"
@@ -110,9 +112,9 @@ def model_table_frame(df: DataFrame, codes_path: str | None = None) -> tuple[Dat
 
 def model_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the model-ready table and each column's code lookup; return the written table."""
-    table, _ = model_table_frame(projects(spark, base_dir), output_path(spark, "project_label_codes"))
-    path = output_path(spark, "project_model_table")
-    table.write.mode("overwrite").parquet(path)
+    table, _ = model_table_frame(projects(spark, base_dir), run_path(spark, "project_label_codes"))
+    path = run_path(spark, "project_model_table")
+    table.write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -144,7 +146,7 @@ def label_encode(spark: SparkSession, base_dir: str) -> DataFrame:
     """Codes fitted on train rows only (missing counted as a value, sorted last); unseen values get -1."""
     split = split_projects(projects(spark, base_dir).select(KEY, "state", *CATEGORICAL))
     codes = LabelCodes.fit(split.where(F.col("split") == "train"), CATEGORICAL, null_value="observed")
-    codes = codes.save(output_path(spark, "project_train_label_codes"))
+    codes = codes.save(run_path(spark, "project_train_label_codes"))
     return codes.transform(split, CATEGORICAL, unseen=-1).select(KEY, "split", *CATEGORICAL)
 
 
@@ -187,7 +189,7 @@ def encoded_splits_frame(split: DataFrame, stats_path: str | None = None) -> tup
 
 def encoded_splits(spark: SparkSession, base_dir: str) -> DataFrame:
     split = split_projects(projects(spark, base_dir).select(KEY, "state", *CATEGORICAL))
-    encoded, _ = encoded_splits_frame(split, output_path(spark, "project_category_stats"))
+    encoded, _ = encoded_splits_frame(split, run_path(spark, "project_category_stats"))
     cols = [f"{c}_{kind}" for kind in ("count", "target", "cb") for c in CATEGORICAL]
     return encoded.select(KEY, "split", *cols)
 
@@ -451,10 +453,10 @@ def intake_validation(spark: SparkSession, base_dir: str) -> DataFrame:
         F.array(*[F.when(cond, F.lit(name)) for name, cond in rules]), lambda x: x.isNotNull()
     )
     flagged = df.select(KEY, F.explode(reasons).alias("reason"))
-    path = output_path(spark, "project_quarantine")
-    flagged.write.mode("overwrite").parquet(path)
+    path = run_path(spark, "project_quarantine")
+    flagged.write.parquet(path)
     written = spark.read.parquet(path)
-    written.groupBy("reason").count().write.mode("overwrite").parquet(output_path(spark, "project_quarantine_counts"))
+    written.groupBy("reason").count().write.parquet(run_path(spark, "project_quarantine_counts"))
     return written
 
 
@@ -525,33 +527,33 @@ def _score_test(model, rounds: int, table: DataFrame, features: list[str]) -> Da
     return predict_probability(model, test, features, [KEY, LABEL], rounds)
 
 
-def _report_auc(spark: SparkSession, scored: DataFrame, name: str) -> DataFrame:
-    auc = roc_auc(scored, LABEL, "probability")
-    auc.write.mode("overwrite").parquet(output_path(spark, f"{name}_test_auc"))
-    return auc
+def _saved_models(spark: SparkSession, base_dir: str) -> str:
+    """Where the folders of a data folder's outcome models are noted."""
+    return saved_path(spark, "outcome_models", hashlib.sha256(base_dir.encode()).hexdigest()[:16])
 
 
 def outcome_model(spark: SparkSession, base_dir: str) -> DataFrame:
     """Boosted trees on goal, launch date parts and label codes, early-stopped on valid AUC.
 
-    Saves the model and the code lookups, writes the test AUC, and returns one
-    probability per test project.
+    Saves the model with the code lookups it was trained on, its rounds, curve
+    and test AUC in one folder, notes that folder for later scoring,
+    and returns one probability per test project.
     """
-    table, _ = model_table_frame(projects(spark, base_dir), output_path(spark, "project_label_codes"))
+    folder = run_path(spark, "outcome_model")
+    table, _ = model_table_frame(projects(spark, base_dir), f"{folder}/label_codes")
     table = table.persist()
     model, best_round, curve = _fit_outcome_model(table, FEATURES)
-    model.write().overwrite().save(output_path(spark, "project_outcome_model"))
-    spark.createDataFrame([(best_round,)], "kept_rounds int").write.mode("overwrite").parquet(
-        output_path(spark, "project_outcome_model_rounds")
-    )
+    model.write().save(f"{folder}/model")
+    spark.createDataFrame([(best_round,)], "kept_rounds int").write.parquet(f"{folder}/rounds")
     spark.createDataFrame(
         [(r, a, r == best_round) for r, a in curve], "round int, valid_auc double, kept boolean"
-    ).write.mode("overwrite").parquet(output_path(spark, "project_outcome_model_curve"))
-    path = output_path(spark, "project_outcome_scores")
-    _score_test(model, best_round, table, FEATURES).write.mode("overwrite").parquet(path)
+    ).write.parquet(f"{folder}/curve")
+    _score_test(model, best_round, table, FEATURES).write.parquet(f"{folder}/scores")
     table.unpersist()
-    scored = spark.read.parquet(path)
-    _report_auc(spark, scored, "project_outcome_model")
+    scored = spark.read.parquet(f"{folder}/scores")
+    roc_auc(scored, LABEL, "probability").write.parquet(f"{folder}/test_auc")
+    noted = spark.range(1).select(F.current_timestamp().alias("saved_at"), F.lit(folder).alias("folder"))
+    noted.write.mode("append").parquet(_saved_models(spark, base_dir))
     return scored
 
 
@@ -594,45 +596,45 @@ def full_feature_table(spark: SparkSession, df: DataFrame) -> DataFrame:
 
 def full_feature_model(spark: SparkSession, base_dir: str) -> DataFrame:
     """The boosted-tree outcome model on base features plus encodings, launch activity and interaction codes."""
-    path = output_path(spark, "project_full_feature_table")
-    full_feature_table(spark, projects(spark, base_dir)).write.mode("overwrite").parquet(path)
+    path = run_path(spark, "project_full_feature_table")
+    full_feature_table(spark, projects(spark, base_dir)).write.parquet(path)
     table = spark.read.parquet(path)
     features = FEATURES + FULL_EXTRA
     model, best_round, _ = _fit_outcome_model(table, features)
-    out = output_path(spark, "project_full_feature_scores")
-    _score_test(model, best_round, table, features).write.mode("overwrite").parquet(out)
+    out = run_path(spark, "project_full_feature_scores")
+    _score_test(model, best_round, table, features).write.parquet(out)
     scored = spark.read.parquet(out)
-    _report_auc(spark, scored, "project_full_feature_model")
+    roc_auc(scored, LABEL, "probability").write.parquet(run_path(spark, "project_full_feature_test_auc"))
     return scored
 
 
 def score_live(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Score live projects with the saved outcome model and code lookups (unseen values coded -1)."""
+    """Score live projects with the latest saved outcome model and its own code lookups (unseen values coded -1).
+
+    A data folder without a saved model gets one first.
+    """
+    from pyspark.errors import AnalysisException
     from pyspark.ml.classification import GBTClassificationModel
 
     from tessera.operators.modeling import predict_probability
 
-    model_path = output_path(spark, "project_outcome_model")
-    rounds_path = output_path(spark, "project_outcome_model_rounds")
-    codes_path = output_path(spark, "project_label_codes")
-
-    def load():
-        model = GBTClassificationModel.load(model_path)
-        rounds = spark.read.parquet(rounds_path).collect()[0]["kept_rounds"]
-        return model, rounds, LabelCodes.load(spark, codes_path)
-
     try:
-        model, rounds, codes = load()
-    except Exception:
-        # No saved model yet (on any file system): train and save it first.
+        noted = spark.read.parquet(_saved_models(spark, base_dir))
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         outcome_model(spark, base_dir)
-        model, rounds, codes = load()
+        noted = spark.read.parquet(_saved_models(spark, base_dir))
+    folder = noted.orderBy(F.desc("saved_at")).first()["folder"]
+    model = GBTClassificationModel.load(f"{folder}/model")
+    rounds = spark.read.parquet(f"{folder}/rounds").first()["kept_rounds"]
+    codes = LabelCodes.load(spark, f"{folder}/label_codes")
     live = projects(spark, base_dir).where(F.col("state") == "live").select(KEY, "goal", "launched", *CATEGORICAL)
     feats = codes.transform(live, CATEGORICAL, unseen=-1).select(
         KEY, "goal", *[v.alias(k) for k, v in datetime_parts("launched").items()], *CATEGORICAL
     )
-    path = output_path(spark, "project_live_scores")
-    predict_probability(model, feats, FEATURES, [KEY], rounds).write.mode("overwrite").parquet(path)
+    path = run_path(spark, "project_live_scores")
+    predict_probability(model, feats, FEATURES, [KEY], rounds).write.parquet(path)
     return spark.read.parquet(path)
 
 

@@ -16,7 +16,7 @@ from tessera.operators import wrangle as W
 from tessera.operators.custom import apply_groups, map_rows, map_values
 from tessera.operators.ordering import head, ordered_index, slice_by_position
 from tessera.operators.windows import center
-from tessera.session import output_path, run_path
+from tessera.session import run_path
 from tessera.sources import csv_files
 from tessera.sources.tables import load_table
 
@@ -365,8 +365,8 @@ def cleanup(spark: SparkSession, base_dir: str) -> DataFrame:
     cleaned = W.replace_values(cleaned, "country", {"Unknown": "NA"})
     cleaned = W.cast_columns(cleaned, {"points": "double"})
     cleaned = W.rename_columns(cleaned, {"points": "score"})
-    path = output_path(spark, "reviews_clean")
-    cleaned.write.mode("overwrite").parquet(path)
+    path = run_path(spark, "reviews_clean")
+    cleaned.write.parquet(path)
     return spark.read.parquet(path)
 
 

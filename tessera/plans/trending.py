@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import wrangle as W
-from tessera.session import output_path
+from tessera.session import run_path
 from tessera.sources import csv_files
 from tessera.sources.tables import load_table
 
@@ -48,8 +48,8 @@ def ingest_exports(lines: DataFrame) -> DataFrame:
 
 def csv_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Read every export into one typed table (written, then read back) with file name and record number."""
-    path = output_path(spark, "trending_exports")
-    ingest_exports(export_lines(spark, base_dir)).write.mode("overwrite").parquet(path)
+    path = run_path(spark, "trending_exports")
+    ingest_exports(export_lines(spark, base_dir)).write.parquet(path)
     return spark.read.parquet(path)
 
 

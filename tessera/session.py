@@ -13,10 +13,6 @@ from pyspark.sql import SparkSession
 # no single task sorts the whole table.
 ROWS_PER_BUCKET_CONF = "spark.tessera.order.rowsPerBucket"
 DEFAULT_ROWS_PER_BUCKET = 1_000_000
-# Upper bound on the number of buckets, which also bounds the size of the
-# per-bucket offset table that is broadcast.
-MAX_BUCKETS = 20_000
-
 
 # Largest group whose exact percentiles may be computed in one aggregation
 # buffer; larger groups use order-statistic selection.
@@ -53,13 +49,13 @@ def shared_dir(spark: SparkSession) -> str:
     return path.replace("file:", "", 1) if path.startswith("file:") else path
 
 
-def output_path(spark: SparkSession, *parts: str) -> str:
-    """Stable location for a named output table under the shared folder."""
+def saved_path(spark: SparkSession, *parts: str) -> str:
+    """Stable location under the shared folder, for what later sessions look up by name."""
     return os.path.join(shared_dir(spark), "tessera", *parts)
 
 
 def run_path(spark: SparkSession, *parts: str) -> str:
-    """A location unique to this call, for intermediate tables."""
+    """A location unique to this call, so that no later run replaces tables still being read."""
     return os.path.join(shared_dir(spark), "tessera", "runs", uuid.uuid4().hex, *parts)
 
 

@@ -35,7 +35,7 @@ DEFAULT_NA_VALUES = [
 _EMPTY_MARK = "\u0001empty\u0001"
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write a headed CSV folder (RFC 4180 quoting); missing values are empty, empty strings are ``""``."""
     (
         df.write.mode(mode)
