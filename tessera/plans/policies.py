@@ -158,6 +158,31 @@ def normalize_text_columns(spark: SparkSession, base_dir: str) -> DataFrame:
     return map_columns(df, ["sex", "smoker", "region"], lambda c: F.lower(unicode_trim(c)))
 
 
+def charges_by_smoker_qq(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Normal probability plot of charges per smoker value, with each group's fitted line and correlation."""
+    df = policies(spark, base_dir).select(KEY, "smoker", "charges").where("smoker is not null")
+    points, line = I.normal_qq(df, "charges", KEY, ["smoker"])
+    some = F.col("n") >= 2
+    fitted = line.select(
+        "smoker",
+        F.when(some, F.col("slope")).alias("qq_slope"),
+        F.when(some, F.col("intercept")).alias("qq_intercept"),
+        F.when(some, F.col("r")).alias("qq_r"),
+    )
+    return points.join(fitted, "smoker").select(
+        KEY, "smoker", "rank", "quantile", "charges", "qq_slope", "qq_intercept", "qq_r"
+    )
+
+
+def charges_regression(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Least-squares model of charges on age, bmi, children and smoking, with its full summary."""
+    smoker = F.lower(unicode_trim("smoker"))
+    smokes = F.when(smoker == "yes", 1).when(smoker == "no", 0)
+    return I.least_squares(
+        policies(spark, base_dir).withColumn("smoker_yes", smokes), "charges", ["age", "bmi", "children", "smoker_yes"]
+    )
+
+
 def labelled_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """Age and children of every policy, labelled by policy_id."""
     return table_from_columns(policies(spark, base_dir), {"age": "age", "children": "children"}, labels=KEY)

@@ -30,7 +30,8 @@ from tessera.operators.encoding import CategoryStats, LabelCodes, ordered_target
 from tessera.operators.ordering import ordered_index, ordered_split
 from tessera.operators.modeling import roc_auc
 from tessera.operators.windows import time_since_previous, trailing_count
-from tessera.session import run_path, saved_path
+from tessera.operators.wrangle import attach_features
+from tessera.session import materialize, run_path, saved_path
 from tessera.sources.tables import load_table
 
 KEY = "project_id"
@@ -150,6 +151,28 @@ def label_encode(spark: SparkSession, base_dir: str) -> DataFrame:
     return codes.transform(split, CATEGORICAL, unseen=-1).select(KEY, "split", *CATEGORICAL)
 
 
+def category_interaction_codes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Codes of category_country fitted on train rows (missing counted as a value, sorted last); unseen values get -1."""
+    split = split_projects(projects(spark, base_dir).select(KEY, "state", "category", "country"))
+    split = split.withColumn("interaction", interaction(["category", "country"]))
+    codes = LabelCodes.fit(split.where(F.col("split") == "train"), ["interaction"], null_value="observed")
+    codes = codes.save(run_path(spark, "interaction_codes"))
+    return codes.transform(split, ["interaction"], suffix="_code").select(KEY, "split", "interaction", "interaction_code")
+
+
+CATEGORY_INTERACTION_CODES_SQL = """
+WITH k AS (SELECT project_id, category || '_' || country AS interaction,
+                  row_number() OVER (ORDER BY project_id) - 1 AS pos, count(*) OVER () AS n
+           FROM projects WHERE state IS DISTINCT FROM 'live'),
+s AS (SELECT *, CASE WHEN pos < n - 2 * floor(n * 0.1) THEN 'train'
+                     WHEN pos < n - floor(n * 0.1) THEN 'valid' ELSE 'test' END AS split FROM k),
+c AS (SELECT v, row_number() OVER (ORDER BY v COLLATE "C" NULLS LAST) - 1 AS code
+      FROM (SELECT DISTINCT interaction AS v FROM s WHERE split = 'train'))
+SELECT project_id, split, interaction, CAST(coalesce(code, -1) AS INT) AS interaction_code
+FROM s LEFT JOIN c ON s.interaction IS NOT DISTINCT FROM c.v
+"""
+
+
 def _train_codes_sql(col: str) -> str:
     return f"""{col}_codes AS (
   SELECT v, row_number() OVER (ORDER BY v COLLATE "C" NULLS LAST) - 1 AS code
@@ -568,42 +591,33 @@ def boosting_validation_curve(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-FULL_EXTRA = [f"{c}_{kind}" for kind in ("count", "target", "cb") for c in CATEGORICAL] + [
+ENGINEERED = [f"{c}_{kind}" for kind in ("count", "target", "cb") for c in CATEGORICAL] + [
     "count_7_days",
     "hours_since_prev",
-    "interaction",
+    "interaction_code",
 ]
 
 
-def full_feature_table(spark: SparkSession, df: DataFrame) -> DataFrame:
-    """Model table plus train-fitted encodings, launch activity and the label-coded interaction.
+def feature_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every engineered feature attached to its project; written and read back.
 
-    Fitted lookups and the launch-activity features are written once to a
-    work folder and read back, so no fitted state is recomputed per column.
+    Base features come first, then the encodings and interaction codes fitted on
+    train rows, and the launch activity.
     """
-    work = run_path(spark, "full_features")
-    table, _ = model_table_frame(df, f"{work}/label_codes")
-    raw = split_projects(df.select(KEY, "state", "launched", *CATEGORICAL))
-    encoded, _ = encoded_splits_frame(raw, f"{work}/category_stats")
-    activity = launch_activity_frame(raw.select(KEY, "state", "launched", "category", "country", LABEL))
-    activity.select(KEY, "count_7_days", "hours_since_prev", "interaction").write.parquet(f"{work}/activity")
-    activity = spark.read.parquet(f"{work}/activity")
-    inter_codes = LabelCodes.fit(activity, ["interaction"], null_value="last").save(f"{work}/interaction_codes")
-    activity = inter_codes.transform(activity, ["interaction"])
-    enc_cols = [c for c in FULL_EXTRA if c.endswith(("_count", "_target", "_cb"))]
-    return table.join(encoded.select(KEY, *enc_cols), KEY).join(activity, KEY)
+    table, _ = model_table_frame(projects(spark, base_dir), run_path(spark, "label_codes"))
+    for features in (encoded_splits, launch_activity, category_interaction_codes):
+        new = features(spark, base_dir)
+        table = attach_features(table, new.select(KEY, *[c for c in new.columns if c in ENGINEERED]), [KEY])
+    columns = [KEY, "split", LABEL, *FEATURES, *ENGINEERED]
+    return materialize(table.select(*columns), "feature_table")
 
 
 def full_feature_model(spark: SparkSession, base_dir: str) -> DataFrame:
     """The boosted-tree outcome model on base features plus encodings, launch activity and interaction codes."""
-    path = run_path(spark, "project_full_feature_table")
-    full_feature_table(spark, projects(spark, base_dir)).write.parquet(path)
-    table = spark.read.parquet(path)
-    features = FEATURES + FULL_EXTRA
+    table = feature_table(spark, base_dir)
+    features = FEATURES + ENGINEERED
     model, best_round, _ = _fit_outcome_model(table, features)
-    out = run_path(spark, "project_full_feature_scores")
-    _score_test(model, best_round, table, features).write.parquet(out)
-    scored = spark.read.parquet(out)
+    scored = materialize(_score_test(model, best_round, table, features), "full_feature_scores")
     roc_auc(scored, LABEL, "probability").write.parquet(run_path(spark, "project_full_feature_test_auc"))
     return scored
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import wrangle as W
-from tessera.session import run_path
+from tessera.session import materialize, run_path
 from tessera.sources import csv_files
 from tessera.sources.tables import load_table
 
@@ -55,7 +55,45 @@ def csv_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def csv_infer_schema(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each export column's inferred type (bigint, double or string) and missing count."""
-    return csv_files.infer_types(csv_files.parse_csv_lines(export_lines(spark, base_dir)))
+    return csv_files.infer_types(csv_files.parse_csv_lines(export_lines(spark, base_dir), keep_empty_files=True))
+
+
+def folder_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Load all exports without a declared schema; per column its type, number of values and range.
+
+    The combined table is written with the inferred types.
+    """
+    table, types = csv_files.typed_records(export_lines(spark, base_dir), dates=["publish_time"])
+
+    def facts(name: str, kind: str):
+        value = F.col(f"`{name}`")
+        number = value.cast("double") if kind in ("bigint", "double") else F.lit(None).cast("double")
+        time = value if kind == "timestamp" else F.lit(None).cast("timestamp_ntz")
+        return F.struct(
+            F.lit(name).alias("name"),
+            F.lit(kind).alias("type"),
+            F.count(value).alias("n_values"),
+            (F.count(F.lit(1)) - F.count(value)).alias("n_missing"),
+            F.min(number).alias("min_number"),
+            F.max(number).alias("max_number"),
+            F.min(time).alias("min_time"),
+            F.max(time).alias("max_time"),
+        )
+
+    # Aliased by column position, since the aggregates of one pass stand side by side.
+    wide = table.agg(*[facts(name, kind).alias(f"c{i}") for i, (name, kind) in enumerate(types.items())])
+    return wide.select(F.explode(F.array(*wide.columns)).alias("c")).select("c.*")
+
+
+def export_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fields of the exports, edited ones included, that fail their declared types; written and read back."""
+    found = [
+        csv_files.failing_fields(csv_files.parse_csv_lines(load_table(spark, base_dir, source)), EXPORT_SCHEMA).select(
+            F.lit(source).alias("source"), "*"
+        )
+        for source in ("trending_csv", "trending_csv_edited")
+    ]
+    return materialize(found[0].union(found[1]), "export_quarantine")
 
 
 def csv_keyed(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -158,3 +196,29 @@ WITH t AS (SELECT *, make_date(2000 + CAST(substr(trending_date, 1, 2) AS INT),
 SELECT video_id, region, count(DISTINCT d) AS n_days, min(d) AS first_day, max(d) AS last_day, max(views) AS peak_views
 FROM t GROUP BY ALL
 """
+
+
+def region_overlap(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For every pair of regions, how many (title, trending day) keys they share, and the share of all their keys."""
+    keys = trending(spark, base_dir).select("region", *JOIN_KEYS).distinct()
+    sizes = keys.groupBy("region").count()
+    # The regions of a key are few, so its pairs are, too.
+    regions = keys.groupBy(*JOIN_KEYS).agg(F.collect_set("region").alias("found")).where(F.size("found") > 1)
+    pairs = regions.select(F.explode("found").alias("region_a"), "found").select("region_a", F.explode("found").alias("region_b"))
+    shared = pairs.where("region_a < region_b").groupBy("region_a", "region_b").agg(F.count(F.lit(1)).alias("n_shared"))
+    every = sizes.toDF("region_a", "n_a").join(sizes.toDF("region_b", "n_b"), F.col("region_a") < F.col("region_b"))
+    n_shared = F.coalesce("n_shared", F.lit(0))
+    return every.join(shared, ["region_a", "region_b"], "left").select(
+        "region_a", "region_b", "n_a", "n_b", n_shared.alias("n_shared"), (n_shared / (F.col("n_a") + F.col("n_b") - n_shared)).alias("share")
+    )
+
+
+REGION_OVERLAP_SQL = """
+WITH k AS (SELECT DISTINCT region, title, trending_date FROM trending),
+s AS (SELECT region, count(*) AS n FROM k GROUP BY region),
+p AS (SELECT a.region AS region_a, b.region AS region_b, count(*) AS n_shared
+      FROM k a JOIN k b ON a.title = b.title AND a.trending_date = b.trending_date AND a.region < b.region GROUP BY ALL)
+SELECT a.region AS region_a, b.region AS region_b, a.n AS n_a, b.n AS n_b, coalesce(n_shared, 0) AS n_shared,
+       coalesce(n_shared, 0) / (a.n + b.n - coalesce(n_shared, 0)) AS share
+FROM s a JOIN s b ON a.region < b.region LEFT JOIN p ON p.region_a = a.region AND p.region_b = b.region
+"""

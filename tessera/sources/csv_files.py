@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.operators.ordering import ordered_index, running_sums
+from tessera.session import materialize
 
 # The missing-value tokens recognised by default, as in common data-frame
 # CSV readers (matched against the whole field, exact and case-sensitive).
@@ -58,8 +59,8 @@ def read_csv(
 ) -> DataFrame:
     """Read a headed CSV file or folder.
 
-    With ``schema`` the types are declared; without it every column is read
-    as text and typed by ``infer_types``.  ``na_values`` tokens become
+    With ``schema`` the types are declared; without it each column becomes a
+    bigint, double or string column, whichever its values allow.  ``na_values`` tokens become
     missing; by default only an unquoted empty field is missing.  ``dates``
     parses named columns as zone-less timestamps with the given patterns.
     ``multiline`` allows quoted newlines (such files cannot be split).
@@ -97,6 +98,11 @@ def read_csv(
             *[typed(F.col(f"`{f.name}`"), f.dataType).alias(f.name) for f in declared.fields],
             *([source_col] if source_col else []),
         )
+    else:
+        untyped = [c for c in text_cols if c not in (dates or {})]
+        facts = [F.struct(*[_FACTS[k](F.col(f"`{c}`")).alias(k) for k in _FACTS]).alias(str(i)) for i, c in enumerate(untyped)]
+        found = df.agg(*facts).first() if untyped else []
+        df = df.withColumns({c: F.col(f"`{c}`").try_cast(_type_name(**f.asDict())) for c, f in zip(untyped, found)})
     if dates:
         df = df.withColumns({c: F.to_timestamp_ntz(F.col(c), F.lit(fmt)) for c, fmt in dates.items()})
     return df
@@ -149,6 +155,8 @@ def records_from_lines(lines: DataFrame) -> DataFrame:
     """
     quotes = F.length("line") - F.length(F.regexp_replace("line", '"', ""))
     marked = running_sums(lines.withColumn("__q", quotes), ["line_no"], {"__quotes": "__q"}, by=["file_name"])
+    # An empty line within quotes belongs to a field; any other is no record.
+    marked = marked.where((F.col("line") != "") | (F.col("__quotes") % 2 == 1))
     ends = ((F.col("__quotes") % 2) == 0).cast("int")
     marked = running_sums(
         marked.withColumn("__end", ends), ["line_no"], {"record_index": "__end"}, by=["file_name"], inclusive=False
@@ -172,22 +180,20 @@ def split_fields(record: Column) -> Column:
     )
 
 
-def parse_csv_lines(lines: DataFrame, drop_blank_records: bool = True) -> DataFrame:
+def parse_csv_lines(lines: DataFrame, keep_empty_files: bool = False) -> DataFrame:
     """CSV records of every file with the header's names: (file_name, record_no, header, fields).
 
-    ``record_no`` is 1-based among the file's data records.  Files may list
-    their columns in different orders; use ``field`` to pick a column by name.
+    ``record_no`` is 1-based among the file's data records; empty lines are no
+    records.  Files may list their columns in different orders; use ``field`` to
+    pick a column by name.  With ``keep_empty_files`` a file that has only a
+    header gives one row, whose record is missing.
     """
     recs = records_from_lines(lines).withColumn("fields", split_fields(F.col("record")))
     header = recs.where(F.col("record_index") == 0).select("file_name", F.col("fields").alias("header"))
     data = recs.where(F.col("record_index") > 0)
-    if drop_blank_records:
-        data = data.where(F.col("record") != "")
     # One header row per file: the lookup grows with the number of files only.
-    joined = data.join(header, "file_name")
-    return joined.select(
-        "file_name", F.col("record_index").alias("record_no"), "header", "fields", "record"
-    )
+    joined = data.join(header, "file_name", "right" if keep_empty_files else "inner")
+    return joined.select("file_name", F.col("record_index").alias("record_no"), "header", "fields", "record")
 
 
 def field(name: str, na_values: Sequence[str] | None = DEFAULT_NA_VALUES) -> Column:
@@ -199,8 +205,40 @@ def field(name: str, na_values: Sequence[str] | None = DEFAULT_NA_VALUES) -> Col
     return value
 
 
-_INT_RE = r"^[+-]?[0-9]+$"
-_NUM_RE = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+_INT_RE = r"^[+-]?[0-9]+\z"
+_NUM_RE = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+_TIME_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}Z\z"
+
+
+def is_time(text: Column) -> Column:
+    """Whether a text is a real date and time written like 2020-03-05T19:18:50.000Z."""
+    return text.rlike(_TIME_RE) & typed(text, T.TimestampNTZType()).isNotNull()
+
+
+# What a column's type follows from: counts over its texts, missing ones left out.
+_FACTS = {
+    "present": lambda v: F.count(v),
+    "not_int": lambda v: F.count_if(v.isNotNull() & ~(v.rlike(_INT_RE) & v.try_cast("bigint").isNotNull())),
+    "not_num": lambda v: F.count_if(~v.rlike(_NUM_RE)),
+    "not_time": lambda v: F.count_if(v.isNotNull() & ~is_time(v)),
+}
+
+
+def _type_name(present: int, not_int: int, not_num: int, not_time: int, is_date: bool = False) -> str:
+    """'timestamp' for a date column of times only; 'bigint', 'double' or 'string' by what all texts are."""
+    if not present:
+        return "string"
+    if is_date and not not_time:
+        return "timestamp"
+    return "string" if not_num else "double" if not_int else "bigint"
+
+
+def _cells(parsed: DataFrame, na_values: Sequence[str]) -> DataFrame:
+    """One row per record and header column, missing values as null."""
+    value = F.try_element_at("fields", (F.col("ordinal") + 1).cast("int"))
+    return parsed.select("file_name", F.posexplode("header").alias("ordinal", "name"), "fields").select(
+        "file_name", "ordinal", "name", F.when(~value.isin(list(na_values)), value).alias("v"), F.col("fields").isNotNull().alias("real")
+    )
 
 
 def infer_types(parsed: DataFrame, na_values: Sequence[str] = DEFAULT_NA_VALUES) -> DataFrame:
@@ -208,29 +246,70 @@ def infer_types(parsed: DataFrame, na_values: Sequence[str] = DEFAULT_NA_VALUES)
 
     'bigint' when every non-missing field is a base-10 integer that fits 64
     bits, else 'double' when every one is a decimal or exponent number, else
-    'string'; a column with no value is 'string'.
+    'string'; a column with no value is 'string'.  Parse with
+    ``keep_empty_files`` to have the columns of files without records too.
     """
-    cells = parsed.select(
-        "file_name", F.posexplode("header").alias("ordinal", "name"), "fields"
-    ).select("file_name", "ordinal", "name", F.try_element_at("fields", (F.col("ordinal") + 1).cast("int")).alias("v"))
-    missing = F.col("v").isNull() | F.col("v").isin(list(na_values))
-    is_int = F.col("v").rlike(_INT_RE) & F.col("v").try_cast("bigint").isNotNull()
-    is_num = F.col("v").rlike(_NUM_RE)
-    stats = cells.groupBy("file_name", "ordinal", "name").agg(
-        F.count_if(missing).alias("n_missing"),
-        F.count_if(~missing).alias("__present"),
-        F.count_if(~missing & ~is_int).alias("__not_int"),
-        F.count_if(~missing & ~is_num).alias("__not_num"),
+    value = F.col("v")
+    stats = _cells(parsed, na_values).groupBy("file_name", "ordinal", "name").agg(
+        F.count_if(F.col("real") & value.isNull()).alias("n_missing"),
+        *[_FACTS[k](value).alias(k) for k in ("present", "not_int", "not_num")],
     )
     kind = (
-        F.when(F.col("__present") == 0, F.lit("string"))
-        .when(F.col("__not_int") == 0, F.lit("bigint"))
-        .when(F.col("__not_num") == 0, F.lit("double"))
-        .otherwise(F.lit("string"))
+        F.when((F.col("present") == 0) | (F.col("not_num") > 0), F.lit("string"))
+        .when(F.col("not_int") > 0, F.lit("double"))
+        .otherwise(F.lit("bigint"))
     )
     return stats.select("file_name", F.col("ordinal").cast("int").alias("ordinal"), "name", kind.alias("type"), "n_missing")
 
 
+def typed_records(
+    lines: DataFrame, dates: Sequence[str] = (), na_values: Sequence[str] = DEFAULT_NA_VALUES
+) -> tuple[DataFrame, dict[str, str]]:
+    """The records of all files as one written table, and the type of each column.
+
+    Columns are matched by header name and typed over all files; one without a
+    name is left out.  A column named in ``dates`` becomes a timestamp if all its
+    values are times.
+    """
+    parsed = materialize(parse_csv_lines(lines, keep_empty_files=True), "parsed_records")
+    value = F.col("v")
+    stats = _cells(parsed, na_values).where("name <> ''").groupBy("name").agg(*[_FACTS[k](value).alias(k) for k in _FACTS])
+    types = {}
+    for row in sorted(stats.collect(), key=lambda r: r["name"]):
+        facts = row.asDict()
+        name = facts.pop("name")
+        types[name] = _type_name(**facts, is_date=name in dates)
+    kinds = {"bigint": T.LongType(), "double": T.DoubleType(), "string": T.StringType(), "timestamp": T.TimestampNTZType()}
+    schema = T.StructType([T.StructField(name, kinds[kind]) for name, kind in types.items()])
+    return materialize(typed_columns(parsed.where("record_no is not null"), schema, na_values), "typed_records"), types
+
+
+def read_csv_folder(spark: SparkSession, path: str, dates: Sequence[str] = ()) -> DataFrame:
+    """One typed table from a folder of CSV files whose headers may differ, with file name and record number."""
+    return typed_records(csv_lines(spark, path), dates)[0]
+
+
+def failing_fields(parsed: DataFrame, schema: str | T.StructType, na_values: Sequence[str] = DEFAULT_NA_VALUES) -> DataFrame:
+    """Fields that are not what ``schema`` declares: (file_name, record_no, column, value).
+
+    Integers may have spaces around them; times are written like
+    2020-03-05T19:18:50.000Z.  Missing fields and text columns never fail.
+    """
+    declared = T._parse_datatype_string(schema) if isinstance(schema, str) else schema
+    checked = []
+    for f in declared.fields:
+        text = field(f.name, na_values)
+        if isinstance(f.dataType, T.TimestampNTZType):
+            right = is_time(text)
+        elif isinstance(f.dataType, T.LongType):
+            right = F.trim(text).rlike(_INT_RE) & F.trim(text).try_cast("bigint").isNotNull()
+        else:
+            continue
+        checked.append(F.when(text.isNotNull() & ~right, F.struct(F.lit(f.name).alias("column"), text.alias("value"))))
+    failing = F.explode(F.filter(F.array(*checked), lambda x: x.isNotNull()))
+    return parsed.select("file_name", "record_no", failing.alias("f")).select("file_name", "record_no", "f.column", "f.value")
+
+
 def typed_columns(parsed: DataFrame, schema: str | T.StructType, na_values: Sequence[str] = DEFAULT_NA_VALUES) -> DataFrame:
     """Pick the declared columns from parsed records by header name and convert their types."""
     declared = T._parse_datatype_string(schema) if isinstance(schema, str) else schema

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-import math
 
 import pytest
 from pyspark.sql import functions as F
@@ -183,7 +182,6 @@ def test_join_and_stack_multiplicity(spark):
 def test_drop_missing_column_is_an_error(reviews):
     with pytest.raises(KeyError):
         W.drop_columns(reviews, ["nope"])
-    assert math.isclose(1.0, 1.0)
 
 
 def test_hot_leading_value_is_split_and_exact(spark):

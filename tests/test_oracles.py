@@ -13,6 +13,8 @@ CASES = [
     (projects.model_table, projects.MODEL_TABLE_SQL),
     (projects.label_encode, projects.LABEL_ENCODE_SQL),
     (projects.encoded_splits, projects.ENCODED_SPLITS_SQL),
+    (projects.category_interaction_codes, projects.CATEGORY_INTERACTION_CODES_SQL),
+    (trending.region_overlap, trending.REGION_OVERLAP_SQL),
     (projects.ordered_category_encoding, projects.ORDERED_TARGET_ENCODE_SQL),
     (projects.launch_activity, projects.LAUNCH_ACTIVITY_SQL),
     (projects.hours_since_prev_group_median, projects.HOURS_SINCE_PREV_GROUP_MEDIAN_SQL),

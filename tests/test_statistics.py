@@ -5,7 +5,6 @@ from __future__ import annotations
 import math
 
 import pytest
-from pyspark.sql import functions as F
 
 from tessera.functions import distributions as D
 from tessera.operators import inference as I
@@ -122,4 +121,3 @@ def test_mean_interval_and_test(spark):
     test = I.mean_test(df, "charges", ["region"], 4000.0).collect()[0]
     assert test.p_t == pytest.approx(D.t_cdf(test.stat, 17), abs=1e-12)
     assert 0 < test.p_normal < 1
-    assert F is not None
