@@ -122,21 +122,27 @@ def typed(text: Column, dtype: T.DataType) -> Column:
 
 
 def csv_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Every physical line of the files under ``path``: (file_name, line_no, line).
+    """Every physical line of the files under ``path``: (file_name, line_no, line)."""
+    return numbered_lines(spark.read.option("lineSep", "\n").text(path).select("value", *line_place()))
 
-    Lines come from the text source; within a file, splits are ordered by
-    their start offset and rows within a split by their read order, which
-    gives the 1-based line number.  Positions are ranked in order buckets, so
-    a large file is numbered in many tasks.
+
+def line_place() -> list[Column]:
+    """What tells a line's file, and the place of its split in the file."""
+    return [F.col("_metadata.file_name").alias("file_name"), F.col("_metadata.file_block_start").alias("__start")]
+
+
+def numbered_lines(read: DataFrame) -> DataFrame:
+    """Lines (``value``) read by the text source with their ``line_place``, numbered from 1 within their file.
+
+    Splits are ordered by their start offset and rows within a split by their
+    read order.  Positions are ranked in order buckets, so a large file is
+    numbered in many tasks.
     """
-    raw = spark.read.option("lineSep", "\n").text(path).select(
-        F.col("_metadata.file_name").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("__start"),
-        F.monotonically_increasing_id().alias("__seq"),
-        F.regexp_replace("value", "\r$", "").alias("line"),
+    raw = read.select(
+        "file_name", "__start", F.monotonically_increasing_id().alias("__seq"), F.regexp_replace("value", "\r$", "").alias("line")
     )
     numbered = ordered_index(raw, ["__start", "__seq"], by=["file_name"], name="__pos")
-    return numbered.select("file_name", (F.col("__pos") + 1).cast("bigint").alias("line_no"), "line")
+    return numbered.select("file_name", (F.col("__pos") + 1).alias("line_no"), "line")
 
 
 # A field: a quoted run (doubled quotes inside) or an unquoted run, starting
