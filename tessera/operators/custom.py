@@ -1,7 +1,7 @@
 """Caller-supplied functions: per value, per row, per column and per group.
 
 Built-in column expressions are preferred everywhere else; these operators
-exist for a caller's own Python logic and run it in Arrow batches.  Group
+exist for a caller's own logic and run it in Arrow batches.  Group
 functions never see a whole hot group at once: groups are cut into chunks
 along the order (range buckets), with look-back rows carried into each chunk
 or a caller-supplied combine step merging the chunk results.

@@ -394,7 +394,7 @@ def _has_tropical(text: str) -> bool:
 
 
 def tropical_flag_udf(spark: SparkSession, base_dir: str) -> DataFrame:
-    """A caller's Python function applied to each description: does it contain 'tropical'."""
+    """A caller's function applied to each description: does it contain 'tropical'."""
     df = reviews(spark, base_dir).select(KEY, "description")
     return map_values(df, "description", _has_tropical, "boolean", "tropical").select(KEY, "tropical")
 

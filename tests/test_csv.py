@@ -1,4 +1,4 @@
-"""CSV parsing against Python's csv module, on the export lines and on hand-made dirty files."""
+"""CSV parsing against the csv module, on the export lines and on hand-made dirty files."""
 
 from __future__ import annotations
 

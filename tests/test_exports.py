@@ -1,4 +1,4 @@
-"""CSV exports loaded without a schema, and fields that fail their types, against Python's csv module."""
+"""CSV exports loaded without a schema, and fields that fail their types, against the csv module."""
 
 from __future__ import annotations
 

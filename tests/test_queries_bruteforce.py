@@ -1,4 +1,4 @@
-"""Queries without a SQL statement of their result, checked against direct computations in Python."""
+"""Queries without a SQL statement of their result, checked against direct computations."""
 
 from __future__ import annotations
 
