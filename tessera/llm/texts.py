@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 
-# Texts turned into Python strings at a time, so that a batch is not held twice.
+# Texts turned into strings at a time, so that a batch is not held twice.
 _SLICE = 256
 
 
