@@ -126,18 +126,19 @@ def classify(texts: list[bytes], network: ByteNetwork) -> np.ndarray:
 def fit_languages(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", texts: int = TEXTS_PER_LANGUAGE) -> tuple[list[str], ByteNetwork | None]:
     """Languages and network learned from a sample of the labelled documents.
 
-    About ``texts`` documents of each language are drawn by hash, and from each
-    some windows at places drawn alike.  Without labels there is no network.
+    About ``texts`` different texts of each language are drawn by hash, and from
+    each some windows at places drawn alike; copies count once.  Without labels
+    there is no network.
     """
     known = docs.where(F.col(lang_col).isNotNull() & F.col(text_col).rlike(r"\p{L}"))
-    sizes = {r[0]: r[1] for r in known.groupBy(lang_col).count().collect()}
+    sizes = {r[0]: r[1] for r in known.groupBy(lang_col).agg(F.approx_count_distinct(text_col)).collect()}
     languages = sorted(sizes)
     if not languages:
         return [], None
     size = F.element_at(F.create_map(*[F.lit(x) for pair in sizes.items() for x in pair]), F.col(lang_col))
     draw = F.pmod(F.xxhash64(text_col, F.lit("sample")), F.lit(1_000_000_007)) / 1_000_000_007
     place = F.pmod(F.xxhash64(text_col, F.lit("place")), F.greatest(F.lit(1), F.length(text_col) - 3 * WINDOW)) + 1
-    drawn = known.where(draw * size < texts).select(lang_col, F.substring(text_col, place, F.lit(3 * WINDOW)))
+    drawn = known.where(draw * size < texts).select(lang_col, F.substring(text_col, place, F.lit(3 * WINDOW))).distinct()
     rows = sorted(tuple(r) for r in drawn.collect())
     windows, first, used = cut_windows([text.encode("utf-8", "replace") for _, text in rows])
     counts = np.diff(np.concatenate([first, [len(windows)]]))

@@ -141,13 +141,14 @@ def fit_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text
     """A field learned from about ``texts`` labelled documents, drawn by hash; none without labels.
 
     ``labels`` has the documents' ids and ``quality``, 1 for good and 0 for bad.
+    Rows that share an id count once.
     """
     known = labels.where(F.col("quality").isNotNull() & F.col(id_col).isNotNull()).select(id_col, "quality")
     total = known.count()
     draw = F.pmod(F.xxhash64(id_col, F.lit("sample")), F.lit(1_000_000_007)) / 1_000_000_007
     short = docs.where(F.length(text_col) <= SAMPLE_CHARS).select(id_col, F.col(text_col).alias("sampled_text"))
-    rows = known.where(draw * total < texts).join(short, id_col).select("sampled_text", "quality").collect()
-    rows = sorted((r[0], r[1]) for r in rows)
+    drawn = known.where(draw * total < texts).join(short, id_col).groupBy(id_col)
+    rows = sorted(tuple(r[1]) for r in drawn.agg(F.min(F.struct("sampled_text", "quality"))).collect())
     return fit([t for t, _ in rows], np.array([q for _, q in rows])) if rows else None
 
 
