@@ -172,6 +172,21 @@ def previous_values(
     return out.drop("__prev", "__carry", _BUCKET)
 
 
+def latest_value(df: DataFrame, order: Sequence[str], value: Column, by: Sequence[str] = (), name: str = "latest") -> DataFrame:
+    """The latest non-missing ``value`` up to each row of the group, itself included, under an ascending order."""
+    bucketed, n_buckets = with_order_buckets(df.withColumn("__v", value), order)
+    within = Window.partitionBy(*by, _BUCKET).orderBy(*sort_columns(order))
+    latest = F.last("__v", ignorenulls=True).over(within.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    if n_buckets > 1:
+        ends = bucketed.where(F.col("__v").isNotNull()).groupBy(*by, _BUCKET).agg(F.max_by("__v", F.struct(*order)).alias("__end"))
+        ends = null_safe_join(bucketed.select(*by, _BUCKET).distinct(), ends, [*by, _BUCKET], "left")
+        earlier = Window.partitionBy(*by).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+        carry = ends.select(*by, _BUCKET, F.last("__end", ignorenulls=True).over(earlier).alias("__carry"))
+        bucketed = null_safe_join(bucketed, carry, [*by, _BUCKET])
+        latest = F.coalesce(latest, F.col("__carry"))
+    return bucketed.withColumn(name, latest).drop("__v", "__carry", _BUCKET)
+
+
 def values_at_ranks(df: DataFrame, key: str, ranks: Sequence[int], n_rows: int | None = None) -> list:
     """Values of a unique, non-missing numeric key at 0-based ranks of its ascending order.
 

@@ -7,7 +7,7 @@ Two readers cover two kinds of input:
   records).  All files must share one header layout.
 * ``csv_lines`` + ``parse_csv_lines`` handle folders whose files disagree on
   column order or carry a blank index column: every physical line is read
-  with its file and line number, records are rebuilt from quote parity, fields
+  with its file and line number, records are rebuilt from open quotes, fields
   are split with a regular expression, and columns are matched by header
   name, never by position.  Everything runs as Spark SQL expressions and
   windows partitioned by file, so files are parsed in parallel.
@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessera.operators.ordering import ordered_index, running_sums
+from tessera.operators.ordering import latest_value, ordered_index, running_sums
 from tessera.session import materialize
 
 # The missing-value tokens recognised by default, as in common data-frame
@@ -152,18 +152,33 @@ def numbered_lines(read: DataFrame) -> DataFrame:
 _FIELD = '(?:^|(?<=,))("(?:[^"]++|"")*+"|[^,]*+)'
 
 
+# Whether a line ends inside a quoted field, when it starts outside of one and
+# when it starts inside.  A quote opens a field only as its first character.
+_QUOTED = '(?:[^"]++|"")*+'
+_ENDS_QUOTED = rf'(?:(?:"{_QUOTED}"[^,]*+|[^",][^,]*+|),)*+"{_QUOTED}\z'
+_OPENS = "^" + _ENDS_QUOTED
+_STAYS_OPEN = rf'^{_QUOTED}(?:\z|"[^,]*+,{_ENDS_QUOTED})'
+
+
 def records_from_lines(lines: DataFrame) -> DataFrame:
     """Group physical lines into CSV records: (file_name, record_index, record).
 
-    A record ends at a line where the running count of quote characters in
-    the file is even; record_index 0 is the header.  Both running counts are
-    computed in order buckets per file, so a large file is not one task.
+    A record ends at a line that does not end inside a quoted field;
+    record_index 0 is the header.  Some lines end alike wherever they start,
+    some keep what was before, and some turn it round: the state after a line
+    is that of the latest line of the first kind, turned as often as there are
+    lines of the third kind since.  All of it is computed in order buckets per
+    file, so a large file is not one task.
     """
-    quotes = F.length("line") - F.length(F.regexp_replace("line", '"', ""))
-    marked = running_sums(lines.withColumn("__q", quotes), ["line_no"], {"__quotes": "__q"}, by=["file_name"])
+    after_outside, after_inside = F.col("line").rlike(_OPENS).cast("int"), F.col("line").rlike(_STAYS_OPEN).cast("int")
+    marked = lines.withColumn("__sure", F.when(after_outside == after_inside, after_outside))
+    turns = (after_outside > after_inside).cast("int")
+    marked = running_sums(marked, ["line_no"], {"__turns": turns}, by=["file_name"])
+    marked = latest_value(marked, ["line_no"], F.col("__sure") + F.col("__turns"), by=["file_name"], name="__base")
+    marked = marked.withColumn("__open", (F.coalesce("__base", F.lit(0)) + F.col("__turns")) % 2 == 1)
     # An empty line within quotes belongs to a field; any other is no record.
-    marked = marked.where((F.col("line") != "") | (F.col("__quotes") % 2 == 1))
-    ends = ((F.col("__quotes") % 2) == 0).cast("int")
+    marked = marked.where((F.col("line") != "") | F.col("__open"))
+    ends = (~F.col("__open")).cast("int")
     marked = running_sums(
         marked.withColumn("__end", ends), ["line_no"], {"record_index": "__end"}, by=["file_name"], inclusive=False
     ).withColumn("record_index", F.col("record_index").cast("bigint"))

@@ -101,3 +101,14 @@ def test_read_csv_keeps_empty_strings_apart_from_missing(spark):
     csv_files.write_csv(df, os.path.join(folder, "out"))
     back = csv_files.read_csv(spark, os.path.join(folder, "out"), schema="id bigint, s string, t string", multiline=True)
     assert sorted(tuple(r) for r in back.collect()) == sorted(rows, key=lambda r: r[0])
+
+
+def test_quotes_inside_plain_fields_do_not_join_records(spark):
+    # Made-up lines: inch marks in plain fields, quoted line breaks and doubled quotes, in many order buckets.
+    kinds = ['7" disc,plain', '"said ""yes"", twice",b', '"line one\n\nline, two",c', ',""', '12",3"', '"a\n""\nb","c"']
+    text = "x,y\n" + "\n".join(kinds[i * i % 7 % 6] for i in range(700))
+    rows = [("f.csv", n, line) for n, line in enumerate(text.split("\n"), start=1)]
+    lines = spark.createDataFrame(rows, "file_name string, line_no long, line string")
+    got = {r.record_no: r.fields for r in csv_files.parse_csv_lines(lines).collect()}
+    expected = list(csv.reader(io.StringIO(text)))[1:]
+    assert [got[n] for n in range(1, len(got) + 1)] == expected
