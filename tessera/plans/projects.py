@@ -10,6 +10,7 @@ in test (v = floor(0.1 N)).
 from __future__ import annotations
 
 import hashlib
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -622,6 +623,40 @@ def full_feature_model(spark: SparkSession, base_dir: str) -> DataFrame:
     return scored
 
 
+def feature_set_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Validation and test AUC of the outcome model on each family of engineered features.
+
+    Every family is added to the base features, and ``kbest`` has only the six
+    best of those.  The best validation AUC marks the family to keep; ties go
+    to the first name.
+    """
+    from tessera.operators.modeling import anova_f_scores, predict_probability, select_k_best
+
+    table = feature_table(spark, base_dir)
+    ranked = select_k_best(anova_f_scores(table.where(F.col("split") == "train"), FEATURES, LABEL))
+    families = {
+        "activity": [*FEATURES, "count_7_days", "hours_since_prev", "interaction_code"],
+        "base": FEATURES,
+        "catboost": [*FEATURES, *[f"{c}_cb" for c in CATEGORICAL]],
+        "count": [*FEATURES, *[f"{c}_count" for c in CATEGORICAL]],
+        "kbest": [r["feature"] for r in ranked.where("selected").collect()],
+        "target": [*FEATURES, *[f"{c}_target" for c in CATEGORICAL]],
+    }
+
+    def measure(features: list[str]) -> dict[str, float | None]:
+        model, rounds, _ = _fit_outcome_model(table, features)
+        held_out = table.where(F.col("split") != "train")
+        scored = predict_probability(model, held_out, features, ["split", LABEL], rounds)
+        return {r["split"]: r["auc"] for r in roc_auc(scored, LABEL, "probability", by=["split"]).collect()}
+
+    # The models do not depend on each other, so their jobs share the cluster.
+    with ThreadPoolExecutor(len(families)) as pool:
+        aucs = dict(zip(families, pool.map(measure, families.values())))
+    best = max(families, key=lambda name: -1.0 if aucs[name]["valid"] is None else aucs[name]["valid"])
+    rows = [(name, len(f), aucs[name]["valid"], aucs[name]["test"], name == best) for name, f in families.items()]
+    return spark.createDataFrame(rows, "feature_set string, n_features int, valid_auc double, test_auc double, best boolean")
+
+
 def score_live(spark: SparkSession, base_dir: str) -> DataFrame:
     """Score live projects with the latest saved outcome model and its own code lookups (unseen values coded -1).
 
