@@ -47,6 +47,20 @@ def test_language_of_odd_texts(spark):
         assert all(r.lang in ("en", "de") for r in rows[4:]) or docs is not labelled
 
 
+def test_copies_neither_fill_nor_empty_the_samples(spark, monkeypatch):
+    # Made-up corpus: one German text makes up most rows, and one document's row is repeated.
+    rows = [(k, f"der Hund {k} und die Katze schlafen", "de") for k in range(40)] + [(99, "immer gleich", "de")] * 3_000
+    rows += [(100 + k, f"the dog {k} and the cat are asleep", "en") for k in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    languages, network = L.fit_languages(docs, texts=60)
+    found = L.classify([b"die Katze und der Hund schlafen", b"the cat and the dog are asleep"], network)
+    assert [languages[k] for k in found.argmax(axis=1)] == ["de", "en"]
+    sampled = []
+    monkeypatch.setattr(Q, "fit", lambda texts, good: sampled.extend(texts))
+    Q.fit_quality(docs, docs.select("doc_id", F.lit(1).alias("quality")).distinct())
+    assert len(sampled) == 81
+
+
 def test_quality_of_held_out_documents(spark, medium_dir):
     labels = spark.read.parquet(f"{medium_dir}/labels.parquet")
     found = Q.document_quality(spark, medium_dir)
