@@ -178,7 +178,8 @@ def email(text: str, key: bytes) -> str | None:
 
 _EMAIL_START = re.compile(r"[A-Za-z0-9._%+-]+\Z")
 _EMAIL_END = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}", re.ASCII)
-_ACCOUNT = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])")
+_ACCOUNT_START = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}")
+_ACCOUNT = re.compile(r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])")
 _NUMBER_START = re.compile(r"(?<![\w+])(?:\+|\()?[0-9]")
 # Tried in turn where a number starts; the first that matches and is valid counts.
 NUMBERS = [
@@ -186,14 +187,43 @@ NUMBERS = [
     ("date", date, re.compile(r"(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{1,2}([./])[0-9]{1,2}\1[0-9]{4})(?![\w-])")),
     ("security", security_number, re.compile(r"[0-9]{3}-[0-9]{2}-[0-9]{4}(?![\w-])")),
     ("card", card, re.compile(r"[0-9](?:[ -]?[0-9]){12,18}(?!\w)")),
-    (
-        "phone",
-        phone,
-        re.compile(
-            r"(?:\+[0-9]{1,3}[ .-]?)?\(?[2-9][0-9]{2}\)?[ .-]?[0-9]{3}[ .-][0-9]{4}(?!\w)|\+[0-9]{1,3}(?:[ .-]?\(?[0-9]{2,4}\)?){2,4}(?!\w)"
-        ),
-    ),
+    ("phone", phone, re.compile(r"(?:\+[0-9]{1,3}[ .-]?)?\(?[2-9][0-9]{2}\)?[ .-]?[0-9]{3}[ .-][0-9]{4}(?!\w)")),
+    ("phone", phone, re.compile(r"\+[0-9]{1,3}(?:[ .-]?\(?[0-9]{2,4}\)?){2,4}(?!\w)")),
 ]
+# Digits of a number by how it starts: cards by network, phones by country code (which is not counted).
+CARD_DIGITS = dict.fromkeys(["2", "35", "4", "51", "52", "53", "54", "55", "60", "64", "65"], 16)
+CARD_DIGITS |= {"30": 14, "36": 14, "38": 14, "34": 15, "37": 15}
+PHONE_DIGITS = {"1": 10}
+_SEPARATOR = re.compile(r"(?<=[0-9A-Z)])[ .-]")
+_GOES_ON = re.compile(r"[./-][0-9]")
+_LONE_DIGITS = re.compile(r"(?<![0-9])[0-9]{1,2}(?![0-9])")
+
+
+def _usual_end(kind: str, number: str) -> bool:
+    """Whether a card or phone number has just the digits that its network or country gives it."""
+    if kind == "card":
+        digits = re.sub(r"\D", "", number)
+        return len(digits) in (CARD_DIGITS.get(digits[0]), CARD_DIGITS.get(digits[:2]))
+    code, *groups = re.findall(r"[0-9]+", number)
+    return sum(map(len, groups)) == PHONE_DIGITS.get(code)
+
+
+def _ends(kind: str, pattern: re.Pattern, match: re.Match) -> list[int]:
+    """Where a number can end if its match may have run on into the next number, likeliest end first.
+
+    An end that gives the usual count of digits comes first, then ends that
+    don't cut a date or address in two, then longer matches.
+    """
+    text, (start, end) = match.string, match.span()
+    ends = [end]
+    for separator in _SEPARATOR.finditer(text, start, end):
+        at = separator.start()
+        # Rows of small numbers would often have a right check digit at one of many ends.
+        if pattern.fullmatch(text, start, at) and not (kind == "card" and _LONE_DIGITS.search(text, start, at)):
+            ends.append(at)
+    if len(ends) == 1 or kind == "account":
+        return sorted(ends, reverse=True)
+    return sorted(ends, key=lambda e: (not _usual_end(kind, text[start:e]), bool(_GOES_ON.match(text, e)), -e))
 
 
 def _emails(text: str) -> Iterator[tuple[int, int]]:
@@ -209,15 +239,21 @@ def _emails(text: str) -> Iterator[tuple[int, int]]:
 
 
 def find_personal(text: str) -> Iterator[tuple[int, int, str, Callable[[str, bytes], str | None]]]:
-    """Candidate places of personal data: start, end, kind and pseudonym function."""
+    """Candidate places of personal data: start, end, kind and pseudonym function.
+
+    Of those with the same start, the first that is valid counts.
+    """
     for start, end in _emails(text):
         yield start, end, "email", email
-    for match in _ACCOUNT.finditer(text):
-        yield match.start(), match.end(), "account", account
+    for begin in _ACCOUNT_START.finditer(text):
+        if match := _ACCOUNT.match(text, begin.start()):
+            for end in _ends("account", _ACCOUNT, match):
+                yield match.start(), end, "account", account
     for begin in _NUMBER_START.finditer(text):
         for kind, function, pattern in NUMBERS:
             if match := pattern.match(text, begin.start()):
-                yield match.start(), match.end(), kind, function
+                for end in _ends(kind, pattern, match) if kind in ("card", "phone") else [match.end()]:
+                    yield match.start(), end, kind, function
 
 
 def pseudonymize(text: str, key: bytes) -> tuple[str, int]:

@@ -43,6 +43,33 @@ def test_formats_stay(text):
     assert count == 1 and again != f"{new} again"  # the new value is valid, too
 
 
+ADDRESSES = ["190.137.223.204", "97.51.17.173"]
+
+
+@pytest.mark.parametrize("after", ["123", "1234", "12/27", "12/2027", "2021-02-28", "31.12.1999", "4111111111111111", *ADDRESSES])
+@pytest.mark.parametrize(
+    "number", [*CARDS, "+1 (017) 555-7713", "+1 (988) 555-2485", "BE68 5390 0754 7034", "BE68539007547034", "GB82 WEST 1234 5698 7654 32"]
+)
+def test_a_number_behind_changes_nothing(number, after):
+    apart = [P.pseudonymize(t, KEY) for t in (number, after)]
+    assert apart[0][1] == 1
+    assert P.pseudonymize(f"{number} {after}", KEY) == (f"{apart[0][0]} {apart[1][0]}", 1 + apart[1][1])
+
+
+def test_cards_before_other_numbers_stay_linked():
+    for k in range(300):
+        body = f"4{k:014d}"
+        number = body + str(-P._luhn(body + "0") % 10)
+        new = P.card(number, KEY)
+        assert all(P.pseudonymize(f"{number} {after}", KEY)[0].startswith(new + " ") for after in ("123", "12/27", ADDRESSES[0]))
+
+
+def test_accounts_in_a_row():
+    number = "BE68 5390 0754 7034"
+    new = P.pseudonymize(number, KEY)[0]
+    assert P.pseudonymize(f"{number} {number} PAID", KEY) == (f"{new} {new} PAID", 2)
+
+
 @pytest.mark.parametrize(
     "text",
     ["4111111111111112", "2021-02-30", "99.99.9999", "300.1.2.3", "version 1.2.3", "000-12-3456", "GB00 WEST 1234 5698 7654 32",
