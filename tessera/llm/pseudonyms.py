@@ -188,12 +188,12 @@ NUMBERS = [
     ("security", security_number, re.compile(r"[0-9]{3}-[0-9]{2}-[0-9]{4}(?![\w-])")),
     ("card", card, re.compile(r"[0-9](?:[ -]?[0-9]){12,18}(?!\w)")),
     ("phone", phone, re.compile(r"(?:\+[0-9]{1,3}[ .-]?)?\(?[2-9][0-9]{2}\)?[ .-]?[0-9]{3}[ .-][0-9]{4}(?!\w)")),
-    ("phone", phone, re.compile(r"\+[0-9]{1,3}(?:[ .-]?\(?[0-9]{2,4}\)?){2,4}(?!\w)")),
+    ("phone", phone, re.compile(r"\+[0-9]{1,15}(?:(?=[ .()-])\)?[ .-]?\(?[0-9]{1,12}){0,6}(?!\w)")),
 ]
 # Digits of a number by how it starts: cards by network, phones by country code (which is not counted).
 CARD_DIGITS = dict.fromkeys(["2", "35", "4", "51", "52", "53", "54", "55", "60", "64", "65"], 16)
 CARD_DIGITS |= {"30": 14, "36": 14, "38": 14, "34": 15, "37": 15}
-PHONE_DIGITS = {"1": 10}
+PHONE_DIGITS = dict.fromkeys(["1", "7", "44", "91"], 10) | dict.fromkeys(["31", "33", "34", "41", "48", "61"], 9)
 _SEPARATOR = re.compile(r"(?<=[0-9A-Z)])[ .-]")
 _GOES_ON = re.compile(r"[./-][0-9]")
 _LONE_DIGITS = re.compile(r"(?<![0-9])[0-9]{1,2}(?![0-9])")

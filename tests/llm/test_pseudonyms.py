@@ -31,7 +31,8 @@ def test_cards():
 @pytest.mark.parametrize(
     "text",
     ["2021-02-28", "31.12.1999", "1.2.2003", "12/31/1999", "31/12/1999", "10.20.30.40", "+1 (988) 555-2485", "(212) 555-0100",
-     "+49 30 1234567", "123-45-6789", "GB82 WEST 1234 5698 7654 32", "DE89370400440532013000", "jo.doe-7@mail.example.org"],
+     "+49 30 1234567", "+33 6 12 34 56 78", "+33 1 23 45 67 89", "+33 (0)6 12 34 56 78", "+4930 1234567", "+33612345678",
+     "123-45-6789", "GB82 WEST 1234 5698 7654 32", "DE89370400440532013000", "jo.doe-7@mail.example.org"],
 )
 def test_formats_stay(text):
     new, count = P.pseudonymize(f"At {text}, they said.", KEY)
@@ -48,7 +49,9 @@ ADDRESSES = ["190.137.223.204", "97.51.17.173"]
 
 @pytest.mark.parametrize("after", ["123", "1234", "12/27", "12/2027", "2021-02-28", "31.12.1999", "4111111111111111", *ADDRESSES])
 @pytest.mark.parametrize(
-    "number", [*CARDS, "+1 (017) 555-7713", "+1 (988) 555-2485", "BE68 5390 0754 7034", "BE68539007547034", "GB82 WEST 1234 5698 7654 32"]
+    "number",
+    [*CARDS, "+1 (017) 555-7713", "+1 (988) 555-2485", "+33 6 12 34 56 78", "BE68 5390 0754 7034", "BE68539007547034",
+     "GB82 WEST 1234 5698 7654 32"],
 )
 def test_a_number_behind_changes_nothing(number, after):
     apart = [P.pseudonymize(t, KEY) for t in (number, after)]
@@ -102,6 +105,7 @@ def test_documents(spark, odd_dir):
 
 def test_odd_texts(spark):
     rows = [(None, "a"), ("", "b"), ("9" * 300_000, "c"), ("@" * 100_000, "d"), ("1." * 100_000, "e"), ("AB12 " * 50_000, "f")]
+    rows.append(("+" + "1" * 30 + " +1 2 3 4" * 30_000, "g"))
     docs = spark.createDataFrame(rows, "text string, n_replaced string")
     out = P.replace_personal_data(docs)
     assert [(r.text, r.n_replaced) for r in out.collect()] == [(t, 0) for t, _ in rows]
