@@ -20,7 +20,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-_DROPPED = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|head)\b.*?(?:</\1\s*>|\Z)", re.S | re.I)
+_HIDDEN = r"<!--.*?(?:-->|\Z)|<(?P<{0}>script|style|noscript|template)\b.*?(?:</(?P={0})\s*>|\Z)"
+# A title without an end tag ends at the next tag.
+_HEAD_TITLE = r"<title\b[^<>]*>(?:(?:(?!<(?:body|/?head|title)\b).)*?</title\s*>|[^<]*)"
+# Pages may leave </head> out: a head ends at the first text or element that cannot stand in it.
+_HEAD = (
+    rf"<head\b[^<>]*>(?:\s+|{_HIDDEN.format('inner')}|{_HEAD_TITLE}|<[!?][^<>]*>|</(?!head\b)[a-z][^<>]*>"
+    r"""|<(?:meta|link|base|basefont|bgsound)\b(?:"[^"]*"|'[^']*'|[^"'>])*+>)*+"""
+)
+_DROPPED = re.compile(f"{_HIDDEN.format('outer')}|{_HEAD}", re.S | re.I)
 _BREAK = re.compile(
     r"</?(?:address|article|aside|blockquote|br|dd|div|dl|dt|figure|footer|form|h[1-6]|header|hr|li|main|nav|ol|p|pre"
     r"|section|table|td|th|tr|ul)\b[^<>]*>",

@@ -7,6 +7,8 @@ import glob
 import hashlib
 import json
 
+import pytest
+
 from tessera.llm import web_archive as W
 
 PAGE = (
@@ -35,15 +37,31 @@ def test_records_refer_to_their_source():
     assert found["source"]["warc-target-uri"] == "http://a.org/"
 
 
+@pytest.mark.parametrize(
+    "head",
+    ["<head><title>T</title>", "<HEAD lang=en>\n<meta name=a content='x > y'><title>T", "<head><title>T</title></head>", "<head><title>T</title><body>",
+     "<head><!-- <p> --><title>T</title><link rel=a href=b><script>'</head><p>no'</script><style>p{}</style></head><body>"],
+)
+def test_pages_may_leave_out_the_end_of_the_head(head):
+    metadata, conversion = W.derive(response(f"<html>{head}<p>Hello <a href=/x>you</a>".encode()))
+    assert conversion["record"].split("\r\n\r\n", 1)[1] == "Hello you"
+    found = json.loads(metadata["record"].split("\r\n\r\n", 1)[1])
+    assert found["title"] == "T" and found["links"] == ["/x"]
+
+
+def test_text_ends_the_head():
+    assert W.page_text("<head><title>T</title>Hello<br>you") == "Hello\nyou"
+
+
 def test_odd_sources(spark):
     deep = b"<div><script>" * 100_000
-    rows = [None, b"", b"junk", response(kind="request"), response(length=10**9), response(b""), response(deep), response(b"\xff\xfe"), response()]
+    rows = [None, b"", b"junk", response(kind="request"), response(length=10**9), response(b""), response(deep), response(b"<head><title>" * 100_000), response(b"\xff\xfe"), response()]
     frame = spark.createDataFrame([(k, r, "own") for k, r in enumerate(rows)], "id long, record binary, problem string")
     found = {}
     for r in W.derived_records(frame).collect():
         found.setdefault(r.id, []).append(r.problem)
     assert [found[k] for k in range(5)] == [["not a WARC record"]] * 3 + [["not a response"], ["cut short"]]
-    assert all(found[k] == [None, None] for k in range(5, 9))
+    assert all(found[k] == [None, None] for k in range(5, 10))
     assert W.derived_records(frame.limit(0)).count() == 0
 
 
