@@ -8,11 +8,14 @@ page's title and links, and a ``conversion`` record with the page's text.
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import html
+import io
 import json
 import re
 import uuid
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -39,6 +42,7 @@ _TITLE = re.compile(r"<title\b[^<>]*>([^<]*)", re.I)
 _LINK = re.compile(r"""<a\b[^<>]*?\bhref\s*=\s*(?:"([^"<>]*)"|'([^'<>]*)'|([^\s"'<>]+))""", re.I)
 _CHARSET = re.compile(r"charset\s*=\s*[\"']?([\w.:-]+)", re.I)
 _SPACE = re.compile(r"[^\S\n]+")
+_CHUNK_SIZE = re.compile(rb"([0-9A-Fa-f]{1,16})[ \t]*(?:;[^\r\n]*)?\r?(?:\n|\Z)")
 
 RECORD_FIELDS = "record_type string, record_id string, refers_to string, target_uri string, record string, problem string"
 
@@ -76,6 +80,57 @@ def page_text(page: str) -> str:
     return "\n".join(line for line in lines if line)
 
 
+def join_chunks(data: bytes) -> bytes:
+    """The body that was sent in chunks; data that is not in chunks stays."""
+    parts, at = [], 0
+    while at < len(data):
+        size = _CHUNK_SIZE.match(data, at)
+        if not size:
+            return data
+        if not (length := int(size[1], 16)):
+            break
+        at = size.end() + length
+        parts.append(data[size.end() : at])
+        at += 2 if data.startswith(b"\r\n", at) else data.startswith(b"\n", at)
+    return b"".join(parts)
+
+
+def unzip(data: bytes) -> bytes:
+    """What gzip data holds, up to where it is cut short or damaged; other data stays."""
+    if not data.startswith(b"\x1f\x8b"):
+        return data
+    parts, source = [], gzip.GzipFile(fileobj=io.BytesIO(data))
+    try:
+        while part := source.read1(1 << 16):
+            parts.append(part)
+    except (EOFError, OSError, zlib.error):
+        pass
+    return b"".join(parts)
+
+
+def inflate(data: bytes) -> bytes:
+    """What deflated data holds, with or without a zlib header; other data stays."""
+    for form in (zlib.MAX_WBITS, -zlib.MAX_WBITS):
+        try:
+            return zlib.decompressobj(form).decompress(data)
+        except zlib.error:
+            continue
+    return data
+
+
+# Crawlers often store a body already decoded under its old headers, so each of these leaves plain data as it is.
+CODINGS = {"chunked": join_chunks, "gzip": unzip, "x-gzip": unzip, "deflate": inflate, "identity": bytes}
+
+
+def undo_codings(data: bytes, field: str) -> tuple[bytes, str | None]:
+    """The data without the codings that a header field lists, and the first that is unknown."""
+    for name in reversed([n.strip().lower() for n in field.split(",") if n.strip()]):
+        if name not in CODINGS:
+            return data, name
+        data = CODINGS[name](data)
+    return data, None
+
+
 def decode_payload(payload: bytes, content_type: str) -> str:
     named = _CHARSET.search(content_type) or _CHARSET.search(payload[:1024].decode("latin-1"))
     try:
@@ -110,7 +165,11 @@ def _record(kind: str, source: dict[str, str], content_type: str, block: str) ->
 
 
 def derive(record: bytes | None) -> list[dict[str, str | None]]:
-    """The two records derived from a response record, or one row that tells why there are none."""
+    """The two records derived from a response record, or one row that tells why there are none.
+
+    If the page has an unknown coding, such a row replaces the conversion record
+    and the metadata record has no title or links.
+    """
     head, block = split_block(record or b"")
     version, source = parse_headers(head)
     length = source.get("content-length", "")
@@ -123,28 +182,31 @@ def derive(record: bytes | None) -> list[dict[str, str | None]]:
         problem = "no record id"
     elif not length.isdigit() or int(length) > len(block):
         problem = "cut short"
+    names = ("record_type", "record_id", "target_uri", "record")
     if problem:
-        names = ("record_type", "record_id", "target_uri", "record")
         return [dict.fromkeys(names) | {"refers_to": source.get("warc-record-id"), "problem": problem}]
     block = block[: int(length)]
     http_head, payload = split_block(block)
     status, http_fields = parse_headers(http_head)
-    page = decode_payload(payload, http_fields.get("content-type", ""))
+    body, unknown = undo_codings(payload, http_fields.get("transfer-encoding", ""))
+    content, unknown = (body, unknown) if unknown else undo_codings(body, http_fields.get("content-encoding", ""))
+    page = "" if unknown else decode_payload(content, http_fields.get("content-type", ""))
     title = _TITLE.search(page)
     links = [html.unescape(a or b or c) for a, b, c in _LINK.findall(_DROPPED.sub(" ", page))]
+    digest = source.get("warc-payload-digest")
     metadata = {
         "source": source,
         "block_digest_holds": digest_holds(source.get("warc-block-digest"), block),
-        "payload_digest_holds": digest_holds(source.get("warc-payload-digest"), payload),
+        "payload_digest_holds": digest_holds(digest, payload) or digest_holds(digest, body),
         "status": status,
         "http": http_fields,
         "title": html.unescape(title[1]).strip() if title else None,
         "links": links,
     }
-    return [
-        _record("metadata", source, "application/json", json.dumps(metadata, ensure_ascii=False)),
-        _record("conversion", source, "text/plain; charset=utf-8", page_text(page)),
-    ]
+    described = _record("metadata", source, "application/json", json.dumps(metadata, ensure_ascii=False))
+    if unknown:
+        return [described, dict.fromkeys(names) | {"refers_to": source["warc-record-id"], "problem": f"unknown coding {unknown}"}]
+    return [described, _record("conversion", source, "text/plain; charset=utf-8", page_text(page))]
 
 
 def derived_records(responses: DataFrame, record_col: str = "record") -> DataFrame:
@@ -152,8 +214,8 @@ def derived_records(responses: DataFrame, record_col: str = "record") -> DataFra
 
     Columns: the type, id, source id (``refers_to``) and address of the new
     record, the ``record`` itself without its closing line ends, and a
-    ``problem`` instead where the source is null, is not a response or is cut
-    short.  Other columns of ``responses`` come first, unless a name clashes.
+    ``problem`` instead where the source is null, is not a response, is cut
+    short or has a page in an unknown coding.  Other columns of ``responses`` come first, unless a name clashes.
     Record ids follow from the source's id, so a second run gives the same.
     """
 

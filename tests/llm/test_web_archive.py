@@ -6,6 +6,7 @@ import gzip
 import glob
 import hashlib
 import json
+import zlib
 
 import pytest
 
@@ -17,8 +18,8 @@ PAGE = (
 ).encode()
 
 
-def response(payload=PAGE, record_id="<urn:uuid:1>", kind="response", extra=b"", length=None):
-    http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nX-Two: a\r\nX-Two: b\r\n\r\n" + payload
+def response(payload=PAGE, record_id="<urn:uuid:1>", kind="response", extra=b"", length=None, fields=b""):
+    http = b"HTTP/1.1 200 OK\r\n" + fields + b"Content-Type: text/html; charset=utf-8\r\nX-Two: a\r\nX-Two: b\r\n\r\n" + payload
     head = f"WARC/1.1\r\nWARC-Type: {kind}\r\nWARC-Record-ID: {record_id}\r\nWARC-Target-URI: http://a.org/\r\n"
     head += f"WARC-Payload-Digest: sha1:{hashlib.sha1(payload).hexdigest()}\r\nContent-Length: {len(http) if length is None else length}\r\n\r\n"
     return head.encode() + http + b"\r\n\r\n" + extra
@@ -53,6 +54,42 @@ def test_text_ends_the_head():
     assert W.page_text("<head><title>T</title>Hello<br>you") == "Hello\nyou"
 
 
+def chunked(data, size=50):
+    pieces = [data[k : k + size] for k in range(0, len(data), size)]
+    return b"".join(b"%x;a=b\r\n%s\r\n" % (len(p), p) for p in pieces) + b"0\r\n\r\n"
+
+
+RAW = zlib.compressobj(wbits=-15)
+RAW_DEFLATED = RAW.compress(PAGE) + RAW.flush()
+
+
+@pytest.mark.parametrize(
+    "fields, payload",
+    [
+        (b"Content-Encoding: gzip\r\n", gzip.compress(PAGE)),
+        (b"Content-Encoding: GZIP\r\n", gzip.compress(PAGE[:99]) + gzip.compress(PAGE[99:])),
+        (b"Content-Encoding: gzip\r\n", gzip.compress(PAGE)[:-8]),
+        (b"Content-Encoding: deflate\r\n", zlib.compress(PAGE)),
+        (b"Content-Encoding: deflate\r\n", RAW_DEFLATED),
+        (b"Transfer-Encoding: chunked\r\n", chunked(PAGE)),
+        (b"Transfer-Encoding: gzip, chunked\r\n", chunked(gzip.compress(PAGE))),
+        (b"Transfer-Encoding: chunked\r\nContent-Encoding: gzip\r\n", chunked(gzip.compress(PAGE))),
+        (b"Transfer-Encoding: chunked\r\nContent-Encoding: gzip\r\n", PAGE),
+        (b"Content-Encoding: deflate\r\n", PAGE),
+    ],
+)
+def test_codings_are_undone(fields, payload):
+    metadata, conversion = W.derive(response(payload, fields=fields))
+    assert conversion["record"].split("\r\n\r\n", 1)[1] == W.page_text(PAGE.decode())
+    found = json.loads(metadata["record"].split("\r\n\r\n", 1)[1])
+    assert found["links"] == ["/x?a=1&b=2"] and found["payload_digest_holds"] is True
+
+
+def test_unknown_codings_are_reported():
+    metadata, other = W.derive(response(b"\x0b\x02", fields=b"Content-Encoding: br\r\n"))
+    assert metadata["record"] and other["record"] is None and other["problem"] == "unknown coding br"
+
+
 def test_odd_sources(spark):
     deep = b"<div><script>" * 100_000
     rows = [None, b"", b"junk", response(kind="request"), response(length=10**9), response(b""), response(deep), response(b"<head><title>" * 100_000), response(b"\xff\xfe"), response()]
