@@ -25,11 +25,22 @@ from tessera.sources.tables import load_table
 # benchmarks are matched in several blocks of this size.
 BLOCK_CHARS = 20_000_000
 _WORD = re.compile(r"\w+")
+# Letters of scripts without spaces between words: Thai, Lao, Burmese, Khmer, kana and Chinese characters.
+_UNSPACED = (
+    "\u0e01-\u0e3a\u0e40-\u0e4e\u0e81-\u0ecd\u0edc-\u0edf\u1000-\u103f\u1050-\u108f\u1780-\u17d3"
+    "\u3005-\u3007\u3041-\u3096\u309d-\u309f\u30a1-\u30fa\u30fc-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\uff66-\uff9f"
+    "\U00020000-\U0003ffff"
+)
+_UNSPACED_LETTER = re.compile(f"[{_UNSPACED}]")
+_WORD_OR_LETTER = re.compile(rf"[{_UNSPACED}]|[^\W{_UNSPACED}]+")
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
 def words_of(text: str | None) -> list[str]:
-    return _WORD.findall((text or "").lower())
+    """Words in lower case; in scripts without spaces every letter counts as a word."""
+    text = (text or "").lower()
+    unspaced = not text.isascii() and _UNSPACED_LETTER.search(text)
+    return (_WORD_OR_LETTER if unspaced else _WORD).findall(text)
 
 
 def window_hashes(ids: np.ndarray, width: int) -> np.ndarray:
@@ -72,11 +83,16 @@ class Benchmark:
         self.width = width
         self.vocabulary: dict[str, int] = {}
         self.ids, self.words = [], []
+        short: dict[int, dict[tuple[int, ...], list[int]]] = {}
         for item_id, text in items:
             words = [self.vocabulary.setdefault(w, len(self.vocabulary)) for w in words_of(text)]
             if len(words) >= width:
                 self.ids.append(item_id)
                 self.words.append(np.array(words, np.int64))
+            elif words:
+                short.setdefault(len(words), {}).setdefault(tuple(words), []).append(item_id)
+        # Items shorter than a window, by length: their hashes in order, and their ids by words.
+        self.short = {n: (np.sort(window_hashes(np.array([*known]).ravel(), n)[::n]), known) for n, known in short.items()}
         hashes = [window_hashes(w, width) for w in self.words]
         item = np.repeat(np.arange(len(hashes)), [len(h) for h in hashes])
         place = np.concatenate([np.arange(len(h)) for h in hashes] or [np.zeros(0, np.int64)])
@@ -88,6 +104,19 @@ class Benchmark:
         """Items of which at least this share of words is covered by tiles."""
         number = self.vocabulary.get
         doc = np.array([number(w, -1) for w in words_of(text)], np.int64)
+        return self._whole(doc) + self._tiled(doc, coverage)
+
+    def _whole(self, doc: np.ndarray) -> list[dict[str, float]]:
+        """Short items whose words all follow each other in the document."""
+        found = []
+        for n, (hashes, known) in self.short.items():
+            there = window_hashes(doc, n)
+            at = np.flatnonzero(hashes[np.searchsorted(hashes[:-1], there)] == there)
+            for words in sorted({tuple(doc[k : k + n].tolist()) for k in at}):
+                found += [{"item_id": i, "coverage": 1.0, "tiles": 1} for i in known.get(words, ())]
+        return found
+
+    def _tiled(self, doc: np.ndarray, coverage: float) -> list[dict[str, float]]:
         known = np.cumsum(np.concatenate([[0], doc >= 0]))
         at = np.flatnonzero(known[self.width :] - known[: -self.width] == self.width)
         if not len(at) or not len(self.hashes):
@@ -126,8 +155,11 @@ def leaked_items(text: Column, benchmark: DataFrame, width: int = 5, coverage: f
     """Array of the benchmark items (``item_id``, ``coverage``, ``tiles``) that a text column contains.
 
     ``benchmark`` has ``item_id`` and ``text``.  Case and punctuation don't
-    count.  Matches of fewer than ``width`` words are ignored, so items with
-    fewer words are never found.  Null and empty texts contain nothing.
+    count.  Matches of fewer than ``width`` words are ignored, but items with
+    fewer words are found where all their words follow each other.  So an item
+    of one word is found in every text with that word.  In scripts without
+    spaces, such as Chinese or Thai, each letter counts as a word.  Null and
+    empty texts contain nothing.
 
     The benchmark is read through the driver in blocks of ``BLOCK_CHARS``
     characters, each broadcast by itself.

@@ -63,10 +63,26 @@ def test_planted_passages(spark, monkeypatch):
     assert D.remove_leaks(docs.limit(0), items).count() == 0
 
 
+def test_short_items_are_found_whole():
+    items = [(1, "What is DNA?"), (2, "Who wrote Hamlet?"), (3, "what is dna"), (4, "Osmosis"), (5, "?"), (6, ITEM)]
+    known = D.Benchmark(items, 5)
+    found = lambda text: [(r["item_id"], r["coverage"], r["tiles"]) for r in known.leaks(text, 0.8)]
+    assert found("So, what is DNA? What is DNA!") == [(1, 1.0, 1), (3, 1.0, 1)]
+    assert found("What DNA is. Who wrote it? Hamlet") == found("") == found(None) == []
+    assert found("osmosis " + ITEM) == [(4, 1.0, 1), (6, 1.0, 1)]
+
+
+@pytest.mark.parametrize("item", ["中国的首都是哪里？", "日本で一番高い山は何ですか。", "เมืองหลวงของประเทศไทยคืออะไร", "水的化学式"])
+def test_scripts_without_spaces(item):
+    known = D.Benchmark([(1, item)], 5)
+    assert [r["item_id"] for r in known.leaks(f"前文{item}後文 and more", 0.8)] == [1]
+    assert known.leaks(item[:3] + " x " + item[-2:], 0.8) == []
+
+
 def test_documents_that_hold_a_whole_item_are_found(spark, medium_dir):
     items = [(r.item_id, r.text) for r in spark.read.parquet(f"{medium_dir}/benchmark.parquet").collect()]
     docs = spark.read.parquet(f"{medium_dir}/documents.parquet").collect()
-    want = {(d.doc_id, i) for d in docs for i, text in items if text in d.text and len(D.words_of(text)) >= 5}
+    want = {(d.doc_id, i) for d in docs for i, text in items if text in d.text}
     rows = D.benchmark_leaks(spark, medium_dir).collect()
     assert want and want <= {(r.doc_id, r.item_id) for r in rows}
     assert len(rows) == len({(r.doc_id, r.item_id) for r in rows})
