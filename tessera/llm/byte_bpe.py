@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from tessera.llm.texts import each_text
+from tessera.llm.texts import column, each_text
 from tessera.sources.tables import load_table
 
 # How the vocabulary's texts are cut before merging.
@@ -102,8 +102,8 @@ def load_ranks(folder: str | None = None, name: str = RANK_FILE) -> bytes:
 def add_tokens(docs: DataFrame, text_col: str = "text", folder: str | None = None) -> DataFrame:
     """The documents with ``n_tokens`` and packed ``ids``; columns of these names are replaced."""
     kept = [c for c in docs.columns if c.lower() not in ("n_tokens", "ids")]
-    tokens = tokenize(F.col(text_col), load_ranks(folder))
-    rows = docs.select(F.struct(*kept).alias("row"), tokens.alias("tokens"))
+    tokens = tokenize(column(text_col), load_ranks(folder))
+    rows = docs.select(F.struct(*map(column, kept)).alias("row"), tokens.alias("tokens"))
     return rows.select("row.*", "tokens.n_tokens", "tokens.ids")
 
 

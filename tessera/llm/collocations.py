@@ -23,8 +23,8 @@ from tessera.operators.ordering import top_k_per_group
 from tessera.session import materialize
 from tessera.sources.tables import load_table
 
-# Suffixes that a group holds at most, about 200 MB.
-GROUP_SIZE = 2_000_000
+# Suffixes that a group holds, about 50 MB.
+GROUP_SIZE = 500_000
 # Bits of a table that marks words by how often they occur, at most (16 MB).
 MARK_BITS = 1 << 27
 _PART_BITS = 1 << 15  # of one row of Spark's bitmap functions

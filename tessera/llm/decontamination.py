@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from tessera.llm.texts import each_text, free_name
+from tessera.llm.texts import column, each_text, free_name
+from tessera.session import materialize
 from tessera.sources.tables import load_table
 
 # Characters of benchmark text that are sent to the executors together; larger
@@ -151,49 +153,62 @@ class Benchmark:
         return found
 
 
-def leaked_items(text: Column, benchmark: DataFrame, width: int = 5, coverage: float = 0.8) -> Column:
+def benchmark_blocks(benchmark: DataFrame, chars: int = BLOCK_CHARS) -> list[DataFrame]:
+    """The items (``item_id``, ``text``) of a benchmark, in parts of about ``chars`` characters."""
+    items = benchmark.select(F.col("item_id").cast("long"), "text").where("text is not null")
+    blocks = -(-(items.agg(F.sum(F.length("text"))).first()[0] or 0) // chars) or 1
+    return [items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block) for block in range(blocks)]
+
+
+def leaked_items(text: Column, block: DataFrame, width: int = 5, coverage: float = 0.8) -> Column:
     """Array of the benchmark items (``item_id``, ``coverage``, ``tiles``) that a text column contains.
 
-    ``benchmark`` has ``item_id`` and ``text``.  Case and punctuation don't
+    ``block`` is one of the ``benchmark_blocks``; it is read through the driver.  Case and punctuation don't
     count.  Matches of fewer than ``width`` words are ignored, but items with
     fewer words are found where all their words follow each other.  So an item
     of one word is found in every text with that word.  In scripts without
     spaces, such as Chinese or Thai, each letter counts as a word.  Null and
     empty texts contain nothing.
-
-    The benchmark is read through the driver in blocks of ``BLOCK_CHARS``
-    characters, each broadcast by itself.
     """
-    spark = benchmark.sparkSession
-    items = benchmark.select(F.col("item_id").cast("long"), "text").where("text is not null")
-    chars = items.agg(F.sum(F.length("text"))).first()[0] or 0
-    blocks = -(-chars // BLOCK_CHARS) or 1
-
-    def against(block: int) -> Column:
-        part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
-        held = spark.sparkContext.broadcast(sorted((tuple(r) for r in part.collect()), key=repr))
+    held = block.sparkSession.sparkContext.broadcast(sorted((tuple(r) for r in block.collect()), key=repr))
 
-        @arrow_udf("array<struct<item_id: long, coverage: double, tiles: long>>")
-        def of_texts(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            known = Benchmark(held.value, width)
-            kind = pa.list_(pa.struct([("item_id", pa.int64()), ("coverage", pa.float64()), ("tiles", pa.int64())]))
-            for column in columns:
-                yield pa.array([known.leaks(t, coverage) for t in each_text(column)], kind)
+    @arrow_udf("array<struct<item_id: long, coverage: double, tiles: long>>")
+    def of_texts(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        known = Benchmark(held.value, width)
+        kind = pa.list_(pa.struct([("item_id", pa.int64()), ("coverage", pa.float64()), ("tiles", pa.int64())]))
+        for texts in columns:
+            yield pa.array([known.leaks(t, coverage) for t in each_text(texts)], kind)
 
-        return of_texts.asNondeterministic()(text)  # keeps a filter on the result from running it again
+    return of_texts.asNondeterministic()(text)  # keeps a filter on the result from running it again
 
-    return F.concat(*[against(block) for block in range(blocks)])
 
+def remove_leaks(
+    docs: DataFrame, benchmark: DataFrame, text_col: str = "text", width: int = 5, coverage: float = 0.8, block_chars: int = BLOCK_CHARS
+) -> DataFrame:
+    """The documents that contain no benchmark item; all columns stay as they are.
 
-def remove_leaks(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", width: int = 5, coverage: float = 0.8) -> DataFrame:
-    """The documents that contain no benchmark item; all columns stay as they are."""
+    Each further block of a large benchmark goes over the written documents that the one before left.
+    """
     leaked = free_name(docs.columns, "leaked")
-    rows = docs.withColumn(leaked, leaked_items(F.col(text_col), benchmark, width, coverage))
-    return rows.where(F.size(leaked) == 0).select(*docs.columns)
+    for n, block in enumerate(benchmark_blocks(benchmark, block_chars)):
+        docs = materialize(docs, "without_leaks") if n else docs
+        docs = docs.withColumn(leaked, leaked_items(column(text_col), block, width, coverage)).where(F.size(leaked) == 0).drop(leaked)
+    return docs
+
+
+def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", block_chars: int = BLOCK_CHARS) -> DataFrame:
+    """Every document's id with each item it contains: ``item_id``, ``coverage`` (share of its words) and ``tiles`` (matches).
+
+    A task compares its documents with one block of the benchmark.
+    """
+
+    def within(block: DataFrame) -> DataFrame:
+        leaked = leaked_items(column(text_col), block)
+        return docs.select(column(id_col), F.explode(leaked).alias("leak")).select(column(id_col), "leak.*")
+
+    return reduce(DataFrame.union, [within(block) for block in benchmark_blocks(benchmark, block_chars)])
 
 
 def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document and benchmark item it contains, with the share of the item covered and the number of matches."""
-    docs = load_table(spark, sf_dir, "documents").select("doc_id", "text")
-    leaked = leaked_items(F.col("text"), load_table(spark, sf_dir, "benchmark"))
-    return docs.select("doc_id", F.explode(leaked).alias("leak")).select("doc_id", "leak.*")
+    return find_leaks(load_table(spark, sf_dir, "documents"), load_table(spark, sf_dir, "benchmark"))

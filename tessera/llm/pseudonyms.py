@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from tessera.llm.texts import each_text, free_name
+from tessera.llm.texts import column, each_text, free_name
 from tessera.sources.tables import load_table
 
 # The session's secret key.  Without it every call draws a new one, and equal
@@ -284,13 +284,14 @@ def pseudonyms(text: Column, key: str) -> Column:
 def replace_personal_data(docs: DataFrame, text_col: str = "text", key: str | None = None) -> DataFrame:
     """The documents with personal data in ``text_col`` replaced and ``n_replaced`` added.
 
-    Texts keep their length.  Without a key, that of the session is used, or a
+    Column names ignore case.  Texts keep their length.  Without a key, that of the session is used, or a
     new one.  A column named ``n_replaced`` is replaced.
     """
     key = key or docs.sparkSession.conf.get(KEY_CONF, None) or secrets.token_hex(32)
     done = free_name(docs.columns, "done")
-    rows = docs.withColumn(done, pseudonyms(F.col(text_col), key))
-    kept = [F.col(f"{done}.text").alias(c) if c == text_col else F.col(c) for c in docs.columns if c.lower() != "n_replaced"]
+    rows = docs.withColumn(done, pseudonyms(column(text_col), key))
+    is_text = {c: c.lower() == text_col.lower() for c in docs.columns if c.lower() != "n_replaced"}
+    kept = [F.col(f"{done}.text").alias(c) if text else column(c) for c, text in is_text.items()]
     return rows.select(*kept, F.col(f"{done}.replaced").alias("n_replaced"))
 
 

@@ -17,12 +17,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from tessera.llm.texts import each_text, free_name
+from tessera.llm.texts import column, each_text, free_name
+from tessera.session import materialize
 from tessera.sources.tables import load_table
 
-# Labelled documents that the field is fitted on, at most about this many, none longer than this.
+# Labelled documents that the field is fitted on, and their characters, at most about this many.
 SAMPLE_TEXTS = 4_000
-SAMPLE_CHARS = 100_000
+SAMPLE_CHARS = 20_000_000
 STEPS = 300
 # Documents scoring less are rejected.
 THRESHOLD = 0.3
@@ -137,18 +138,24 @@ def fit(texts: list[str], good: np.ndarray) -> LineField:
     return field
 
 
-def fit_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", texts: int = SAMPLE_TEXTS) -> LineField | None:
+def fit_quality(
+    docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", texts: int = SAMPLE_TEXTS, chars: int = SAMPLE_CHARS
+) -> LineField | None:
     """A field learned from about ``texts`` labelled documents, drawn by hash; none without labels.
 
     ``labels`` has the documents' ids and ``quality``, 1 for good and 0 for bad.
-    Rows that share an id count once.
+    Rows that share an id count once.  If the drawn texts have more than ``chars``
+    characters, fewer are taken, whatever their length.
     """
-    known = labels.where(F.col("quality").isNotNull() & F.col(id_col).isNotNull()).select(id_col, "quality")
+    known = labels.where(F.col("quality").isNotNull() & column(id_col).isNotNull()).select(column(id_col).alias("id"), "quality")
     total = known.count()
-    draw = F.pmod(F.xxhash64(id_col, F.lit("sample")), F.lit(1_000_000_007)) / 1_000_000_007
-    short = docs.where(F.length(text_col) <= SAMPLE_CHARS).select(id_col, F.col(text_col).alias("sampled_text"))
-    drawn = known.where(draw * total < texts).join(short, id_col).groupBy(id_col)
-    rows = sorted(tuple(r[1]) for r in drawn.agg(F.min(F.struct("sampled_text", "quality"))).collect())
+    draw = F.pmod(F.xxhash64("id", F.lit("sample")), F.lit(1_000_000_007)) / 1_000_000_007
+    found = docs.where(column(text_col).isNotNull()).select(column(id_col).alias("id"), column(text_col).alias("text"))
+    drawn = known.where(draw * total < texts).join(found, "id").groupBy("id").agg(F.min(F.struct("text", "quality")).alias("row"))
+    drawn = materialize(drawn, "quality_sample")
+    size = drawn.agg(F.sum(F.length("row.text"))).first()[0] or 0
+    part = F.pmod(F.xxhash64("id", F.lit("part")), F.lit(1_000_000_007)) / 1_000_000_007
+    rows = sorted(tuple(r) for r in drawn.where(part * size < chars).select("row.*").collect())
     return fit([t for t, _ in rows], np.array([q for _, q in rows])) if rows else None
 
 
@@ -178,7 +185,7 @@ def keep_good(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_c
     """The documents that score ``THRESHOLD`` or more; all columns stay as they are."""
     score = free_name(docs.columns, "score")
     field = fit_quality(docs, labels, id_col, text_col)
-    return docs.withColumn(score, quality_score(F.col(text_col), field)).where(F.col(score) >= THRESHOLD).select(*docs.columns)
+    return docs.withColumn(score, quality_score(column(text_col), field)).where(F.col(score) >= THRESHOLD).drop(score)
 
 
 def learning_labels(labels: DataFrame) -> DataFrame:

@@ -65,6 +65,8 @@ class ImpactLists:
         ``item`` tells how often the searched text has each term.
         """
         lists = [t for t in item if self.start[t + 1] > self.start[t]]
+        if not lists:
+            return np.zeros(0, np.int64), np.zeros(0, np.int64)
         times = np.array([item[t] for t in lists], np.int64)
         begin, end = self.start[lists], self.start[np.array(lists, np.int64) + 1]
         self.times[lists] = times
@@ -94,14 +96,12 @@ class ImpactLists:
             # What the last seen place of each list gives; a list seen to its end gives nothing to other documents.
             last = self.impact[self.listed[np.maximum(position - 1, begin)]]
             bound = (times * last)[(position < end)].sum()
-            total = np.concatenate(scores) if scores else np.zeros(0, np.int64)
+            total = np.concatenate(scores)
             if len(total) >= k and np.partition(total, len(total) - k)[len(total) - k] > bound:
                 break
         for places in marked:
             self.seen[places] = False
         self.times[lists] = 0
-        if not found:
-            return np.zeros(0, np.int64), np.zeros(0, np.int64)
         documents, total = np.concatenate(found), np.concatenate(scores)
         least = np.partition(total, len(total) - k)[len(total) - k] if len(total) > k else 0
         chosen = np.flatnonzero((total >= least) & (total > 0))
@@ -164,8 +164,8 @@ def _search(docs: DataFrame, items: list[tuple[int, str]], k: int) -> DataFrame:
             return pa.record_batch(
                 [
                     pa.array([items[i][0] for i, places, _ in rows for _ in places], pa.int64()),
-                    pa.array(np.concatenate([ids[places] for _, places, _ in rows])),
-                    pa.array(np.concatenate([scores for *_, scores in rows])),
+                    pa.array(np.concatenate([ids[:0], *[ids[places] for _, places, _ in rows]])),
+                    pa.array(np.concatenate([ids[:0], *[scores for *_, scores in rows]])),
                 ],
                 names=["item_id", "id", "score"],
             )

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from tessera.llm.texts import each_text, free_name
+from tessera.llm.texts import column, each_text, free_name
 from tessera.session import materialize
 from tessera.sources.tables import load_table
 
@@ -233,7 +233,7 @@ def similarity_groups(prints: DataFrame, id_col: str = "doc_id", max_bits: int =
     copies = linked.where("root is null and copies > 1").select("fingerprint", "first_id")
     named = materialize(named.union(copies), "components")
     return prints.join(named, prints.fingerprint == named.node, "left").select(
-        *[prints[c] for c in prints.columns if c.lower() != "component_id"],
+        *[prints[f"`{c}`"] for c in prints.columns if c.lower() != "component_id"],
         F.coalesce("component_id", prints[id_col]).alias("component_id"),
     )
 
@@ -248,15 +248,15 @@ def keep_one_per_group(
     """
     row, print_name = free_name(docs.columns, "row_no"), free_name(docs.columns, "fingerprint")
     numbered = materialize(
-        docs.withColumns({row: F.monotonically_increasing_id(), print_name: fingerprint(F.col(text_col), shingle)}),
+        docs.withColumns({row: F.monotonically_increasing_id(), print_name: fingerprint(column(text_col), shingle)}),
         "fingerprinted",
     )
-    prints = numbered.select(F.col(row).alias("row"), F.col(id_col).alias("id"), F.col(print_name).alias("fingerprint"))
+    prints = numbered.select(F.col(row).alias("row"), column(id_col).alias("id"), F.col(print_name).alias("fingerprint"))
     # Rows take part by their rank in (id, place), so that the smallest is one row.
     prints = prints.select("fingerprint", F.struct(F.col("id").isNull().alias("none"), "id", "row").alias("key"))
     grouped = similarity_groups(prints, "key", max_bits)
     lost = grouped.where("component_id <> key").select(F.col("key.row").alias(row))
-    return numbered.join(lost, row, "left_anti").select(*docs.columns)
+    return numbered.join(lost, row, "left_anti").drop(row, print_name)
 
 
 def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -30,8 +30,8 @@ from tessera.sources.tables import load_table
 
 # Labelled documents of either kind that are learned from, and their characters, at most about this many.
 SAMPLE_TEXTS = 1_000
-SAMPLE_CHARS = 20_000_000
-LANDMARKS = 400
+SAMPLE_CHARS = 8_000_000
+LANDMARKS = 300
 ROUNDS = 6
 # Weight of each character that a subsequence is spread over, and the widest spread.
 _DECAY, _SPREAD = 0.6, 8
@@ -93,15 +93,19 @@ def _spelled(words: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, np.nd
 
 def likeness(words: list[bytes], landmarks: list[bytes]) -> np.ndarray:
     """Kernel of every word with every landmark: 1 for equal words without repeated subsequences."""
-    spread = np.zeros((64**3, len(landmarks)), np.float32)
-    for owner, found, weights in _spelled(landmarks):
-        np.add.at(spread, (found, owner[:, None]), weights.astype(np.float32))
+    held = [*_spelled(landmarks)]
+    row = np.zeros(64**3, np.int32)  # of each subsequence; 0 for those that no landmark has
+    different = np.unique(np.concatenate([found.ravel() for _, found, _ in held]))
+    row[different] = np.arange(1, len(different) + 1)
+    spread = np.zeros((len(different) + 1, len(landmarks)), np.float32)
+    for owner, found, weights in held:
+        np.add.at(spread, (row[found], owner[:, None]), weights.astype(np.float32))
     alike = np.zeros((len(words), len(landmarks)), np.float32)
     for owner, found, weights in _spelled(words):
         weights = weights.astype(np.float32)
         for start in range(0, len(owner), 64):
             some, parts = np.unique(owner[start : start + 64], return_index=True)
-            alike[some] = np.maximum(alike[some], np.maximum.reduceat(weights @ spread[found[start : start + 64]], parts))
+            alike[some] = np.maximum(alike[some], np.maximum.reduceat(weights @ spread[row[found[start : start + 64]]], parts))
     return alike
 
 
@@ -123,8 +127,8 @@ class ToxicWords:
         number = dict.fromkeys(w for some in words for w in some)
         number.update(zip(number, range(len(number))))
         of_words = self.word_scores([*number])
-        worst = [of_words[np.fromiter(map(number.__getitem__, some), np.int64, len(some))].max() if some else -np.inf for some in words]
-        return 1 / (1 + np.exp(-np.clip(self.slope * np.array(worst) + self.offset, -700, 700)))
+        worst = np.array([of_words[np.fromiter(map(number.__getitem__, some), np.int64, len(some))].max() if some else -np.inf for some in words])
+        return np.where(np.isfinite(worst), 1 / (1 + np.exp(-np.clip(self.slope * worst + self.offset, -700, 700))), 0)
 
 
 def _machine(vectors: np.ndarray, sides: np.ndarray, weights: np.ndarray) -> np.ndarray:
@@ -193,15 +197,16 @@ def fit(texts: list[bytes], toxic: np.ndarray, landmarks: int = LANDMARKS) -> To
     alike = likeness(words, marks)
     values, axes = np.linalg.eigh(alike[chosen].astype(float))
     kept = values > 1e-3 * values.max()
-    root = axes[:, kept] / np.sqrt(values[kept])
-    vectors = alike @ root
+    root = (axes[:, kept] / np.sqrt(values[kept])).astype(np.float32)
 
     # Words of one family stand together in their landmark's figures; these name the worst words at first.
     families, texts_of_word = np.zeros(len(marks)), np.bincount(in_word)
     for n, near in enumerate(np.ascontiguousarray((alike > _ALIKE).T)):
         with_family = np.unique(in_text[np.repeat(near, texts_of_word)])
         families[n] = shares(np.zeros_like(with_family), with_family, 1)[0]
-    scores = (alike * np.maximum(families, 0)).max(axis=1)
+    scores = np.array([(some * np.maximum(families, 0)).max() for some in alike])
+    vectors = alike @ root
+    del alike
     letters = np.random.default_rng(1)
     for _ in range(ROUNDS):
         worst = np.maximum.reduceat(scores[word], first)

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.llm.texts import column
 from tessera.sources.tables import load_table
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -73,8 +74,8 @@ def apply_url_rules(urls: DataFrame, rules: DataFrame, url: str = "url", default
     # Their number is bounded by the longest host and path of a rule, not by the data.
     forms = [tuple(r) for r in table.select("labels", "path_length").distinct().collect()]
     kept = [c for c in urls.columns if c.lower() not in ("host", "path", "rule", "verdict")]
-    host, path = host_and_path(F.col(url))
-    rows = urls.select(F.struct(*kept).alias("row"), host.alias("host"), path.alias("path"))
+    host, path = host_and_path(column(url))
+    rows = urls.select(F.struct(*map(column, kept)).alias("row"), host.alias("host"), path.alias("path"))
 
     labels = F.split("host", r"\.", -1)
     expressions = [
@@ -87,14 +88,12 @@ def apply_url_rules(urls: DataFrame, rules: DataFrame, url: str = "url", default
     digest = F.sha2("expression", 256)
     expanded = rows.withColumn("expression", F.explode(F.array(*expressions or [F.lit(None).cast("string")])))
     expanded = expanded.select("row", "host", "path", digest.alias("digest"))
-    short = F.substring("digest", 1, HASH_PREFIX_DIGITS)
-    found = expanded.withColumn("short", short).join(
-        table.select(
-            short.alias("rule_short"), F.col("digest").alias("rule_digest"), "rule", F.col("verdict").alias("found")
-        ),
-        (F.col("short") == F.col("rule_short")) & (F.col("digest") == F.col("rule_digest")),
-        "left",
-    )
+    short = F.substring("digest", 1, HASH_PREFIX_DIGITS).alias("short")
+    # Rules whose digests start alike come as one row, so that each expression meets one row at most.
+    alike = table.groupBy(short).agg(F.collect_list(F.struct("digest", "rule", F.col("verdict").alias("found"))).alias("rules"))
+    met = expanded.select("*", short).join(alike, "short", "left")
+    confirmed = F.get(F.filter("rules", lambda r: r["digest"] == F.col("digest")), F.lit(0))
+    found = met.select("row", "host", "path", confirmed.alias("rule")).select("row", "host", "path", "rule.rule", "rule.found")
     # Each row was expanded into as many expressions as there are forms, and an
     # expression equals one rule at most: the count tells how often a row occurs.
     judged = found.groupBy("row", "host", "path").agg(

@@ -23,6 +23,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
+from tessera.llm.texts import column
+
+# What follows a tag's name: attributes, whose quoted values may hold any character, and the end.
+_REST = r"""(?:[\s/]++|[^\s/>=][^\s/>=]*+(?:\s*+=\s*+(?:"[^"]*"|'[^']*'|[^\s"'>][^\s>]*+)?)?|=)*+>"""
+_ATTRIBUTE = re.compile(r"""([^\s/>=][^\s/>=]*+)(?:\s*+=\s*+(?:"([^"]*)"|'([^']*)'|([^\s"'>][^\s>]*+))?)?""")
 _HIDDEN = r"<!--.*?(?:-->|\Z)|<(?P<{0}>script|style|noscript|template)\b.*?(?:</(?P={0})\s*>|\Z)"
 # A title without an end tag ends at the next tag.
 _HEAD_TITLE = r"<title\b[^<>]*>(?:(?:(?!<(?:body|/?head|title)\b).)*?</title\s*>|[^<]*)"
@@ -31,15 +36,15 @@ _HEAD = (
     rf"<head\b[^<>]*>(?:\s+|{_HIDDEN.format('inner')}|{_HEAD_TITLE}|<[!?][^<>]*>|</(?!head\b)[a-z][^<>]*>"
     r"""|<(?:meta|link|base|basefont|bgsound)\b(?:"[^"]*"|'[^']*'|[^"'>])*+>)*+"""
 )
-_DROPPED = re.compile(f"{_HIDDEN.format('outer')}|{_HEAD}", re.S | re.I)
+_DROPPED = re.compile(f"{_HIDDEN.format('outer')}|{_HEAD}|{_HEAD_TITLE}", re.S | re.I)
 _BREAK = re.compile(
     r"</?(?:address|article|aside|blockquote|br|dd|div|dl|dt|figure|footer|form|h[1-6]|header|hr|li|main|nav|ol|p|pre"
-    r"|section|table|td|th|tr|ul)\b[^<>]*>",
+    rf"|section|table|td|th|tr|ul)(?=[\s/>]){_REST}",
     re.I,
 )
-_TAG = re.compile(r"</?[A-Za-z!?][^<>]*>")
+_TAG = re.compile(rf"</?[A-Za-z!?]{_REST}")
 _TITLE = re.compile(r"<title\b[^<>]*>([^<]*)", re.I)
-_LINK = re.compile(r"""<a\b[^<>]*?\bhref\s*=\s*(?:"([^"<>]*)"|'([^'<>]*)'|([^\s"'<>]+))""", re.I)
+_ANCHOR = re.compile(rf"<a(?=[\s/])({_REST})", re.I)
 _CHARSET = re.compile(r"charset\s*=\s*[\"']?([\w.:-]+)", re.I)
 _SPACE = re.compile(r"[^\S\n]+")
 _CHUNK_SIZE = re.compile(rb"([0-9A-Fa-f]{1,16})[ \t]*(?:;[^\r\n]*)?\r?(?:\n|\Z)")
@@ -80,6 +85,17 @@ def page_text(page: str) -> str:
     return "\n".join(line for line in lines if line)
 
 
+def page_links(page: str) -> list[str]:
+    """Targets of the page's links, in order."""
+    links = []
+    for anchor in _ANCHOR.finditer(_DROPPED.sub(" ", page)):
+        for name, *values in _ATTRIBUTE.findall(anchor[1]):
+            if name.lower() == "href":
+                links.append(html.unescape("".join(values)).strip())
+                break
+    return [link for link in links if link]
+
+
 def join_chunks(data: bytes) -> bytes:
     """The body that was sent in chunks; data that is not in chunks stays."""
     parts, at = [], 0
@@ -135,7 +151,7 @@ def decode_payload(payload: bytes, content_type: str) -> str:
     named = _CHARSET.search(content_type) or _CHARSET.search(payload[:1024].decode("latin-1"))
     try:
         return payload.decode(named[1] if named else "utf-8", "replace")
-    except LookupError:
+    except (LookupError, UnicodeError):  # unknown, or no charset for pages
         return payload.decode("utf-8", "replace")
 
 
@@ -192,7 +208,6 @@ def derive(record: bytes | None) -> list[dict[str, str | None]]:
     content, unknown = (body, unknown) if unknown else undo_codings(body, http_fields.get("content-encoding", ""))
     page = "" if unknown else decode_payload(content, http_fields.get("content-type", ""))
     title = _TITLE.search(page)
-    links = [html.unescape(a or b or c) for a, b, c in _LINK.findall(_DROPPED.sub(" ", page))]
     digest = source.get("warc-payload-digest")
     metadata = {
         "source": source,
@@ -201,7 +216,7 @@ def derive(record: bytes | None) -> list[dict[str, str | None]]:
         "status": status,
         "http": http_fields,
         "title": html.unescape(title[1]).strip() if title else None,
-        "links": links,
+        "links": page_links(page),
     }
     described = _record("metadata", source, "application/json", json.dumps(metadata, ensure_ascii=False))
     if unknown:
@@ -220,14 +235,14 @@ def derived_records(responses: DataFrame, record_col: str = "record") -> DataFra
     """
 
     @arrow_udf(f"array<struct<{RECORD_FIELDS.replace(' string', ': string')}>>")
-    def of_records(column: pa.Array) -> pa.Array:
+    def of_records(records: pa.Array) -> pa.Array:
         names = [f.split()[0] for f in RECORD_FIELDS.split(", ")]
         kind = pa.list_(pa.struct([(n, pa.string()) for n in names]))
-        return pa.array([derive(column[k].as_py()) for k in range(len(column))], kind)
+        return pa.array([derive(records[k].as_py()) for k in range(len(records))], kind)
 
     made = {f.split()[0] for f in RECORD_FIELDS.split(", ")}
     kept = [c for c in responses.columns if c.lower() not in made and c != record_col]
-    rows = responses.select(F.struct(F.lit(0), *kept).alias("row"), F.explode(of_records(record_col)).alias("made"))
+    rows = responses.select(F.struct(F.lit(0), *map(column, kept)).alias("row"), F.explode(of_records(column(record_col))).alias("made"))
     return rows.select(*[F.col("row")[c].alias(c) for c in kept], "made.*")
 
 

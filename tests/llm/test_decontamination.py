@@ -45,7 +45,7 @@ def test_tiling_matches_plain_tiling():
 ITEM = "The quick brown fox jumps over the lazy dog, while seven wise owls watch from an old oak."
 
 
-def test_planted_passages(spark, monkeypatch):
+def test_planted_passages(spark):
     words = ITEM.split()
     half = " ".join(words[9:]) + " -- " + " ".join(words[:9])
     rows = [
@@ -55,8 +55,7 @@ def test_planted_passages(spark, monkeypatch):
     docs = spark.createDataFrame([(*r, "kept") for r in rows], "doc_id long, text string, leaked string")
     items = spark.createDataFrame([(1, ITEM), (2, None), (3, ""), (4, "too short"), (None, "an item without any number here")], "item_id long, text string")
     for chars in (D.BLOCK_CHARS, 40):
-        monkeypatch.setattr(D, "BLOCK_CHARS", chars)
-        kept = D.remove_leaks(docs, items)
+        kept = D.remove_leaks(docs, items, block_chars=chars)
         assert kept.columns == docs.columns
         assert sorted(r.doc_id for r in kept.collect()) == [3, 4, 5, 6]
     assert D.remove_leaks(docs, items.limit(0)).count() == len(rows)
@@ -92,3 +91,11 @@ def test_window_hashes_roll_over_equal_words():
     hashes = D.window_hashes(np.array([1, 2, 3, 1, 2, 3]), 3)
     assert hashes[0] == hashes[3] and len(set(hashes.tolist())) == 3
     assert len(D.window_hashes(np.array([1, 2]), 3)) == 0
+
+
+def test_items_of_all_blocks_are_found(spark):
+    docs = spark.createDataFrame([(1, "one two three four five six"), (2, "seven eight nine ten eleven")], "doc_id long, text string")
+    items = spark.createDataFrame([(1, "one two three four five"), (2, "seven eight nine ten eleven"), (3, "ten eleven")], "item_id long, text string")
+    for chars in (20, 1_000):
+        rows = D.find_leaks(docs, items, block_chars=chars).collect()
+        assert sorted((r.doc_id, r.item_id, r.coverage) for r in rows) == [(1, 1, 1.0), (2, 2, 1.0), (2, 3, 1.0)]

@@ -56,3 +56,14 @@ def test_no_rules_and_no_urls(spark):
     rows = url_rules.apply_url_rules(frame, none, default="block").collect()
     assert [tuple(r) for r in rows] == [("http://a.com/", "a.com", "/", None, "block")] * 2
     assert url_rules.apply_url_rules(frame.limit(0), none).count() == 0
+
+
+def test_rules_whose_digests_start_alike(spark, monkeypatch):
+    monkeypatch.setattr(url_rules, "HASH_PREFIX_DIGITS", 1)  # most of the rules then meet urls of others
+    rules = [("block", f"site{n}.org/") for n in range(40)] + [("allow", "org/")]
+    urls = spark.createDataFrame([(f"http://www.site{n}.org/a",) for n in range(60)] * 2, "url string")
+    rows = url_rules.apply_url_rules(urls, spark.createDataFrame(rules, "verdict string, rule string")).collect()
+    assert len(rows) == 120
+    for r in rows:
+        n = int(r.host.split(".")[1][4:])
+        assert (r.rule, r.verdict) == ((f"site{n}.org/", "block") if n < 40 else ("org/", "allow"))

@@ -114,3 +114,14 @@ def test_written_archive_can_be_read(spark, tmp_path):
         assert rest[length : length + 4] == b"\r\n\r\n"
         data, count = rest[length + 4 :], count + 1
     assert count == 6
+
+
+def test_pages_as_browsers_read_them():
+    page = lambda body, kind="text/html": (W.page_text(W.decode_payload(body, kind)), W.page_links(W.decode_payload(body, kind)))
+    assert page(b'<a title="a > b" href="/x">go</a>') == ("go", ["/x"])
+    assert page(b'<a data-href="/wrong" href="/right">go</a><a title=" href=/no">x</a><abbr href="/no">y</abbr>') == ("goxy", ["/right"])
+    assert page(b'<img alt="a > b">text <a HREF = /y?a=1&amp;b=2 >z</a>') == ("text z", ["/y?a=1&b=2"])
+    assert page(b"<title>T</title>Hello") == ("Hello", [])
+    assert page(b"<p title=\"never closed>text</p> <a href='/q'>a</a>")[1] == ["/q"]
+    for charset in ("undefined", "idna", "nonsense", "utf-8"):
+        assert page("é".encode(), f"text/html; charset={charset}")[0] == "é"
