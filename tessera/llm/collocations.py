@@ -28,7 +28,8 @@ GROUP_SIZE = 500_000
 # Bits of a table that marks words by how often they occur, at most (16 MB).
 MARK_BITS = 1 << 27
 _PART_BITS = 1 << 15  # of one row of Spark's bitmap functions
-_CHARS_AT_ONCE = 8_000_000
+_CHARS_AT_ONCE = 4_000_000
+_ROWS_AT_ONCE = 100_000
 _WORDS_AT_ONCE = 2_000_000  # its cube fits a bigint
 
 # A-Z in lower case, tabs as blanks, and a full stop for all that ends a piece.
@@ -108,6 +109,8 @@ class Marks:
 def _suffixes(texts: DataFrame, frequent: Marks, large: Marks, groups: int) -> DataFrame:
     """Suffixes of two or three words with their counts, each batch's equal ones as one row.
 
+    ``pair`` is the language, a line end and the first two words.  If other groups
+    have suffixes with the same pair, ``group`` is below zero.
     A suffix ends before a word that is not frequent, as no frequent phrase holds one.
     """
     shared = texts.sparkSession.sparkContext.broadcast((frequent, large))
@@ -128,12 +131,16 @@ def _suffixes(texts: DataFrame, frequent: Marks, large: Marks, groups: int) -> D
             wide = large.of(hashes)
             split = wide[a] & wide[b]
             group = hashes[a] + np.where(wide[a], hashes[b] * np.uint64(3), np.uint64(0)) + np.where(split, hashes[c] * np.uint64(5), np.uint64(0))
+            group = ((group >> np.uint64(8)) % np.uint64(groups)).astype(np.int32)
+            group[split] = -1 - group[split]
             texts = pa.array([b"", *known[1:]], pa.binary())
-            columns = [pa.array((group >> np.uint64(8)) % np.uint64(groups)).cast(pa.int32()), pa.repeat(lang, len(keys))]
-            columns += [texts.take(pa.array(x)) for x in (a, b, c)]
-            yield pa.record_batch([*columns, pa.array(split), pa.array(counts)], names=["group", "lang", "a", "b", "c", "split", "n"])
+            for at in range(0, len(keys), _ROWS_AT_ONCE):
+                first, second, third = (texts.take(pa.array(x[at : at + _ROWS_AT_ONCE])) for x in (a, b, c))
+                pair = pc.binary_join_element_wise(pc.binary_join_element_wise(lang.encode(), first, b"\n"), second, b" ")
+                columns = [pa.array(group[at : at + _ROWS_AT_ONCE]), pair, third, pa.array(counts[at : at + _ROWS_AT_ONCE])]
+                yield pa.record_batch(columns, names=["group", "pair", "third", "n"])
 
-    return texts.mapInArrow(count, "group int, lang string, a binary, b binary, c binary, split boolean, n long")
+    return texts.mapInArrow(count, "group int, pair binary, third binary, n long")
 
 
 def _nodes(suffixes: DataFrame, least: int) -> DataFrame:
@@ -143,17 +150,19 @@ def _nodes(suffixes: DataFrame, least: int) -> DataFrame:
         rows = [*batches]
         if not rows:
             return
-        leaves = pa.Table.from_batches(rows).group_by(["lang", "a", "b", "c", "split"]).aggregate([("n", "sum")])
-        pairs = leaves.group_by(["lang", "a", "b", "split"]).aggregate([("n_sum", "sum")]).rename_columns({"n_sum_sum": "n_sum"})
+        leaves = pa.Table.from_batches(rows).group_by(["group", "pair", "third"]).aggregate([("n", "sum")])
+        pairs = leaves.group_by(["group", "pair"]).aggregate([("n_sum", "sum")])
         # Pairs that other groups hold too are complete only together with theirs.
-        pairs = pairs.filter((pc.field("n_sum") >= least) | pc.field("split"))
-        leaves = leaves.filter((pc.field("n_sum") >= least) & (pc.field("c") != b""))
-        for table, words in ((pairs, ["a", "b"]), (leaves, ["a", "b", "c"])):
-            phrase = pc.binary_join_element_wise(*[table[w] for w in words], b" ")
-            yield from pa.table({"lang": table["lang"], "phrase": phrase, "n": table["n_sum"]}).to_batches()
+        pairs = pairs.filter((pc.field("n_sum_sum") >= least) | (pc.field("group") < 0))
+        leaves = leaves.filter((pc.field("n_sum") >= least) & (pc.field("third") != b""))
+        yield from pa.table({"node": pairs["pair"], "n": pairs["n_sum_sum"]}).to_batches()
+        yield from pa.table({"node": pc.binary_join_element_wise(leaves["pair"], leaves["third"], b" "), "n": leaves["n_sum"]}).to_batches()
 
-    nodes = suffixes.drop("group").mapInArrow(build, "lang string, phrase binary, n long")
-    return nodes.groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+    nodes = suffixes.mapInArrow(build, "node binary, n long")
+    counts = nodes.groupBy("node").agg(F.sum("n").alias("n")).where(F.col("n") >= least).withColumn("node", F.col("node").cast("string"))
+    phrase = F.substring_index("node", "\n", -1)
+    lang = F.expr("substring(node, 1, length(node) - length(phrase) - 1)")
+    return counts.withColumn("phrase", phrase).select(lang.alias("lang"), "phrase", "n")
 
 
 def phrase_counts(texts: DataFrame, least: int = 10, group_size: int = GROUP_SIZE) -> tuple[DataFrame, DataFrame]:
@@ -168,8 +177,8 @@ def phrase_counts(texts: DataFrame, least: int = 10, group_size: int = GROUP_SIZ
     frequent, large = words.where(F.col("n") >= least), words.where(F.col("n") > group_size)
     groups = (totals.agg(F.sum("total")).first()[0] or 0) // group_size + 1
     suffixes = _suffixes(texts, Marks(frequent, frequent.count()), Marks(large, large.count()), groups)
-    phrases = _nodes(suffixes.repartition(groups, "group"), least).union(frequent)
-    return materialize(phrases.withColumn("phrase", F.col("phrase").cast("string")), "phrases"), totals
+    frequent = frequent.select("lang", F.col("phrase").cast("string"), "n")
+    return materialize(_nodes(suffixes.repartition(groups, "group"), least).union(frequent), "phrases"), totals
 
 
 def rank_collocations(

@@ -151,7 +151,7 @@ def fit_quality(
     total = known.count()
     draw = F.pmod(F.xxhash64("id", F.lit("sample")), F.lit(1_000_000_007)) / 1_000_000_007
     found = docs.where(column(text_col).isNotNull()).select(column(id_col).alias("id"), column(text_col).alias("text"))
-    drawn = known.where(draw * total < texts).join(found, "id").groupBy("id").agg(F.min(F.struct("text", "quality")).alias("row"))
+    drawn = found.join(F.broadcast(known.where(draw * total < texts)), "id").groupBy("id").agg(F.min(F.struct("text", "quality")).alias("row"))
     drawn = materialize(drawn, "quality_sample")
     size = drawn.agg(F.sum(F.length("row.text"))).first()[0] or 0
     part = F.pmod(F.xxhash64("id", F.lit("part")), F.lit(1_000_000_007)) / 1_000_000_007

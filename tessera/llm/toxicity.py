@@ -29,9 +29,9 @@ from tessera.session import materialize
 from tessera.sources.tables import load_table
 
 # Labelled documents of either kind that are learned from, and their characters, at most about this many.
-SAMPLE_TEXTS = 1_000
+SAMPLE_TEXTS = 800
 SAMPLE_CHARS = 8_000_000
-LANDMARKS = 300
+LANDMARKS = 256
 ROUNDS = 6
 # Weight of each character that a subsequence is spread over, and the widest spread.
 _DECAY, _SPREAD = 0.6, 8
@@ -248,7 +248,7 @@ def fit_toxicity(
     count = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
     draw = F.pmod(F.xxhash64("id", F.lit("toxic")), F.lit(1_000_000_007)) / 1_000_000_007
     drawn = known.where(draw * F.when(F.col("toxic") == 1, count.get(1, 0)).otherwise(count.get(0, 0)) < texts)
-    rows = docs.select(column(id_col).alias("id"), column(text_col).alias("text")).where(F.length("text") > 0).join(drawn, "id")
+    rows = docs.select(column(id_col).alias("id"), column(text_col).alias("text")).where(F.length("text") > 0).join(F.broadcast(drawn), "id")
     rows = materialize(rows.groupBy("text").agg(F.max("toxic").alias("toxic")), "toxic_sample")
     size = rows.agg(F.sum(F.length("text"))).first()[0] or 0
     part = F.pmod(F.xxhash64("text"), F.lit(1_000_000_007)) / 1_000_000_007
