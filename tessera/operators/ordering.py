@@ -23,7 +23,7 @@ from tessera.session import materialize, rows_per_bucket
 
 OrderKey = "str | tuple[str, str]"
 
-_BUCKET = "__bucket"
+BUCKET = "__bucket"
 
 
 def _parse(order: Sequence) -> list[tuple[str, bool]]:
@@ -57,9 +57,9 @@ def with_order_buckets(df: DataFrame, order: Sequence, n_rows: int | None = None
     """
     n_buckets = bucket_count(df.sparkSession, df.count() if n_rows is None else n_rows)
     if n_buckets <= 1:
-        return df.withColumn(_BUCKET, F.lit(0.0)), 1
+        return df.withColumn(BUCKET, F.lit(0.0)), 1
     dealt = df.repartitionByRange(n_buckets, *sort_columns(order))
-    return materialize(dealt.withColumn(_BUCKET, F.spark_partition_id().cast("double")), "order_buckets"), n_buckets
+    return materialize(dealt.withColumn(BUCKET, F.spark_partition_id().cast("double")), "order_buckets"), n_buckets
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -72,9 +72,9 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 
 def _bucket_offsets(bucketed: DataFrame, by: Sequence[str], agg: Column) -> DataFrame:
     """Per (group, bucket): the sum of ``agg`` over all earlier buckets of the group."""
-    totals = bucketed.groupBy(*by, _BUCKET).agg(agg.alias("__t"))
-    w = Window.partitionBy(*by).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    return totals.select(*by, _BUCKET, F.coalesce(F.sum("__t").over(w), F.lit(0)).alias("__off"))
+    totals = bucketed.groupBy(*by, BUCKET).agg(agg.alias("__t"))
+    w = Window.partitionBy(*by).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    return totals.select(*by, BUCKET, F.coalesce(F.sum("__t").over(w), F.lit(0)).alias("__off"))
 
 
 def ordered_index(
@@ -89,12 +89,12 @@ def ordered_index(
     ``order`` must be a total order within each group.
     """
     bucketed, n_buckets = with_order_buckets(df, order, n_rows)
-    within = Window.partitionBy(*by, _BUCKET).orderBy(*sort_columns(order))
+    within = Window.partitionBy(*by, BUCKET).orderBy(*sort_columns(order))
     if n_buckets == 1:
-        return bucketed.withColumn(name, (F.row_number().over(within) - 1).cast("bigint")).drop(_BUCKET)
+        return bucketed.withColumn(name, (F.row_number().over(within) - 1).cast("bigint")).drop(BUCKET)
     offsets = _bucket_offsets(bucketed, by, F.count(F.lit(1)))
-    joined = null_safe_join(bucketed, offsets, [*by, _BUCKET])
-    return joined.withColumn(name, F.col("__off") + F.row_number().over(within) - 1).drop("__off", _BUCKET)
+    joined = null_safe_join(bucketed, offsets, [*by, BUCKET])
+    return joined.withColumn(name, F.col("__off") + F.row_number().over(within) - 1).drop("__off", BUCKET)
 
 
 def running_sums(
@@ -112,18 +112,18 @@ def running_sums(
     tmp = {f"__v{i}": (F.col(v) if isinstance(v, str) else v) for i, v in enumerate(values.values())}
     bucketed, n_buckets = with_order_buckets(df.withColumns(tmp), order, n_rows)
     end = Window.currentRow if inclusive else -1
-    within = Window.partitionBy(*by, _BUCKET).orderBy(*sort_columns(order)).rowsBetween(Window.unboundedPreceding, end)
+    within = Window.partitionBy(*by, BUCKET).orderBy(*sort_columns(order)).rowsBetween(Window.unboundedPreceding, end)
     local = {name: F.coalesce(F.sum(t).over(within), F.lit(0)) for name, t in zip(values, tmp)}
     if n_buckets == 1:
-        return bucketed.withColumns(local).drop(*tmp, _BUCKET)
-    totals = bucketed.groupBy(*by, _BUCKET).agg(*[F.sum(t).alias(f"__t{t}") for t in tmp])
-    w = Window.partitionBy(*by).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+        return bucketed.withColumns(local).drop(*tmp, BUCKET)
+    totals = bucketed.groupBy(*by, BUCKET).agg(*[F.sum(t).alias(f"__t{t}") for t in tmp])
+    w = Window.partitionBy(*by).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
-        *by, _BUCKET, *[F.coalesce(F.sum(f"__t{t}").over(w), F.lit(0)).alias(f"__o{t}") for t in tmp]
+        *by, BUCKET, *[F.coalesce(F.sum(f"__t{t}").over(w), F.lit(0)).alias(f"__o{t}") for t in tmp]
     )
-    joined = null_safe_join(bucketed, offsets, [*by, _BUCKET])
+    joined = null_safe_join(bucketed, offsets, [*by, BUCKET])
     out = joined.withColumns({name: F.col(f"__o{t}") + local[name] for name, t in zip(values, tmp)})
-    return out.drop(*tmp, *[f"__o{t}" for t in tmp], _BUCKET)
+    return out.drop(*tmp, *[f"__o{t}" for t in tmp], BUCKET)
 
 
 def running_sum(
@@ -156,35 +156,20 @@ def previous_values(
     order = list(order)
     bucketed, n_buckets = with_order_buckets(df, order, n_rows)
     payload = F.struct(*[F.col(c).alias(c) for c in cols])
-    within = Window.partitionBy(*by, _BUCKET).orderBy(*sort_columns(order))
+    within = Window.partitionBy(*by, BUCKET).orderBy(*sort_columns(order))
     prev = F.lag(payload).over(within)
     if n_buckets > 1:
-        last = bucketed.groupBy(*by, _BUCKET).agg(
+        last = bucketed.groupBy(*by, BUCKET).agg(
             F.max_by(payload, F.struct(*[x for c in order for x in (F.col(c).isNull(), F.col(c))])).alias("__last")
         )
         carry = last.select(
-            *by, _BUCKET, F.lag("__last").over(Window.partitionBy(*by).orderBy(_BUCKET)).alias("__carry")
+            *by, BUCKET, F.lag("__last").over(Window.partitionBy(*by).orderBy(BUCKET)).alias("__carry")
         )
-        bucketed = null_safe_join(bucketed, carry, [*by, _BUCKET])
+        bucketed = null_safe_join(bucketed, carry, [*by, BUCKET])
         prev = F.coalesce(prev, F.col("__carry"))
     out = bucketed.withColumn("__prev", prev)
     out = out.withColumns({f"{prefix}{c}": F.col(f"__prev.{c}") for c in cols})
-    return out.drop("__prev", "__carry", _BUCKET)
-
-
-def latest_value(df: DataFrame, order: Sequence[str], value: Column, by: Sequence[str] = (), name: str = "latest") -> DataFrame:
-    """The latest non-missing ``value`` up to each row of the group, itself included, under an ascending order."""
-    bucketed, n_buckets = with_order_buckets(df.withColumn("__v", value), order)
-    within = Window.partitionBy(*by, _BUCKET).orderBy(*sort_columns(order))
-    latest = F.last("__v", ignorenulls=True).over(within.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    if n_buckets > 1:
-        ends = bucketed.where(F.col("__v").isNotNull()).groupBy(*by, _BUCKET).agg(F.max_by("__v", F.struct(*order)).alias("__end"))
-        ends = null_safe_join(bucketed.select(*by, _BUCKET).distinct(), ends, [*by, _BUCKET], "left")
-        earlier = Window.partitionBy(*by).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-        carry = ends.select(*by, _BUCKET, F.last("__end", ignorenulls=True).over(earlier).alias("__carry"))
-        bucketed = null_safe_join(bucketed, carry, [*by, _BUCKET])
-        latest = F.coalesce(latest, F.col("__carry"))
-    return bucketed.withColumn(name, latest).drop("__v", "__carry", _BUCKET)
+    return out.drop("__prev", "__carry", BUCKET)
 
 
 def values_at_ranks(df: DataFrame, key: str, ranks: Sequence[int], n_rows: int | None = None) -> list:
@@ -200,7 +185,7 @@ def values_at_ranks(df: DataFrame, key: str, ranks: Sequence[int], n_rows: int |
         counts = [(0.0, n)]
     else:
         counts = sorted(
-            (r[_BUCKET], r["n"]) for r in bucketed.groupBy(_BUCKET).agg(F.count(F.lit(1)).alias("n")).collect()
+            (r[BUCKET], r["n"]) for r in bucketed.groupBy(BUCKET).agg(F.count(F.lit(1)).alias("n")).collect()
         )
     wanted = []
     for rank in ranks:
@@ -212,18 +197,18 @@ def values_at_ranks(df: DataFrame, key: str, ranks: Sequence[int], n_rows: int |
             offset += size
         else:
             raise IndexError(f"rank {rank} is outside the {offset} rows")
-    w = Window.partitionBy(_BUCKET).orderBy(key)
+    w = Window.partitionBy(BUCKET).orderBy(key)
     hit = F.lit(False)
     for bucket, local in wanted:
-        hit = hit | ((F.col(_BUCKET) == F.lit(bucket)) & (F.col("__rn") == F.lit(local)))
+        hit = hit | ((F.col(BUCKET) == F.lit(bucket)) & (F.col("__rn") == F.lit(local)))
     found = (
-        bucketed.where(F.col(_BUCKET).isin(sorted({b for b, _ in wanted})))
+        bucketed.where(F.col(BUCKET).isin(sorted({b for b, _ in wanted})))
         .withColumn("__rn", F.row_number().over(w))
         .where(hit)
-        .select(_BUCKET, "__rn", key)
+        .select(BUCKET, "__rn", key)
         .collect()
     )
-    by_pos = {(r[_BUCKET], r["__rn"]): r[key] for r in found}
+    by_pos = {(r[BUCKET], r["__rn"]): r[key] for r in found}
     return [by_pos[(bucket, local)] for bucket, local in wanted]
 
 
@@ -303,16 +288,16 @@ def top_k_per_group(df: DataFrame, order: Sequence, by: Sequence[str], k: int, n
     """
     by = list(by)
     bucketed, n_buckets = with_order_buckets(df, order)
-    within = Window.partitionBy(*by, _BUCKET).orderBy(*sort_columns(order))
+    within = Window.partitionBy(*by, BUCKET).orderBy(*sort_columns(order))
     if n_buckets == 1:
         ranked = bucketed.withColumn("__pos", (F.row_number().over(within) - 1).cast("bigint"))
     else:
-        totals = bucketed.groupBy(*by, _BUCKET).agg(F.count(F.lit(1)).alias("__t"))
-        w = Window.partitionBy(*by).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-        offsets = totals.select(*by, _BUCKET, F.coalesce(F.sum("__t").over(w), F.lit(0)).alias("__off"))
+        totals = bucketed.groupBy(*by, BUCKET).agg(F.count(F.lit(1)).alias("__t"))
+        w = Window.partitionBy(*by).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+        offsets = totals.select(*by, BUCKET, F.coalesce(F.sum("__t").over(w), F.lit(0)).alias("__off"))
         # Only buckets that start before the k-th row are needed.
         needed = offsets.where(F.col("__off") < k)
-        kept = null_safe_join(bucketed, needed, [*by, _BUCKET], "inner")
+        kept = null_safe_join(bucketed, needed, [*by, BUCKET], "inner")
         ranked = kept.withColumn("__pos", F.col("__off") + F.row_number().over(within) - 1).drop("__off")
-    out = ranked.where(F.col("__pos") < k).drop(_BUCKET)
+    out = ranked.where(F.col("__pos") < k).drop(BUCKET)
     return out.withColumnRenamed("__pos", name) if name else out.drop("__pos")

@@ -7,8 +7,8 @@ Two readers cover two kinds of input:
   records).  All files must share one header layout.
 * ``csv_lines`` + ``parse_csv_lines`` handle folders whose files disagree on
   column order or carry a blank index column: every physical line is read
-  with its file and line number, records are rebuilt from open quotes, fields
-  are split with a regular expression, and columns are matched by header
+  with its file and line number, records are rebuilt from open quotes, Spark's
+  own CSV parser splits their fields, and columns are matched by header
   name, never by position.  Everything runs as Spark SQL expressions and
   windows partitioned by file, so files are parsed in parallel.
 """
@@ -17,11 +17,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessera.operators.ordering import latest_value, ordered_index, running_sums
+from tessera.operators.ordering import BUCKET, ordered_index, with_order_buckets
 from tessera.session import materialize
 
 # The missing-value tokens recognised by default, as in common data-frame
@@ -145,13 +145,6 @@ def numbered_lines(read: DataFrame) -> DataFrame:
     return numbered.select("file_name", (F.col("__pos") + 1).alias("line_no"), "line")
 
 
-# A field: a quoted run (doubled quotes inside) or an unquoted run, starting
-# at the start of the record or just after a comma.  The comma is matched by
-# a lookbehind so that an empty field never swallows the next delimiter;
-# possessive quantifiers keep long fields from backtracking.
-_FIELD = '(?:^|(?<=,))("(?:[^"]++|"")*+"|[^,]*+)'
-
-
 # Whether a line ends inside a quoted field, when it starts outside of one and
 # when it starts inside.  A quote opens a field only as its first character.
 _QUOTED = '(?:[^"]++|"")*+'
@@ -160,45 +153,60 @@ _OPENS = "^" + _ENDS_QUOTED
 _STAYS_OPEN = rf'^{_QUOTED}(?:\z|"[^,]*+,{_ENDS_QUOTED})'
 
 
+def _state(base: Column, turns: Column, start: Column) -> Column:
+    """Whether a quoted field is open after turning the latest sure state, or else that at the start, so many times."""
+    return (F.coalesce(base, start) + turns) % 2 == 1
+
+
 def records_from_lines(lines: DataFrame) -> DataFrame:
     """Group physical lines into CSV records: (file_name, record_index, record).
 
     A record ends at a line that does not end inside a quoted field;
-    record_index 0 is the header.  Some lines end alike wherever they start,
-    some keep what was before, and some turn it round: the state after a line
-    is that of the latest line of the first kind, turned as often as there are
-    lines of the third kind since.  All of it is computed in order buckets per
-    file, so a large file is not one task.
+    record_index 0 is the header.  Each line maps what was before it, inside or
+    outside of quotes, to what is behind it: some lines end alike wherever they
+    start, some keep what was before, and some turn it round.  These maps are
+    put together within order buckets, for both starts; one row per file and
+    bucket then tells where each bucket really starts.  So the lines are dealt
+    out once, and a large file is not one task.
     """
     after_outside, after_inside = F.col("line").rlike(_OPENS).cast("int"), F.col("line").rlike(_STAYS_OPEN).cast("int")
-    marked = lines.withColumn("__sure", F.when(after_outside == after_inside, after_outside))
-    turns = (after_outside > after_inside).cast("int")
-    marked = running_sums(marked, ["line_no"], {"__turns": turns}, by=["file_name"])
-    marked = latest_value(marked, ["line_no"], F.col("__sure") + F.col("__turns"), by=["file_name"], name="__base")
-    marked = marked.withColumn("__open", (F.coalesce("__base", F.lit(0)) + F.col("__turns")) % 2 == 1)
-    # An empty line within quotes belongs to a field; any other is no record.
-    marked = marked.where((F.col("line") != "") | F.col("__open"))
-    ends = (~F.col("__open")).cast("int")
-    marked = running_sums(
-        marked.withColumn("__end", ends), ["line_no"], {"record_index": "__end"}, by=["file_name"], inclusive=False
-    ).withColumn("record_index", F.col("record_index").cast("bigint"))
-    grouped = marked.groupBy("file_name", "record_index").agg(
-        F.array_sort(F.collect_list(F.struct("line_no", "line"))).alias("__parts")
+    bucketed, n_buckets = with_order_buckets(lines.select("file_name", "line_no", "line"), ["file_name", "line_no"])
+    part = Window.partitionBy("file_name", BUCKET).orderBy("line_no")
+    marked = bucketed.withColumns({"sure": F.when(after_outside == after_inside, after_outside), "turn": (after_outside > after_inside).cast("int")})
+    marked = marked.withColumn("turns", F.sum("turn").over(part))
+    marked = marked.withColumn("base", F.last(F.col("sure") + F.col("turns"), ignorenulls=True).over(part))
+    # Empty lines outside of quotes are no records.
+    ends = {f"end{s}": (~_state(F.col("base"), F.col("turns"), F.lit(s)) & (F.col("line") != "")).cast("int") for s in (0, 1)}
+    before = part.rowsBetween(Window.unboundedPreceding, -1)
+    marked = marked.withColumns(ends).withColumns({f"index{s}": F.coalesce(F.sum(f"end{s}").over(before), F.lit(0)) for s in (0, 1)})
+    if n_buckets == 1:
+        placed = marked.withColumns({"start": F.lit(0), "first": F.lit(0)})
+    else:
+        of_file = Window.partitionBy("file_name").orderBy(BUCKET)
+        last = F.max_by(F.struct("base", "turns"), "line_no")
+        parts = marked.groupBy("file_name", BUCKET).agg(last.alias("last"), *[F.sum(f"end{s}").alias(f"ends{s}") for s in (0, 1)])
+        parts = parts.withColumn("all_turns", F.sum("last.turns").over(of_file))
+        # A bucket's sure state counts its own turns; those of later buckets are added by the difference.
+        sure = F.last(F.col("last.base") + F.col("last.turns") + F.col("all_turns"), ignorenulls=True).over(of_file)
+        parts = parts.withColumn("after", _state(sure, F.col("all_turns"), F.lit(0)).cast("int"))
+        parts = parts.withColumn("start", F.coalesce(F.lag("after").over(of_file), F.lit(0)))
+        ended = F.when(F.col("start") == 1, F.col("ends1")).otherwise(F.col("ends0"))
+        first = F.coalesce(F.sum(ended).over(of_file.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+        placed = marked.join(parts.select("file_name", BUCKET, "start", first.alias("first")), ["file_name", BUCKET])
+    kept = placed.where((F.col("line") != "") | _state(F.col("base"), F.col("turns"), F.col("start")))
+    index = F.col("first") + F.when(F.col("start") == 1, F.col("index1")).otherwise(F.col("index0"))
+    grouped = kept.groupBy("file_name", index.cast("bigint").alias("record_index")).agg(
+        F.array_sort(F.collect_list(F.struct("line_no", "line"))).alias("parts")
     )
-    record = F.array_join(F.transform("__parts", lambda p: p["line"]), "\n")
+    record = F.array_join(F.transform("parts", lambda p: p["line"]), "\n")
     return grouped.select("file_name", "record_index", record.alias("record"))
 
 
-def split_fields(record: Column) -> Column:
-    """Fields of one CSV record, unquoted ('""' inside quotes is one quote)."""
-    raw = F.regexp_extract_all(record, F.lit(_FIELD), 1)
-    return F.transform(
-        raw,
-        lambda f: F.when(
-            f.startswith('"') & f.endswith('"') & (F.length(f) >= 2),
-            F.regexp_replace(f.substr(F.lit(2), F.length(f) - 2), '""', '"'),
-        ).otherwise(f),
-    )
+def split_fields(record: Column, width: int) -> Column:
+    """The first ``width`` fields of a CSV record as texts; fields that it lacks are empty."""
+    options = {"escape": '"', "mode": "PERMISSIVE", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+    fields = F.from_csv(record, ", ".join(f"f{n} string" for n in range(width)), options)
+    return F.when(record.isNotNull(), F.transform(F.array(*[fields[f"f{n}"] for n in range(width)]), lambda f: F.coalesce(f, F.lit(""))))
 
 
 def parse_csv_lines(lines: DataFrame, keep_empty_files: bool = False) -> DataFrame:
@@ -206,12 +214,16 @@ def parse_csv_lines(lines: DataFrame, keep_empty_files: bool = False) -> DataFra
 
     ``record_no`` is 1-based among the file's data records; empty lines are no
     records.  Files may list their columns in different orders; use ``field`` to
-    pick a column by name.  With ``keep_empty_files`` a file that has only a
-    header gives one row, whose record is missing.
+    pick a column by name.  ``fields`` is as wide as the widest header.  With
+    ``keep_empty_files`` a file that has only a header gives one row, whose record
+    is missing.
     """
-    recs = records_from_lines(lines).withColumn("fields", split_fields(F.col("record")))
-    header = recs.where(F.col("record_index") == 0).select("file_name", F.col("fields").alias("header"))
-    data = recs.where(F.col("record_index") > 0)
+    recs = materialize(records_from_lines(lines), "csv_records")
+    first, commas = recs.where(F.col("record_index") == 0), F.length("record") - F.length(F.translate("record", ",", ""))
+    width = (first.agg(F.max(commas)).first()[0] or 0) + 1
+    count = F.length(F.regexp_replace("record", r'"(?:[^"]++|"")*+"|[^,]', "")) + 1
+    header = first.select("file_name", F.slice(split_fields(F.col("record"), width), F.lit(1), count).alias("header"))
+    data = recs.where(F.col("record_index") > 0).withColumn("fields", split_fields(F.col("record"), width))
     # One header row per file: the lookup grows with the number of files only.
     joined = data.join(header, "file_name", "right" if keep_empty_files else "inner")
     return joined.select("file_name", F.col("record_index").alias("record_no"), "header", "fields", "record")

@@ -64,12 +64,32 @@ def test_boosted_trees_learn_the_signal(planted):
     train = planted.where("split = 'train'")
     valid = planted.where("split = 'valid'")
     test = planted.where("split = 'test'")
-    model, rounds, curve = train_boosted_trees(train, valid, FEATURES, "label", first_rounds=20)
+    model, rounds, curve = train_boosted_trees(train, valid, FEATURES, "label")
     assert 1 <= rounds <= len(model.trees) and len(curve) == len(model.trees)
     scored = predict_probability(model, test, FEATURES, ["label"], rounds)
     assert roc_auc(scored, "label", "probability").collect()[0].auc > 0.9
     probs = [r.probability for r in scored.collect()]
     assert all(0.0 <= p <= 1.0 for p in probs)
+    whole = {r.probability for r in predict_probability(model, test, FEATURES, []).collect()}
+    parts = {r.probability for r in predict_probability(model, test, FEATURES, [], len(model.trees) - 1).collect()}
+    assert len(whole) > 100 and whole != parts  # the last tree counts
+
+
+@pytest.mark.parametrize("label", [0, 1, None])
+def test_boosted_trees_without_validation_auc(planted, label):
+    train, test = planted.where("split = 'train'"), planted.where("split = 'test'")
+    valid = planted.where("split = 'valid'").where(F.col("label").eqNullSafe(F.lit(label)))
+    model, rounds, curve = train_boosted_trees(train, valid, FEATURES, "label", patience=5)
+    assert rounds == len(model.trees) == len(curve) == 5 and {auc for _, auc in curve} == {None}
+    scored = predict_probability(model, test, FEATURES, ["label"], rounds)
+    assert roc_auc(scored, "label", "probability").collect()[0].auc > 0.9
+
+
+def test_boosted_trees_that_see_one_outcome(planted):
+    train = planted.where("split = 'train' and label = 1")
+    model, rounds, _ = train_boosted_trees(train, planted.where("split = 'valid'"), FEATURES, "label", patience=4)
+    lowest = predict_probability(model, planted, FEATURES, ["label"], rounds).agg(F.min("probability")).first()[0]
+    assert lowest > 0.5
 
 
 EXPECTED = {"binom": (2.0, math.sqrt(1.6)), "z": (0.0, 1.0), "normal_1_2": (1.0, 2.0),

@@ -121,3 +121,13 @@ def test_mean_interval_and_test(spark):
     test = I.mean_test(df, "charges", ["region"], 4000.0).collect()[0]
     assert test.p_t == pytest.approx(D.t_cdf(test.stat, 17), abs=1e-12)
     assert 0 < test.p_normal < 1
+
+
+def test_makes_without_a_range_have_one_band(spark):
+    """A make with one listing or one age has no line, and one that doesn't lose value a flat one."""
+    rows = [("one", 3.0, 10.0), ("same", 2.0, 10.0), ("same", 2.0, 12.0), ("flat", 1.0, 5.0), ("flat", 2.0, 5.0), ("falls", 1.0, 9.0), ("falls", 3.0, 1.0)]
+    cars = spark.createDataFrame(rows, "make string, age double, price double")
+    resid = I.fitted_and_residuals(cars, I.line_fit(cars, "price", "age", ["make"]), "price", "age", ["make"])
+    for x in ("age", None):
+        bands = {(r.make, r.band): r.n for r in I.residual_bands(resid, ["make"], x=x).collect()}
+        assert bands == {("one", 1): 1, ("same", 1): 2, ("flat", 1): 2, ("falls", 1): 1, ("falls", 10): 1}
