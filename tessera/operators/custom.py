@@ -4,7 +4,8 @@ Built-in column expressions are preferred everywhere else; these operators
 exist for a caller's own logic and run it in Arrow batches.  Group
 functions never see a whole hot group at once: groups are cut into chunks
 along the order (range buckets), with look-back rows carried into each chunk
-or a caller-supplied combine step merging the chunk results.
+or a caller-supplied combine step merging the chunk results.  Table functions read
+a group row by row instead.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.operators.ordering import _BUCKET, with_order_buckets
+from tessera.operators.ordering import BUCKET, with_order_buckets
 
 
 def map_values(df: DataFrame, col: str, fn: Callable, return_type: str, name: str) -> DataFrame:
@@ -46,12 +47,12 @@ def map_columns(df: DataFrame, cols: Sequence[str], fn: Callable[[Column], Colum
 
 def _with_context(bucketed: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add, to each (group, bucket) chunk, the group's last row of the previous non-empty bucket."""
-    cols = [c for c in bucketed.columns if c != _BUCKET]
+    cols = [c for c in bucketed.columns if c != BUCKET]
     row = F.struct(*[F.col(c) for c in cols])
-    last = bucketed.groupBy(*by, _BUCKET).agg(F.max_by(row, F.struct(*[F.col(c) for c in order])).alias("__last"))
-    prev = last.select(_BUCKET, F.lag("__last").over(Window.partitionBy(*by).orderBy(_BUCKET)).alias("__ctx_row"))
+    last = bucketed.groupBy(*by, BUCKET).agg(F.max_by(row, F.struct(*[F.col(c) for c in order])).alias("__last"))
+    prev = last.select(BUCKET, F.lag("__last").over(Window.partitionBy(*by).orderBy(BUCKET)).alias("__ctx_row"))
     ctx = prev.where(F.col("__ctx_row").isNotNull()).select(
-        *[F.col(f"__ctx_row.{c}").alias(c) for c in cols], _BUCKET, F.lit(True).alias("__ctx")
+        *[F.col(f"__ctx_row.{c}").alias(c) for c in cols], BUCKET, F.lit(True).alias("__ctx")
     )
     return bucketed.withColumn("__ctx", F.lit(False)).unionByName(ctx)
 
@@ -81,12 +82,12 @@ def transform_groups(
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values(order, kind="mergesort").reset_index(drop=True)
         n_ctx = int(pdf["__ctx"].sum())
-        res = fn(pdf.drop(columns=["__ctx", _BUCKET]))
+        res = fn(pdf.drop(columns=["__ctx", BUCKET]))
         if len(res) != len(pdf):
             raise ValueError("a group transform must return one row per input row")
         return res.iloc[n_ctx:]
 
-    return chunks.groupBy(*by, _BUCKET).applyInPandas(run, schema)
+    return chunks.groupBy(*by, BUCKET).applyInPandas(run, schema)
 
 
 def apply_groups(
@@ -114,15 +115,26 @@ def apply_groups(
     bucketed, _ = with_order_buckets(df, order)
 
     def run_chunk(pdf: pd.DataFrame) -> pd.DataFrame:
-        bucket = pdf[_BUCKET].iloc[0]
-        out = run(pdf.drop(columns=[_BUCKET]))
-        return out.assign(**{_BUCKET: bucket})
+        bucket = pdf[BUCKET].iloc[0]
+        out = run(pdf.drop(columns=[BUCKET]))
+        return out.assign(**{BUCKET: bucket})
 
-    partial = bucketed.groupBy(*by, _BUCKET).applyInPandas(run_chunk, f"{schema}, {_BUCKET} double")
+    partial = bucketed.groupBy(*by, BUCKET).applyInPandas(run_chunk, f"{schema}, {BUCKET} double")
 
     def run_combine(pdf: pd.DataFrame) -> pd.DataFrame:
-        ordered = pdf.sort_values(_BUCKET, kind="mergesort").drop(columns=[_BUCKET]).reset_index(drop=True)
+        ordered = pdf.sort_values(BUCKET, kind="mergesort").drop(columns=[BUCKET]).reset_index(drop=True)
         return combine(ordered)
 
     return partial.groupBy(*by).applyInPandas(run_combine, schema)
 
+
+def table_function(df: DataFrame, function: type, returns: str, by: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Rows that a caller's table function returns for each group, any number of them.
+
+    ``function`` is a class whose ``eval`` is called with one row after another, in
+    order, and yields rows of the schema ``returns``.  Each group has an instance of
+    its own, which may keep what it needs of earlier rows; a ``terminate`` method
+    may yield rows at the end.  No group is held in memory, so it may have any size,
+    but its rows are read by one task, as the function depends on their order.
+    """
+    return F.udtf(function, returnType=returns)(df.asTable().partitionBy(*by).orderBy(*order))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.scalars import unicode_trim
-from tessera.operators import charts
+from tessera.operators import bootstrap, charts
 from tessera.operators import inference as I
 from tessera.operators.custom import map_columns
 from tessera.sources.literal import table_from_columns
@@ -183,6 +183,16 @@ def charges_regression(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def bootstrap_intervals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Bootstrap 95% intervals of mean charges per region, and of the line of charges on bmi at 100 places."""
+    df = policies(spark, base_dir).select(KEY, "region", "bmi", "charges")
+    bars = bootstrap.mean_intervals(df, KEY, "charges", ["region"]).select(
+        F.lit("bar").alias("chart"), "region", F.lit(0).alias("k"), F.lit(None).cast("double").alias("x"), "estimate", "lower", "upper"
+    )
+    line = bootstrap.line_intervals(df, KEY, "bmi", "charges")
+    return bars.union(line.select(F.lit("line"), F.lit("all"), "k", "x", "estimate", "lower", "upper"))
+
+
 def labelled_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """Age and children of every policy, labelled by policy_id."""
     return table_from_columns(policies(spark, base_dir), {"age": "age", "children": "children"}, labels=KEY)

@@ -28,7 +28,7 @@ from tessera.functions.scalars import (
 from tessera.operators import charts
 from tessera.operators.custom import transform_groups
 from tessera.operators.encoding import CategoryStats, LabelCodes, ordered_target_encode
-from tessera.operators.ordering import ordered_index, ordered_split
+from tessera.operators.ordering import ordered_index, ordered_split, running_sums
 from tessera.operators.modeling import roc_auc
 from tessera.operators.windows import time_since_previous, trailing_count
 from tessera.operators.wrangle import attach_features
@@ -720,3 +720,34 @@ b AS (SELECT k.goal, k.y, CAST(1 + (SELECT count(*) FROM e WHERE k.goal > e.edge
 SELECT decile, count(*) AS n, CAST(sum(y) AS BIGINT) AS n_success, avg(y) AS rate, min(goal) AS min_goal, max(goal) AS max_goal
 FROM b GROUP BY decile
 """
+
+
+def feature_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far projects still live differ from the training rows, for each feature of the outcome model.
+
+    For numbers the distance is the largest gap between the two shares of values up
+    to some value; for texts it is half the sum of the gaps between the shares of
+    each value.  Both are 0 for equal distributions and at most 1.
+    """
+    numbers, texts = ["goal", "hour", "day", "month", "year"], ["category", "currency", "country"]
+    df = projects(spark, base_dir).withColumns(datetime_parts("launched", numbers[1:])).select(KEY, "state", *numbers, *texts)
+    train = split_projects(df).where("split = 'train'").select(F.lit(0).alias("live"), *numbers, *texts)
+    sides = train.union(df.where("state = 'live'").select(F.lit(1), *numbers, *texts))
+    values = [F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("number"), F.lit(None).cast("string").alias("text")) for c in numbers]
+    values += [F.struct(F.lit(c).alias("feature"), F.lit(None).cast("double").alias("number"), F.col(c).alias("text")) for c in texts]
+    long = sides.select("live", F.explode(F.array(*values)).alias("v")).select("live", "v.*")
+    counts = materialize(long.groupBy("feature", "number", "text").agg(F.sum("live").alias("n_live"), F.sum(1 - F.col("live")).alias("n_train")), "feature_values")
+    totals = counts.groupBy("feature").agg(F.sum("n_train").alias("all_train"), F.sum("n_live").alias("all_live"))
+
+    def gap(rows: DataFrame) -> DataFrame:
+        share = F.col("n_train") / F.nullif("all_train", F.lit(0)) - F.col("n_live") / F.nullif("all_live", F.lit(0))
+        return rows.join(totals, "feature").withColumn("gap", F.abs(share)).groupBy("feature", "all_train", "all_live")
+
+    of_numbers = running_sums(
+        counts.where(F.col("feature").isin(numbers)).select("feature", "number", F.col("n_train").alias("t"), F.col("n_live").alias("l")),
+        ["number"], {"n_train": "t", "n_live": "l"}, by=["feature"],
+    )
+    distances = gap(of_numbers).agg(F.max("gap").alias("distance")).union(
+        gap(counts.where(F.col("feature").isin(texts))).agg((F.sum("gap") / 2).alias("distance"))
+    )
+    return distances.select("feature", F.col("all_train").alias("n_train"), F.col("all_live").alias("n_live"), "distance")

@@ -7,16 +7,19 @@ row label.  Text comparisons are exact (case, blanks and code points).
 from __future__ import annotations
 
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.functions import arrow_udf
 
 from tessera.functions.scalars import ratio
 from tessera.operators import summarize as S
 from tessera.operators import wrangle as W
-from tessera.operators.custom import apply_groups, map_rows, map_values
+from tessera.operators.custom import apply_groups, map_rows, map_values, table_function
 from tessera.operators.ordering import head, ordered_index, slice_by_position
 from tessera.operators.windows import center
-from tessera.session import run_path
+from tessera.session import materialize, run_path
 from tessera.sources import csv_files
 from tessera.sources.tables import load_table
 
@@ -434,3 +437,79 @@ def first_price_udf(spark: SparkSession, base_dir: str) -> DataFrame:
 
 FIRST_PRICE_UDF_SQL = "SELECT winery, arg_min_null(price, review_id) AS first_price FROM reviews GROUP BY winery"
 
+
+class ScoreRecords:
+    """Rows of one winery that score higher than all before them."""
+
+    def __init__(self):
+        self.count, self.best = 0, None
+
+    def eval(self, row):
+        if self.best is None or row["points"] > self.best:
+            gain = None if self.best is None else row["points"] - self.best
+            self.count, self.best = self.count + 1, row["points"]
+            yield row["winery"], row["review_id"], self.count, row["points"], gain
+
+
+def score_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A caller's table function: each winery's reviews that set a new record, and by how many points."""
+    df = reviews(spark, base_dir).select("winery", KEY, "points")
+    return table_function(df, ScoreRecords, "winery string, review_id bigint, record_no int, points bigint, gain bigint", ["winery"], [KEY])
+
+
+SCORE_RECORDS_SQL = """
+WITH b AS (
+    SELECT winery, review_id, points,
+           max(points) OVER (PARTITION BY winery ORDER BY review_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS best
+    FROM reviews
+)
+SELECT winery, review_id, CAST(row_number() OVER (PARTITION BY winery ORDER BY review_id) AS INT) AS record_no,
+       points, points - best AS gain
+FROM b WHERE best IS NULL OR points > best
+"""
+
+
+def drop_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row for each different review, with the number of its copies.
+
+    Reviews are copies if all their columns but the id are equal.  The one with
+    the smallest id stays; it is written with all its columns.
+    """
+    df = reviews(spark, base_dir)
+    content = [c for c in df.columns if c != KEY]
+    kept = materialize(df.groupBy(*content).agg(F.min(KEY).alias(KEY), F.count(F.lit(1)).alias("n_copies")), "different_reviews")
+    return kept.select(KEY, "n_copies", "title", "points", "price")
+
+
+DROP_REPEATS_SQL = """
+SELECT min(review_id) AS review_id, count(*) AS n_copies, title, points, price
+FROM reviews
+GROUP BY country, province, description, designation, region_1, region_2, points, price, title, variety, winery
+"""
+
+
+def word_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every word of the descriptions with the number, mean points and mean price of the reviews that use it.
+
+    Words are runs of letters and their accents in lower case; accents count the
+    same whether they are stored with their letter or behind it.
+    """
+
+    @arrow_udf("string")
+    def composed(texts: pa.Array) -> pa.Array:
+        return pc.utf8_normalize(texts, "NFC")
+
+    words = F.regexp_extract_all(F.lower(composed("description")), F.lit(r"[\p{L}\p{M}]+"), F.lit(0))
+    used = reviews(spark, base_dir).select("points", "price", F.explode(F.array_distinct(words)).alias("word"))
+    return used.groupBy("word").agg(
+        F.count(F.lit(1)).alias("n_reviews"), F.avg("points").alias("mean_points"), F.avg("price").alias("mean_price")
+    )
+
+
+WORD_SCORES_SQL = r"""
+WITH w AS (
+    SELECT points, price, unnest(list_distinct(regexp_extract_all(lower(nfc_normalize(description)), '[\p{L}\p{M}]+'))) AS word
+    FROM reviews
+)
+SELECT word, count(*) AS n_reviews, avg(points) AS mean_points, avg(price) AS mean_price FROM w GROUP BY word
+"""

@@ -7,7 +7,7 @@ produces from a folder of files.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.operators import wrangle as W
@@ -222,3 +222,48 @@ SELECT a.region AS region_a, b.region AS region_b, a.n AS n_a, b.n AS n_b, coale
        coalesce(n_shared, 0) / (a.n + b.n - coalesce(n_shared, 0)) AS share
 FROM s a JOIN s b ON a.region < b.region LEFT JOIN p ON p.region_a = a.region AND p.region_b = b.region
 """
+
+
+def view_gains(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Views that each video won since its previous trending day in the same region.
+
+    The stored counters are cumulative and rows may repeat, so a day's views are
+    its largest.  A video has one row a day, so its days fit one window.
+    """
+    daily = trending(spark, base_dir).groupBy("region", "video_id", trend_day().alias("trend_day")).agg(F.max("views").alias("views"))
+    days = Window.partitionBy("region", "video_id").orderBy("trend_day")
+    return daily.withColumns(
+        {"days": F.date_diff("trend_day", F.lag("trend_day").over(days)), "gain": F.col("views") - F.lag("views").over(days)}
+    )
+
+
+VIEW_GAINS_SQL = """
+WITH d AS (
+    SELECT region, video_id, strptime('20' || trending_date, '%Y.%d.%m')::DATE AS trend_day, max(views) AS views
+    FROM trending GROUP BY ALL
+)
+SELECT *, CAST(trend_day - lag(trend_day) OVER w AS INT) AS days, views - lag(views) OVER w AS gain
+FROM d WINDOW w AS (PARTITION BY region, video_id ORDER BY trend_day)
+"""
+
+# Size of the stored quantile sketches: about 0.4% of rank at worst, some kilobytes each.
+SKETCH_SIZE = 800
+
+
+def write_view_summaries(rows: DataFrame) -> DataFrame:
+    """One written row per region and trending day: ``n`` and a mergeable quantile sketch of the views."""
+    daily = rows.groupBy("region", trend_day().alias("trend_day"))
+    return materialize(daily.agg(F.count("views").alias("n"), F.kll_sketch_agg_bigint("views", SKETCH_SIZE).alias("views")), "daily_view_sketches")
+
+
+def view_quartiles(summaries: DataFrame, by: list) -> DataFrame:
+    """Row count and quartiles of views over the days of each group, from their summaries alone."""
+    merged = summaries.groupBy(*by).agg(F.sum("n").alias("n"), F.kll_merge_agg_bigint("views", SKETCH_SIZE).alias("views"))
+    quartiles = {f"q{int(100 * share)}": F.kll_sketch_get_quantile_bigint("views", F.lit(share)).cast("double") for share in (0.25, 0.5, 0.75)}
+    return merged.withColumns(quartiles).drop("views")
+
+
+def monthly_view_quartiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quartiles of trending views per region and month, drawn from stored daily summaries."""
+    month = F.trunc("trend_day", "month").alias("month")
+    return view_quartiles(write_view_summaries(trending(spark, base_dir)), ["region", month])

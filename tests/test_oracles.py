@@ -15,6 +15,10 @@ CASES = [
     (projects.encoded_splits, projects.ENCODED_SPLITS_SQL),
     (projects.category_interaction_codes, projects.CATEGORY_INTERACTION_CODES_SQL),
     (trending.region_overlap, trending.REGION_OVERLAP_SQL),
+    (trending.view_gains, trending.VIEW_GAINS_SQL),
+    (reviews.drop_repeats, reviews.DROP_REPEATS_SQL),
+    (reviews.score_records, reviews.SCORE_RECORDS_SQL),
+    (reviews.word_scores, reviews.WORD_SCORES_SQL),
     (projects.ordered_category_encoding, projects.ORDERED_TARGET_ENCODE_SQL),
     (projects.launch_activity, projects.LAUNCH_ACTIVITY_SQL),
     (projects.hours_since_prev_group_median, projects.HOURS_SINCE_PREV_GROUP_MEDIAN_SQL),

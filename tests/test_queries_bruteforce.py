@@ -10,7 +10,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tessera.plans import cars, policies, reviews, synthetic
+from tessera.plans import cars, policies, projects, reviews, synthetic, trending
 
 
 @pytest.fixture(scope="module")
@@ -147,3 +147,35 @@ def test_synthetic_checks(spark, small_dir):
         assert abs(r.mean - r.expected_mean) <= 5 * r.expected_std / math.sqrt(r.n), r.column
     qq = {r.column: r.r for r in synthetic.normal_qq_check(spark, small_dir).collect()}
     assert qq["z"] > qq["t3"] and qq["z"] > qq["mixture"]
+
+
+@pytest.mark.parametrize("folder", ["medium_dir", "odd_dir"])
+def test_view_quartiles_from_summaries(spark, request, folder):
+    base = request.getfixturevalue(folder)
+    rows = trending.trending(spark, base).select("region", trending.trend_day().alias("day"), "views").toPandas()
+    rows["month"] = pd.to_datetime(rows.day).dt.strftime("%Y-%m-01")
+    views = {key: part.views.to_numpy() for key, part in rows.groupby(["region", "month"])}
+    found = trending.monthly_view_quartiles(spark, base).collect()
+    assert {(r.region, str(r.month)) for r in found} == set(views)
+    for r in found:
+        of_month = views[r.region, str(r.month)]
+        assert r.n == len(of_month)
+        for share, value in ((0.25, r.q25), (0.5, r.q50), (0.75, r.q75)):
+            assert (of_month < value).mean() <= share + 0.01 and (of_month <= value).mean() >= share - 0.01
+
+
+def test_feature_drift(spark, medium_dir):
+    table = projects.projects(spark, medium_dir)
+    train = {r[0] for r in projects.model_table(spark, medium_dir).where("split = 'train'").select("project_id").collect()}
+    rows = table.select("project_id", "state", "goal", "launched", "category", "currency", "country").toPandas()
+    a, b = rows[rows.project_id.isin(train)], rows[rows.state == "live"]
+    found = {r.feature: r for r in projects.feature_drift(spark, medium_dir).collect()}
+    assert len(found) == 8 and {(r.n_train, r.n_live) for r in found.values()} == {(len(a), len(b))}
+    for name in ("category", "currency", "country"):
+        shares = [x[name].fillna("(none)").value_counts(normalize=True) for x in (a, b)]
+        assert np.isclose(found[name].distance, shares[0].sub(shares[1], fill_value=0).abs().sum() / 2)
+    for name, value in {"goal": lambda x: x.goal, "year": lambda x: x.launched.dt.year, "hour": lambda x: x.launched.dt.hour}.items():
+        x, y = np.sort(value(a)), np.sort(value(b))
+        at = np.concatenate([x, y])
+        gaps = np.searchsorted(x, at, "right") / len(x) - np.searchsorted(y, at, "right") / len(y)
+        assert np.isclose(found[name].distance, np.abs(gaps).max())
