@@ -23,13 +23,13 @@ from tessera.operators.ordering import top_k_per_group
 from tessera.session import materialize
 from tessera.sources.tables import load_table
 
-# Suffixes that a group holds, about 50 MB.
-GROUP_SIZE = 500_000
+# Suffixes that a group holds, about 25 MB.
+GROUP_SIZE = 250_000
 # Bits of a table that marks words by how often they occur, at most (16 MB).
 MARK_BITS = 1 << 27
 _PART_BITS = 1 << 15  # of one row of Spark's bitmap functions
-_CHARS_AT_ONCE = 4_000_000
-_ROWS_AT_ONCE = 100_000
+_CHARS_AT_ONCE = 2_000_000
+_ROWS_AT_ONCE = 50_000
 _WORDS_AT_ONCE = 2_000_000  # its cube fits a bigint
 
 # A-Z in lower case, tabs as blanks, and a full stop for all that ends a piece.
