@@ -6,12 +6,12 @@ row label.  Text comparisons are exact (case, blanks and code points).
 
 from __future__ import annotations
 
+import unicodedata
+from functools import partial
+
 import pandas as pd
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.functions import arrow_udf
 
 from tessera.functions.scalars import ratio
 from tessera.operators import summarize as S
@@ -495,12 +495,9 @@ def word_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     same whether they are stored with their letter or behind it.
     """
 
-    @arrow_udf("string")
-    def composed(texts: pa.Array) -> pa.Array:
-        return pc.utf8_normalize(texts, "NFC")
-
-    words = F.regexp_extract_all(F.lower(composed("description")), F.lit(r"[\p{L}\p{M}]+"), F.lit(0))
-    used = reviews(spark, base_dir).select("points", "price", F.explode(F.array_distinct(words)).alias("word"))
+    df = map_values(reviews(spark, base_dir), "description", partial(unicodedata.normalize, "NFC"), "string", "composed")
+    words = F.regexp_extract_all(F.lower("composed"), F.lit(r"[\p{L}\p{M}]+"), F.lit(0))
+    used = df.select("points", "price", F.explode(F.array_distinct(words)).alias("word"))
     return used.groupBy("word").agg(
         F.count(F.lit(1)).alias("n_reviews"), F.avg("points").alias("mean_points"), F.avg("price").alias("mean_price")
     )
