@@ -7,7 +7,7 @@ few bits, and linked documents form groups.
 The index is searched in two parts.  Its top nodes are masked bit patterns: the
 64 bits are cut into bands, and two fingerprints within the distance agree
 wholly on at least ``bands - max_bits`` of them, so they share a node.  Spark
-deals the nodes out.  Below a node, fingerprints lie in Gray-code order, where
+deals the nodes out, and splits those that hold very many.  Below a node, fingerprints lie in Gray-code order, where
 neighbours share long bit patterns; each run of neighbours keeps its shared
 pattern once, and the differences from it, added up on the way down, rule out
 whole runs without looking at their fingerprints.
@@ -38,6 +38,10 @@ _RUN = 32
 _PAIRS_AT_ONCE = 32_768
 # Fingerprints that a top node holds on average before more bands are used.
 _NODE_SIZE = 1_000
+# Fingerprints from which a single node is split.
+_CROWDED = 20_000
+# Columns of what the search of a node returns: a link, or an entry of a smaller node.
+_FOUND = ["node", "mask", "fingerprint", "other"]
 
 
 def simhash(text: str | None, shingle: int) -> int:
@@ -139,54 +143,78 @@ def linked_roots(prints: np.ndarray, max_bits: int) -> np.ndarray:
     return root
 
 
-def _bands(count: int, max_bits: int) -> list[int]:
+def _bands(bits: list[int], bands: int, equal: int) -> np.ndarray:
+    """Masks of all choices of ``equal`` bands, when the bit numbers are cut into ``bands``."""
+    edges = [len(bits) * k // bands for k in range(bands + 1)]
+    band = [sum(1 << b for b in bits[low:high]) for low, high in zip(edges, edges[1:])]
+    return np.array([sum(chosen) for chosen in combinations(band, equal)], np.uint64)
+
+
+def _top_masks(count: int, max_bits: int) -> np.ndarray:
     """Masks of the index's top nodes, so many that a node holds few of ``count`` fingerprints."""
     for bands in range(max_bits + 1, 65):
         equal = bands - max_bits
         if count >> (64 * equal // bands) <= _NODE_SIZE:
             break
-    edges = [64 * k // bands for k in range(bands + 1)]
-    band = [(1 << high) - (1 << low) for low, high in zip(edges, edges[1:])]
-    return [sum(chosen) for chosen in combinations(band, equal)]
+    return _bands([*range(64)], bands, equal)
+
 
+def _smaller_nodes(prints: np.ndarray, max_bits: int) -> np.ndarray | None:
+    """Masks that split a crowded node, from the bits that differ within it; None if these are too few."""
+    differing = int(np.bitwise_or.reduce(prints) ^ np.bitwise_and.reduce(prints))
+    bits = [b for b in range(64) if differing >> b & 1]
+    return _bands(bits, max_bits + 2, 2) if len(bits) >= 2 * (max_bits + 2) else None
 
-def fingerprint_links(prints: DataFrame, max_bits: int) -> DataFrame:
+
+def fingerprint_links(prints: DataFrame, max_bits: int, crowded: int = _CROWDED) -> DataFrame:
     """Links (``a``, ``b``) that connect all ``fingerprint`` values within ``max_bits`` of each other.
 
     ``prints`` holds distinct fingerprints.  Within a top node, each linked
     group is returned as a star around one of its members, not as all its pairs.
+    A node of more than ``crowded`` fingerprints is not searched by its task but dealt
+    out again, as smaller nodes that also agree on some of the bits that differ within it.
     """
-    masks = _bands(prints.count(), max_bits)
-    signed = np.array(masks, np.uint64).view(np.int64).tolist()
-    entries = prints.select(
-        "fingerprint", F.explode(F.array(*[F.struct(F.lit(k).alias("k"), F.lit(m).alias("m")) for k, m in enumerate(signed)])).alias("t")
-    ).select(F.col("t.k").alias("k"), F.col("fingerprint").bitwiseAND(F.col("t.m")).alias("pattern"), "fingerprint")
+    masks = [F.lit(m).cast("long") for m in _top_masks(prints.count(), max_bits).view(np.int64).tolist()]
+    entries = prints.select(F.lit(0).cast("long").alias("node"), F.explode(F.array(*masks)).alias("mask"), "fingerprint")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = [(b.column(0).to_numpy(), b.column(1).to_numpy()) for b in batches]
+        parts = [[c.to_numpy() for c in b.columns] for b in batches]
         if not parts:
             return
-        k = np.concatenate([p[0] for p in parts])
-        own = np.concatenate([p[1] for p in parts]).view(np.uint64)
-        pattern = own & np.array(masks, np.uint64)[k]
-        order = np.lexsort((_gray_rank(own), pattern, k))
-        k, pattern, own = k[order], pattern[order], own[order]
-        edges = np.flatnonzero((np.diff(k) != 0) | (pattern[1:] != pattern[:-1])) + 1
+        node, mask, own = (np.concatenate(c) for c in zip(*parts))
+        own = own.view(np.uint64)
+        pattern = own & mask.view(np.uint64)
+        order = np.lexsort((_gray_rank(own), pattern, mask, node))
+        node, mask, pattern, own = node[order], mask[order], pattern[order], own[order]
+        edges = np.flatnonzero((np.diff(node) != 0) | (np.diff(mask) != 0) | (pattern[1:] != pattern[:-1])) + 1
         a, b = [], []
-        for start, stop in zip(np.concatenate([[0], edges]), np.concatenate([edges, [len(k)]])):
-            if stop - start > 1:
-                node = own[start:stop]
-                root = linked_roots(node, max_bits)
-                member = np.flatnonzero(root != np.arange(len(node)))
-                a.append(node[member])
-                b.append(node[root[member]])
+        for start, stop in zip(np.concatenate([[0], edges]), np.concatenate([edges, [len(own)]])):
+            held = own[start:stop]
+            smaller = _smaller_nodes(held, max_bits) if len(held) > crowded else None
+            if smaller is not None:
+                name = xxhash.xxh64_intdigest(np.array([node[start], mask[start], pattern[start].view(np.int64)]).tobytes())
+                name = np.uint64(name).view(np.int64)
+                for m in smaller.view(np.int64):
+                    columns = [pa.array(np.full(len(held), x)) for x in (name, m)]
+                    yield pa.record_batch([*columns, pa.array(held.view(np.int64)), pa.nulls(len(held), pa.int64())], names=_FOUND)
+            elif len(held) > 1:
+                root = linked_roots(held, max_bits)
+                member = np.flatnonzero(root != np.arange(len(held)))
+                a.append(held[member])
+                b.append(held[root[member]])
         if a:
-            yield pa.record_batch(
-                [pa.array(np.concatenate(x).view(np.int64)) for x in (a, b)], names=["a", "b"]
-            )
+            a, b = (pa.array(np.concatenate(x).view(np.int64)) for x in (a, b))
+            yield pa.record_batch([pa.nulls(len(a), pa.int64()), pa.nulls(len(a), pa.int64()), a, b], names=_FOUND)
 
-    dealt = entries.repartition("k", "pattern").select("k", "fingerprint")
-    return dealt.mapInArrow(search, "a long, b long").distinct()
+    links = None
+    while True:
+        dealt = entries.repartition("node", "mask", F.col("fingerprint").bitwiseAND(F.col("mask")))
+        found = materialize(dealt.mapInArrow(search, ", ".join(f"{c} long" for c in _FOUND)), "found")
+        some = found.where("other is not null").select(F.col("fingerprint").alias("a"), F.col("other").alias("b"))
+        links = some if links is None else links.union(some)
+        entries = found.where("other is null").select("node", "mask", "fingerprint")
+        if entries.isEmpty():
+            return links.distinct()
 
 
 def connected_components(links: DataFrame) -> DataFrame:

@@ -66,7 +66,7 @@ def test_dense_chained_and_random_fingerprints(spark):
 
 @pytest.mark.parametrize("count", [10, 10**7, 10**12])
 def test_every_close_pair_shares_a_top_node(count):
-    masks = S._bands(count, 4)
+    masks = S._top_masks(count, 4).tolist()
     for _ in range(300):
         differing = sum(1 << b for b in random.sample(range(64), 4))
         assert any(not differing & m for m in masks)
@@ -85,6 +85,23 @@ def test_index_finds_all_links_of_a_large_node():
         assert len(root) == len(prints)
 
 
+def test_crowded_nodes_are_split_without_losing_links(spark):
+    # All share the upper 44 bits, so the first search finds nodes that hold every fingerprint.
+    rng = np.random.default_rng(3)
+    prints = np.unique(rng.integers(0, 1 << 20, 3_000).astype(np.uint64)) | np.uint64(0xABCDE << 44)
+    prints = prints[np.argsort(S._gray_rank(prints))]
+    for bits in (2, 3):
+        root = S.linked_roots(prints, bits)
+        want = {frozenset(prints[root == r].tolist()) for r in np.unique(root)}
+        table = spark.createDataFrame([(int(x),) for x in prints.view(np.int64)], "fingerprint long")
+        links = np.array(S.fingerprint_links(table, bits, crowded=100).collect(), np.int64).view(np.uint64)
+        place = {int(x): i for i, x in enumerate(prints)}
+        pairs = np.array([[place[int(a)], place[int(b)]] for a, b in links])
+        found = np.arange(len(prints))
+        S._join_roots(found, pairs[:, 0], pairs[:, 1])
+        assert {frozenset(prints[found == r].tolist()) for r in np.unique(found)} == want
+
+
 def test_one_document_of_each_group_stays(spark):
     text = "one two three four five six seven"
     rows = [(3, text, "a"), (1, text, "b"), (1, text, "b"), (None, text, "c"), (4, None, "d"), (5, "", "e"), (6, "else " * 9, "f"), (None, "other words", "g")]
