@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.scalars import is_not
+from tessera.operators.hot_keys import spread_join
 from tessera.operators.ordering import null_safe_join
 
 
@@ -137,14 +138,18 @@ def join_with_suffixes(
     on: Sequence[str],
     suffixes: tuple[str, str] = ("_x", "_y"),
     how: str = "left",
+    rows_per_task: int | None = None,
 ) -> DataFrame:
     """Equi-join on a composite key where missing keys match; clashing non-key columns get suffixes.
 
-    Duplicate keys multiply, as in any relational join.
+    Duplicate keys multiply, as in any relational join.  Give ``rows_per_task`` where a few keys may
+    hold much of a table: keys with more rows than that are counted first and spread over many tasks.
     """
     clash = (set(left.columns) & set(right.columns)) - set(on)
     lren = left.withColumnsRenamed({c: f"{c}{suffixes[0]}" for c in clash})
     rren = right.withColumnsRenamed({c: f"{c}{suffixes[1]}" for c in clash})
+    if rows_per_task:
+        return spread_join(lren, rren, on, how, rows_per_task)
     return null_safe_join(lren, rren, list(on), how)
 
 
