@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tessera.operators import modeling
 from tessera.operators.modeling import (
     anova_f_scores,
     fit_l1_logistic,
@@ -92,6 +93,19 @@ def test_boosted_trees_that_see_one_outcome(planted):
     assert lowest > 0.5
 
 
+def test_boosted_trees_keep_the_rows_of_one_round_in_memory(spark, planted, monkeypatch):
+    held, fit = [], modeling.DecisionTreeRegressor.fit
+
+    def counted(learner, rows):
+        tree = fit(learner, rows)
+        held.append(len(spark.sparkContext._jsc.getPersistentRDDs()))
+        return tree
+
+    monkeypatch.setattr(modeling.DecisionTreeRegressor, "fit", counted)
+    train_boosted_trees(planted.where("split = 'train'"), planted.where("split = 'valid'"), FEATURES, "label", max_rounds=6)
+    assert len(held) == 6 and max(held) <= held[0] + 1
+
+
 EXPECTED = {"binom": (2.0, math.sqrt(1.6)), "z": (0.0, 1.0), "normal_1_2": (1.0, 2.0),
             "t3": (0.0, math.sqrt(3.0)), "t25": (0.0, math.sqrt(25 / 23)), "mixture": (2.5, math.sqrt(7.875))}
 
