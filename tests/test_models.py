@@ -106,6 +106,23 @@ def test_boosted_trees_keep_the_rows_of_one_round_in_memory(spark, planted, monk
     assert len(held) == 6 and max(held) <= held[0] + 1
 
 
+def test_later_boosted_trees_share_one_reading_of_the_rows(planted, monkeypatch):
+    fits = []
+    for learner in (modeling.DecisionTreeRegressor, modeling.GBTRegressor):
+        def counted(self, rows, fit=learner.fit):
+            fits.append(type(self).__name__)
+            return fit(self, rows)
+
+        monkeypatch.setattr(learner, "fit", counted)
+    valid = planted.where("split = 'valid'")
+    model, _, curve = train_boosted_trees(planted.where("split = 'train'"), valid, FEATURES, "label", max_rounds=11, patience=12)
+    assert len(model.trees) == len(curve) == 11 and len(fits) == 9
+    # The saved trees give the scores that training went on from.
+    for rounds in (9, 11):
+        scored = predict_probability(model, valid, FEATURES, ["label"], rounds)
+        assert roc_auc(scored, "label", "probability").first()["auc"] == pytest.approx(curve[rounds - 1][1], abs=1e-4)
+
+
 EXPECTED = {"binom": (2.0, math.sqrt(1.6)), "z": (0.0, 1.0), "normal_1_2": (1.0, 2.0),
             "t3": (0.0, math.sqrt(3.0)), "t25": (0.0, math.sqrt(25 / 23)), "mixture": (2.5, math.sqrt(7.875))}
 
