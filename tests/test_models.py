@@ -106,6 +106,20 @@ def test_boosted_trees_keep_the_rows_of_one_round_in_memory(spark, planted, monk
     assert len(held) == 6 and max(held) <= held[0] + 1
 
 
+def test_boosted_trees_give_every_core_an_equal_part_of_the_rows(spark, planted, monkeypatch):
+    parts, fit = [], modeling.DecisionTreeRegressor.fit
+
+    def counted(learner, rows):
+        parts.extend(r["count"] for r in rows.groupBy(F.spark_partition_id()).count().collect())
+        return fit(learner, rows)
+
+    monkeypatch.setattr(modeling.DecisionTreeRegressor, "fit", counted)
+    # The split by key leaves few training rows in the last partition.
+    train_boosted_trees(planted.where("split = 'train'"), planted.where("split = 'valid'"), FEATURES, "label", max_rounds=1)
+    assert sum(parts) == 4000 and len(parts) == spark.sparkContext.defaultParallelism
+    assert max(parts) <= 1.1 * min(parts)
+
+
 def test_later_boosted_trees_share_one_reading_of_the_rows(planted, monkeypatch):
     fits = []
     for learner in (modeling.DecisionTreeRegressor, modeling.GBTRegressor):
