@@ -222,6 +222,27 @@ def test_trailing_count_with_a_crowded_instant(spark):
         assert got[i] == expected
 
 
+def test_trailing_count_deals_out_rows_by_range_only_for_crowded_weeks(spark):
+    # Made-up launches from before 1970 on; some lack a time or a group, and some come twice.
+    start = dt.datetime(1969, 11, 30)
+    rows = [(i, None if i % 50 == 0 else start + dt.timedelta(hours=7 * i), None if i % 9 == 0 else i % 2) for i in range(900)]
+    df = spark.createDataFrame(rows + rows[::10], "id bigint, launched timestamp_ntz, g int")
+    setting = "spark.tessera.order.rowsPerBucket"
+    before = spark.conf.get(setting)
+    for by in ([], ["g"]):
+        found = {}
+        try:
+            for most in (20, 150):
+                spark.conf.set(setting, most)
+                counted = trailing_count(df, "launched", "id", by=by, name="c")
+                found[most] = sorted(map(str, counted.collect())), bool(counted.inputFiles())
+        finally:
+            spark.conf.set(setting, before)
+        assert found[20][0] == found[150][0] and len(found[20][0]) == 990
+        # Order buckets are written and read again.
+        assert (found[20][1], found[150][1]) == (True, False)
+
+
 def test_text_order_matches_code_point_order(spark):
     # Made-up strings with shared prefixes, accents, emoji and a missing value.
     words = ["b", "a", "ab", "aé", "Z", "é", "😀", "abcdefghij1", "abcdefghij0", "", None, "a b"]
