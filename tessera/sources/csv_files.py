@@ -202,11 +202,13 @@ def records_from_lines(lines: DataFrame) -> DataFrame:
     return grouped.select("file_name", "record_index", record.alias("record"))
 
 
-def split_fields(record: Column, width: int) -> Column:
-    """The first ``width`` fields of a CSV record as texts; fields that it lacks are empty."""
+def split_fields(records: DataFrame, width: int) -> DataFrame:
+    """Add ``fields``, the first ``width`` fields of each CSV ``record`` as texts; fields that it lacks are empty."""
     options = {"escape": '"', "mode": "PERMISSIVE", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
-    fields = F.from_csv(record, ", ".join(f"f{n} string" for n in range(width)), options)
-    return F.when(record.isNotNull(), F.transform(F.array(*[fields[f"f{n}"] for n in range(width)]), lambda f: F.coalesce(f, F.lit(""))))
+    # As a column of its own, a record is parsed once and not anew for each field.
+    split = records.withColumn("__split", F.from_csv("record", ", ".join(f"f{n} string" for n in range(width)), options))
+    fields = F.array(*[F.coalesce(F.col(f"__split.f{n}"), F.lit("")) for n in range(width)])
+    return split.withColumn("fields", F.when(F.col("record").isNotNull(), fields)).drop("__split")
 
 
 def parse_csv_lines(lines: DataFrame, keep_empty_files: bool = False) -> DataFrame:
@@ -222,8 +224,8 @@ def parse_csv_lines(lines: DataFrame, keep_empty_files: bool = False) -> DataFra
     first, commas = recs.where(F.col("record_index") == 0), F.length("record") - F.length(F.translate("record", ",", ""))
     width = (first.agg(F.max(commas)).first()[0] or 0) + 1
     count = F.length(F.regexp_replace("record", r'"(?:[^"]++|"")*+"|[^,]', "")) + 1
-    header = first.select("file_name", F.slice(split_fields(F.col("record"), width), F.lit(1), count).alias("header"))
-    data = recs.where(F.col("record_index") > 0).withColumn("fields", split_fields(F.col("record"), width))
+    header = split_fields(first, width).select("file_name", F.slice("fields", F.lit(1), count).alias("header"))
+    data = split_fields(recs.where(F.col("record_index") > 0), width)
     # One header row per file: the lookup grows with the number of files only.
     joined = data.join(header, "file_name", "right" if keep_empty_files else "inner")
     return joined.select("file_name", F.col("record_index").alias("record_no"), "header", "fields", "record")

@@ -112,3 +112,15 @@ def test_quotes_inside_plain_fields_do_not_join_records(spark):
     got = {r.record_no: r.fields for r in csv_files.parse_csv_lines(lines).collect()}
     expected = list(csv.reader(io.StringIO(text)))[1:]
     assert [got[n] for n in range(1, len(got) + 1)] == expected
+
+
+def test_records_are_split_once_whatever_their_width(spark):
+    # Made-up lines: a short record, a long one, quoted empty fields and spaces.
+    rows = ["a,b,c,d", "1", "1,2,3,4,5", '"",,"",x', " 1 ,,\t,", '"x,y",NA,"q""q",null']
+    lines = spark.createDataFrame([("f.csv", n, line) for n, line in enumerate(rows, start=1)], "file_name string, line_no long, line string")
+    parsed = csv_files.parse_csv_lines(lines)
+    assert {r.record_no: r.fields for r in parsed.collect()} == {
+        1: ["1", "", "", ""], 2: ["1", "2", "3", "4"], 3: ["", "", "", "x"], 4: [" 1 ", "", "\t", ""], 5: ["x,y", "NA", 'q"q', "null"]
+    }
+    plan = csv_files.typed_columns(parsed, "a string, b long, d string")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_csv(") == 2  # the header and the other records
