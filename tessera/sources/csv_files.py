CSV exports: look up each column of a record once

Symptom: after records were parsed only once, stream_trending_csv_ingest still took 200 CPU seconds for 515,000 records, 120 of them while writing the typed columns.
Evidence: checking a text for missing-value tokens and converting it searched the header for the column's place again each time, four times or more per column. The generated method had 11,737 bytes, above the 8,000 up to which the JVM compiles methods.
Fix: the texts of all declared columns are looked up first, and tokens and types are applied to these.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 565 -> 340 s, shuffle 0.18 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 1.06 -> 1.06 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 71 -> 75 MB; at 6 GB of input CPU 1944 -> 1476 s, shuffle 4.49 -> 4.49 GB, spill 0.00 -> 0.00 GB, read 8.25 -> 8.25 GB, longest task 24 -> 25 s, peak JVM execution memory of a task 168 -> 168 MB; with hot keys, at 1 GB of input CPU 429 -> 350 s, shuffle 0.18 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 1.06 -> 1.06 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 71 -> 109 MB.

@@ -233,11 +233,13 @@ def parse_csv_lines(lines: DataFrame, keep_empty_files: bool = False) -> DataFra
 
 def field(name: str, na_values: Sequence[str] | None = DEFAULT_NA_VALUES) -> Column:
     """The text of column ``name`` in each parsed record (missing if absent or a missing-value token)."""
-    pos = F.array_position(F.col("header"), F.lit(name))
-    value = F.when(pos > 0, F.try_element_at(F.col("fields"), pos.cast("int")))
-    if na_values:
-        value = F.when(value.isin(list(na_values)), F.lit(None).cast("string")).otherwise(value)
-    return value
+    # An absent column has position 0, and there is no field before the first.
+    value = F.get("fields", (F.array_position("header", F.lit(name)) - 1).cast("int"))
+    return _without_tokens(value, na_values)
+
+
+def _without_tokens(value: Column, na_values: Sequence[str] | None) -> Column:
+    return F.when(value.isin(list(na_values)), F.lit(None).cast("string")).otherwise(value) if na_values else value
 
 
 _INT_RE = r"^[+-]?[0-9]+\z"
@@ -348,8 +350,10 @@ def failing_fields(parsed: DataFrame, schema: str | T.StructType, na_values: Seq
 def typed_columns(parsed: DataFrame, schema: str | T.StructType, na_values: Sequence[str] = DEFAULT_NA_VALUES) -> DataFrame:
     """Pick the declared columns from parsed records by header name and convert their types."""
     declared = T._parse_datatype_string(schema) if isinstance(schema, str) else schema
-    return parsed.select(
+    # Texts are looked up first, as the conversions name them several times.
+    texts = parsed.select("file_name", "record_no", *[field(f.name, None).alias(f"__{n}") for n, f in enumerate(declared.fields)])
+    return texts.select(
         "file_name",
         "record_no",
-        *[typed(field(f.name, na_values), f.dataType).alias(f.name) for f in declared.fields],
+        *[typed(_without_tokens(F.col(f"__{n}"), na_values), f.dataType).alias(f.name) for n, f in enumerate(declared.fields)],
     )

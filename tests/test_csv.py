@@ -124,3 +124,14 @@ def test_records_are_split_once_whatever_their_width(spark):
     }
     plan = csv_files.typed_columns(parsed, "a string, b long, d string")._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("from_csv(") == 2  # the header and the other records
+
+
+def test_each_column_is_looked_up_once(spark):
+    # Made-up records: a header with a missing and an unnamed column, missing-value tokens and numbers that are none.
+    rows = ["n,,t", "1,x,NA", "many,y,", '"",z,null text', " 7 ", "NaN,,2020-03-05T19:18:50.000Z"]
+    lines = spark.createDataFrame([("f.csv", n, line) for n, line in enumerate(rows, start=1)], "file_name string, line_no long, line string")
+    found = csv_files.typed_columns(csv_files.parse_csv_lines(lines), "t string, n long, absent long")
+    assert sorted((r.record_no, r.t, r.n, r.absent) for r in found.collect()) == [
+        (1, None, 1, None), (2, None, None, None), (3, "null text", None, None), (4, None, 7, None), (5, "2020-03-05T19:18:50.000Z", None, None)
+    ]
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("array_position(") == 3
